@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -110,6 +111,19 @@ SENT = _schema(
     ("accepted", BooleanType()),
 )
 
+# Answers of streamed search requests.
+ANSWERS = _schema(
+    ("query_id", LongType()),
+    ("n_hits", LongType()),
+    ("best_seq", LongType()),
+    ("best_id", StringType()),
+)
+
+CURSORS = _schema(("job", StringType()), ("cursor", StringType()))
+
+# Running per-day counts emitted by a streaming aggregation, by epoch.
+DAILY_COUNTS = _schema(("day", DateType()), ("n_docs", LongType()), ("epoch", LongType()))
+
 # Table name -> schema, for the tables a tables folder holds.
 TABLES = {
     "entries": ENTRIES,
