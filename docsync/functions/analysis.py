@@ -77,3 +77,45 @@ def is_single_term(text: str | Column) -> Column:
         & (F.length(t) <= MAX_TOKEN_CHARS)
         & ~t.isin(STOP_WORDS)
     )
+
+
+# The ``classic`` profile keeps some compounds whole, like the classic
+# grammar of the original search library: e-mail addresses, host names,
+# acronyms (dots removed), company names such as AT&T, words with inner
+# apostrophes (a trailing 's removed), codes whose segments joined by
+# _ - / . , carry digits, and one token per Chinese or Japanese character.
+# The alternatives are tried in this order at each position; a regular
+# expression takes the first alternative that matches, not the longest, so
+# this is close to, not equal to, the grammar.
+_CJ = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+_AN = rf"[[\p{{L}}\p{{Nd}}]&&[^{_CJ}]]"
+_LETTER = rf"[\p{{L}}&&[^{_CJ}]]"
+_DIGITS = rf"{_AN}*\p{{Nd}}{_AN}*"
+CLASSIC_PATTERN = "|".join([
+    rf"{_AN}+(?:[._%+\-]{_AN}+)*@{_AN}+(?:[.\-]{_AN}+)*\.{_AN}+",  # e-mail
+    rf"{_LETTER}\.(?:{_LETTER}\.)+",  # acronym
+    rf"{_DIGITS}(?:[_\-/.,]{_AN}+)+|{_AN}+(?:[_\-/.,]{_DIGITS})+",  # code with digits
+    rf"{_AN}+(?:\.{_AN}+)+",  # host name
+    rf"{_LETTER}+[&@]{_LETTER}+",  # company
+    rf"{_LETTER}+(?:'{_LETTER}+)+",  # apostrophe
+    rf"{_AN}+",  # word
+    rf"[{_CJ}]",  # one Chinese or Japanese character
+])
+
+
+def classic_raw_tokens(text: str | Column) -> Column:
+    """Tokens of the ``classic`` profile before the token limit."""
+    found = F.regexp_extract_all(_col(text), F.lit(CLASSIC_PATTERN), 0)
+    short = F.filter(found, lambda t: F.length(t) <= MAX_TOKEN_CHARS)
+    cleaned = F.transform(
+        short,
+        lambda t: F.lower(
+            F.when(F.regexp_like(t, F.lit(rf"^(?:{_LETTER}\.)+$")), F.regexp_replace(t, r"\.", ""))
+            .otherwise(F.regexp_replace(t, r"'[sS]$", ""))
+        ),
+    )
+    kept = F.filter(cleaned, lambda t: ~t.isin(STOP_WORDS) & (t != ""))
+    return F.coalesce(kept, F.array().cast("array<string>"))
+
+
+PROFILES = {"simple": raw_tokens, "classic": classic_raw_tokens}

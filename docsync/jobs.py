@@ -20,6 +20,7 @@ from docsync.operators import corpus as C
 from docsync.operators import index as I
 from docsync.operators import merge as M
 from docsync.operators import search as S
+from docsync.operators import sketches as K
 from docsync.operators import synclog as L
 from docsync.operators.ordered import running_totals
 from docsync.plans import maintenance as MT
@@ -181,6 +182,62 @@ def oversize_terms(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def analyzer_classic(spark: SparkSession, d: str) -> DataFrame:
+    """Content postings under the classic grammar, which keeps e-mail
+    addresses, host names, acronyms, apostrophe words and digit codes whole."""
+    analyzed = I.analyze(spread(_entries(spark, d)), profile="classic")
+    return I.content_postings(analyzed)
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_vocabulary_size(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated number of distinct content terms (HyperLogLog++)."""
+    terms = _doc_terms(spark, d).select(F.explode("terms").alias("term"))
+    return K.approx_distinct(terms, "term", "est_terms")
+
+
+def approx_distinct_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated number of distinct non-null ids (HyperLogLog++)."""
+    return K.approx_distinct(_entries(spark, d), "id", "est_ids")
+
+
+def approx_top_terms(spark: SparkSession, d: str) -> DataFrame:
+    """Content terms held by the most documents, from a bounded-memory
+    heavy-hitters summary."""
+    est = K.heavy_hitters(_doc_terms(spark, d).select(F.col("terms").alias("items")))
+    return K.top_items(est).select(
+        "rank", F.col("item").alias("term"), F.col("est").alias("est_doc_freq")
+    )
+
+
+def approx_hit_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Each distinct request's hit count estimated from a heavy-hitters
+    summary of both fields instead of the full index."""
+    entries = spread(_entries(spark, d))
+    items = SY.document_terms(entries).select(
+        F.transform("terms", lambda t: F.concat(F.lit("content\u0000"), t)).alias("c"),
+        F.when(~A.is_blank("id"), F.array(F.concat(F.lit("id\u0000"), F.col("id"))))
+        .otherwise(F.array().cast("array<string>")).alias("i"),
+    ).select(F.concat("c", "i").alias("items"))
+    summary = K.heavy_hitters(items)
+    requests = S.distinct_requests(read_table(spark, d, "searches"))
+    keyed = requests.withColumn(
+        "__item",
+        F.when(F.col("field").isin(*S.SEARCHABLE_FIELDS),
+               F.concat(F.col("field"), F.lit("\u0000"), F.col("text"))),
+    )
+    joined = keyed.join(summary, keyed["__item"] == summary["item"], "left")
+    return joined.select("field", "text", F.coalesce("est", F.lit(0.0)).alias("est_hits"))
+
+
+def approx_term_ranges(spark: SparkSession, d: str) -> DataFrame:
+    """63 term boundaries cutting the content postings into 64 equal ranges."""
+    stats = SY.terms_above_cursor(_doc_terms(spark, d), None)
+    return K.equal_ranges(stats, 64)
+
+
 # ---------------------------------------------------------------- search
 
 
@@ -512,7 +569,8 @@ def sync_until_done(spark: SparkSession, d: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "schemas", "A", "B", "C", "I", "M", "S", "L", "MT", "SY",
+    "DataFrame", "SparkSession", "F", "schemas", "A", "B", "C", "I", "K", "M", "S", "L", "MT",
+    "SY", "running_totals",
     "bulk", "SnapshotStore", "read_table", "spread", "table_path", "new_work_dir",
     "annotations",
 )]

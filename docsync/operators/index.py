@@ -18,10 +18,11 @@ ID = "id"
 
 
 def analyze(entries: DataFrame, text_col: str = CONTENT, max_tokens: int = A.MAX_TOKENS,
-            keep: tuple[str, ...] = ("seq", "id")) -> DataFrame:
+            keep: tuple[str, ...] = ("seq", "id"), profile: str = "simple") -> DataFrame:
     """Add ``tokens`` (indexed tokens, in position order) and ``n_raw`` (the
-    token count before the limit). One row per input row."""
-    staged = entries.select(*keep, A.raw_tokens(text_col).alias("__all"))
+    token count before the limit). One row per input row. ``profile`` is
+    ``simple`` (the default) or ``classic``."""
+    staged = entries.select(*keep, A.PROFILES[profile](text_col).alias("__all"))
     return staged.select(
         *keep,
         A.capped("__all", max_tokens).alias("tokens"),
