@@ -78,7 +78,7 @@ def running_totals(
     agg: str = "sum",
     out: str = "before",
     n_rows: int | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
 ) -> DataFrame:
     """Add column ``out``: the running ``agg`` ("sum", "max" or "count") of
     ``value`` over the rows strictly before each row, in ``order_by`` order,
@@ -97,7 +97,7 @@ def running_totals(
         fn, merge = (F.sum, F.sum) if agg == "sum" else (F.max, F.max)
     if n_rows is None:
         n_rows = df.count()
-    n_ranges = max(1, math.ceil(n_rows / rows_per_range))
+    n_ranges = max(1, math.ceil(n_rows / (rows_per_range or ROWS_PER_RANGE)))
 
     order_cols = [F.col(c) for c in order_by]
     if n_ranges == 1:
@@ -150,7 +150,7 @@ def ordinal(
     group_by: Sequence[str] = (),
     out: str = "ordinal",
     n_rows: int | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
 ) -> DataFrame:
     """1-based position of each row in ``order_by`` order within its group."""
     res = running_totals(
