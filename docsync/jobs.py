@@ -242,11 +242,19 @@ def approx_term_ranges(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _search_inputs(spark: SparkSession, d: str):
+    """Searches and the ranked hits of their distinct requests. Only the
+    requested terms are indexed, and the hits are written once so that
+    ranking reads them instead of recomputing them."""
     entries = spread(_entries(spark, d))
     searches = read_table(spark, d, "searches")
     n_docs = _entries(spark, d).count()
-    postings = I.build_postings(entries)
-    ranked = S.ranked_hits(S.distinct_requests(searches), postings, n_docs)
+    requests = S.distinct_requests(searches)
+    wanted = requests.select("field", F.col("text").alias("term")).where(
+        F.col("term").isNotNull())
+    postings = I.build_postings(entries, only=wanted)
+    hits_path = f"{new_work_dir(spark, 'search')}/hits"
+    S.hits(requests, postings).write.parquet(hits_path)
+    ranked = S.rank_hits(spark.read.parquet(hits_path), n_docs)
     return entries, searches, ranked
 
 

@@ -46,8 +46,12 @@ def content_postings(analyzed: DataFrame) -> DataFrame:
 
     Tokens of one document sit in one task, so the partial aggregation before
     the shuffle already folds repeated terms of a document into one row."""
+    return _aggregate_tokens(content_token_rows(analyzed))
+
+
+def _aggregate_tokens(rows: DataFrame) -> DataFrame:
     return (
-        content_token_rows(analyzed)
+        rows
         .groupBy("term", "seq", "doc_len")
         .agg(
             F.count("*").cast("int").alias("tf"),
@@ -77,13 +81,27 @@ def id_postings(entries: DataFrame, id_col: str = ID) -> DataFrame:
     )
 
 
-def build_postings(entries: DataFrame, fields: tuple[str, ...] = (CONTENT, ID)) -> DataFrame:
-    """Postings of the given fields, as one DataFrame."""
+def build_postings(entries: DataFrame, fields: tuple[str, ...] = (CONTENT, ID),
+                   only: DataFrame | None = None) -> DataFrame:
+    """Postings of the given fields, as one DataFrame.
+
+    ``only`` (field, term) restricts them to some terms: the token rows are
+    semi-joined with it before the per-document aggregation, so only the
+    wanted terms are shuffled. AQE broadcasts ``only`` when it is small."""
     parts = []
     if CONTENT in fields:
-        parts.append(content_postings(analyze(entries)))
+        if only is None:
+            parts.append(content_postings(analyze(entries)))
+        else:
+            wanted = only.where(F.col("field") == CONTENT).select("term").distinct()
+            rows = content_token_rows(analyze(entries)).join(wanted, "term", "left_semi")
+            parts.append(_aggregate_tokens(rows))
     if ID in fields:
-        parts.append(id_postings(entries))
+        ids = id_postings(entries)
+        if only is not None:
+            ids = ids.join(only.where(F.col("field") == ID).select("term").distinct(), "term",
+                           "left_semi")
+        parts.append(ids)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -197,7 +197,10 @@ def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = Fa
         cursor = env.log.cursor(settings.job)
     log_id, run_id, logged_at = env.log.next_ids()
     if doc_terms is None:
-        doc_terms = document_terms(entries)
+        # Analyze once: every later step reads the compact per-document terms.
+        terms_path = env.scratch(f"{settings.job}-{run_id}-doc-terms")
+        document_terms(entries).write.mode("overwrite").parquet(terms_path)
+        doc_terms = spark.read.parquet(terms_path)
 
     batches_path = env.scratch(f"{settings.job}-{run_id}-batches")
     plan_batches(doc_terms, cursor, settings, max_batches).write.mode("overwrite").parquet(

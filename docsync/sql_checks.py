@@ -294,14 +294,18 @@ hits AS (
   FROM req r JOIN postings p ON p.field = r.field AND p.term = r.text
   JOIN dict d ON d.field = r.field AND d.term = r.text
 ),
-scored AS (
-  SELECT *, sqrt(tf) * (1 + ln((SELECT n FROM n) / (doc_freq + 1)))
-         * (floor((1 / sqrt(doc_len)) / pow(2, floor(log2(1 / sqrt(doc_len))) - 2))
-            * pow(2, floor(log2(1 / sqrt(doc_len))) - 2)) AS score
+normed AS (
+  SELECT *, floor((1 / sqrt(doc_len)) / pow(2, floor(log2(1 / sqrt(doc_len))) - 2))
+            * pow(2, floor(log2(1 / sqrt(doc_len))) - 2) AS norm
   FROM hits
 ),
+scored AS (
+  SELECT *, tf * norm * norm AS strength,
+         sqrt(tf * norm * norm) * (1 + ln((SELECT n FROM n) / (doc_freq + 1))) AS score
+  FROM normed
+),
 ranked AS (
-  SELECT *, (row_number() OVER (PARTITION BY field, text ORDER BY score DESC, seq))::INT AS rank
+  SELECT *, (row_number() OVER (PARTITION BY field, text ORDER BY strength DESC, seq))::INT AS rank
   FROM scored
 )"""
 

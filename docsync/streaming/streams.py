@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docsync.functions.scoring import length_norm
+from docsync.functions.scoring import match_strength
 from docsync.functions.timing import event_time, utc_date
 from docsync.operators import index as I
 from docsync.operators import merge as M
@@ -63,10 +63,10 @@ def best_hits(postings: DataFrame) -> DataFrame:
     """Per field and term: n_hits and the rank-1 hit (seq).
 
     Within one term the idf factor is the same positive constant for every
-    hit, so the best hit maximizes sqrt(tf) * norm(doc_len), ties going to
-    the smaller seq. ``max_by`` combines map-side, so hot terms are cheap."""
+    hit, so the best hit maximizes tf * norm(doc_len)^2 (exact), ties going
+    to the smaller seq. ``max_by`` combines map-side, so hot terms are cheap."""
     key = F.struct(
-        (F.sqrt(F.col("tf").cast("double")) * length_norm(F.col("doc_len"))).alias("s"),
+        match_strength(F.col("tf"), F.col("doc_len")).alias("s"),
         (-F.col("seq")).alias("neg_seq"),
     )
     return postings.groupBy("field", "term").agg(
