@@ -58,6 +58,14 @@ def _cursor(spark: SparkSession, d: str, job: str) -> str | None:
     return L.counted_batches(log).agg(F.max("high_term").alias("c")).collect()[0]["c"]
 
 
+def _written_index_terms(spark: SparkSession, env: SY.SyncEnv, entries: DataFrame):
+    """Index the corpus once; every run then reads the term-sorted index, so
+    its cursor filter skips the files below the cursor."""
+    path = env.scratch("index")
+    I.write_postings(entries, path, fields=(I.CONTENT,))
+    return SY.IndexTerms(I.read_postings(spark, path), entries)
+
+
 def _doc_terms(spark: SparkSession, d: str) -> DataFrame:
     return SY.document_terms(spread(_entries(spark, d)))
 
@@ -324,7 +332,7 @@ def keyed_upsert(spark: SparkSession, d: str) -> DataFrame:
     env = _env(spark, d, "keyed_upsert")
     target = env.target(MAIN_TARGET)
     incoming = _entries(spark, d).where(C.valid_id()).select("id", "content", "seq")
-    target.publish(M.upsert(target.read(), incoming))
+    target.merge(incoming, M.upsert)
     return target.read()
 
 
@@ -548,9 +556,7 @@ def sync_all_jobs(spark: SparkSession, d: str) -> DataFrame:
     """One incremental run of every configured job into its own target."""
     env = _env(spark, d, "sync_all_jobs")
     entries = spread(_entries(spark, d))
-    terms_path = env.scratch("doc_terms")
-    SY.document_terms(entries).write.parquet(terms_path)
-    doc_terms = spark.read.parquet(terms_path)
+    doc_terms = _written_index_terms(spark, env, entries)
     settings = _settings(spark, d)
     for s in sorted(settings.values(), key=lambda s: s.job):
         SY.run(env, entries, s, doc_terms=doc_terms)
@@ -565,9 +571,7 @@ def sync_until_done(spark: SparkSession, d: str) -> DataFrame:
     """Limited runs of one job until its cursor passes the last term."""
     env = _env(spark, d, "sync_until_done")
     entries = spread(_entries(spark, d))
-    terms_path = env.scratch("doc_terms")
-    SY.document_terms(entries).write.parquet(terms_path)
-    doc_terms = spark.read.parquet(terms_path)
+    doc_terms = _written_index_terms(spark, env, entries)
     settings = _settings(spark, d)[LIMITED_JOB]
     runs = SY.run_until_done(env, entries, settings, doc_terms=doc_terms)
     rows = [(i + 1, r.n_batches, r.n_terms, r.cursor_after) for i, r in enumerate(runs)]

@@ -35,7 +35,7 @@ from docsync.operators import batching as B
 from docsync.operators import index as I
 from docsync.operators import merge as M
 from docsync.operators import synclog as L
-from docsync.sources.snapshots import AppendTable, SnapshotStore
+from docsync.sources.snapshots import AppendTable, BucketedStore, SnapshotStore
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,19 @@ class SyncLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def state(self, job: str) -> tuple[str | None, int, int, dt.datetime]:
+        """The job's cursor and the next log_id, run_id and logged_at, from
+        one read of the log."""
+        log = self.read()
+        cur = L.counted_batches(log.where(F.col("job") == job)).agg(
+            F.max("high_term").alias("c")).withColumn("__k", F.lit(1))
+        ids = log.agg(F.max("log_id").alias("l"), F.max("run_id").alias("r"),
+                      F.max("logged_at").alias("t")).withColumn("__k", F.lit(1))
+        r = ids.join(cur, "__k", "left").collect()[0]
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        t = now if r["t"] is None else max(now, r["t"] + dt.timedelta(milliseconds=1))
+        return r["c"], (r["l"] or 0) + 1, (r["r"] or 0) + 1, t
+
     def cursor(self, job: str) -> str | None:
         rows = L.counted_batches(self.read().where(F.col("job") == job)).agg(
             F.max("high_term").alias("c")
@@ -124,24 +137,75 @@ def first_terms(doc_terms: DataFrame, cursor: str | None) -> DataFrame:
     )
 
 
-def plan_batches(doc_terms: DataFrame, cursor: str | None, settings: JobSettings,
+class CorpusTerms:
+    """Content terms taken from per-document term arrays (seq, id, terms),
+    as built by ``document_terms`` from the corpus."""
+
+    def __init__(self, doc_terms: DataFrame):
+        self.doc_terms = doc_terms
+
+    def terms_above(self, cursor: str | None) -> DataFrame:
+        return terms_above_cursor(self.doc_terms, cursor)
+
+    def first_terms(self, cursor: str | None) -> DataFrame:
+        """seq, id, first_term of documents with a term above the cursor."""
+        return first_terms(self.doc_terms, cursor).where(F.col("first_term").isNotNull()).select(
+            "seq", "id", "first_term")
+
+    def termless(self) -> DataFrame:
+        return first_terms(self.doc_terms, None).where(~F.col("has_terms")).select("seq", "id")
+
+
+class IndexTerms:
+    """Content terms taken from a written index (see ``index.write_postings``)
+    and the corpus ids.
+
+    The index files are sorted by term, so ``term > cursor`` is pushed into
+    the scan and skips the files below the cursor: an incremental run reads
+    the postings it still has to send, not the corpus. Only (seq, id) is read
+    from the corpus."""
+
+    def __init__(self, postings: DataFrame, corpus: DataFrame):
+        self.postings = postings.where(F.col("field") == I.CONTENT).select("term", "seq")
+        self.corpus = corpus.select("seq", "id")
+
+    def _above(self, cursor: str | None) -> DataFrame:
+        return self.postings if cursor is None else self.postings.where(
+            F.col("term") > F.lit(cursor))
+
+    def terms_above(self, cursor: str | None) -> DataFrame:
+        return self._above(cursor).groupBy("term").agg(F.count("*").alias("doc_freq"))
+
+    def first_terms(self, cursor: str | None) -> DataFrame:
+        first = self._above(cursor).groupBy("seq").agg(F.min("term").alias("first_term"))
+        return first.join(self.corpus, "seq").select("seq", "id", "first_term")
+
+    def termless(self) -> DataFrame:
+        return self.corpus.join(self.postings.select("seq"), "seq", "left_anti")
+
+
+def _source(terms) -> CorpusTerms | IndexTerms:
+    return terms if isinstance(terms, (CorpusTerms, IndexTerms)) else CorpusTerms(terms)
+
+
+def plan_batches(doc_terms, cursor: str | None, settings: JobSettings,
                  max_batches: int | None = None) -> DataFrame:
-    """Batches of one run: term, doc_freq, offset, batch_id."""
-    terms = terms_above_cursor(doc_terms, cursor)
+    """Batches of one run: term, doc_freq, offset, batch_id. ``doc_terms`` is
+    a term source or per-document term arrays."""
+    terms = _source(doc_terms).terms_above(cursor)
     limit = settings.max_batches if max_batches is None else max_batches
     if limit is not None:
         return B.first_batches(terms, settings.batch_size, limit)
     return B.assign_batches(terms, settings.batch_size)
 
 
-def sent_documents(doc_terms: DataFrame, cursor: str | None, batches: DataFrame,
+def sent_documents(doc_terms, cursor: str | None, batches: DataFrame,
                    last_term: str) -> DataFrame:
     """Documents a run sends: seq, id, first_term, batch_id, reason (null
     when accepted). The batch is found by an equi-join on the first term;
     AQE splits the partitions of hot first terms."""
-    docs = first_terms(doc_terms, cursor).where(
-        F.col("first_term").isNotNull() & (F.col("first_term") <= F.lit(last_term))
-    )
+    docs = _source(doc_terms).first_terms(cursor).where(
+        F.col("first_term") <= F.lit(last_term))
     joined = docs.join(
         batches.select(F.col("term").alias("first_term"), "batch_id"), "first_term"
     )
@@ -164,15 +228,21 @@ class SyncEnv:
     """Where a deployment keeps its sync state: the log, targets and rejects."""
 
     def __init__(self, spark: SparkSession, work_dir: str, log_base: str | None = None,
-                 target_bases: dict[str, str] | None = None):
+                 target_bases: dict[str, str] | None = None, target_buckets: int | None = 16):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.log = SyncLog(spark, f"{self.work_dir}/sync_log", log_base)
         self.target_bases = dict(target_bases or {})
+        self.target_buckets = target_buckets
 
-    def target(self, name: str) -> SnapshotStore:
-        return SnapshotStore(self.spark, f"{self.work_dir}/targets/{name}", schemas.TARGET,
-                             base=self.target_bases.get(name))
+    def target(self, name: str) -> SnapshotStore | BucketedStore:
+        """The target store; bucketed by a hash of id unless ``target_buckets``
+        is None, so a run rewrites only the buckets its documents fall into."""
+        root = f"{self.work_dir}/targets/{name}"
+        if self.target_buckets:
+            return BucketedStore(self.spark, root, schemas.TARGET, "id", self.target_buckets,
+                                 base=self.target_bases.get(name))
+        return SnapshotStore(self.spark, root, schemas.TARGET, base=self.target_bases.get(name))
 
     def rejects(self, job: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.work_dir}/rejects/{job}", schemas.REJECTS)
@@ -185,25 +255,28 @@ class SyncEnv:
 
 
 def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = False,
-        doc_terms: DataFrame | None = None, max_batches: int | None = None,
+        doc_terms=None, max_batches: int | None = None,
         after_publish: Callable[[], None] | None = None) -> RunResult:
-    """One run of a job; see the module docstring. ``after_publish`` is
-    called between publishing the target and writing the log."""
+    """One run of a job; see the module docstring. ``doc_terms`` is a term
+    source (``IndexTerms`` over a written index, or ``CorpusTerms``) or
+    per-document term arrays; by default the corpus is analyzed once for the
+    run. ``after_publish`` is called between publishing the target and
+    writing the log."""
     spark = env.spark
     if full:
         env.log.append_reset(settings.job)
+    cursor, log_id, run_id, logged_at = env.log.state(settings.job)
+    if full:
         cursor = None
-    else:
-        cursor = env.log.cursor(settings.job)
-    log_id, run_id, logged_at = env.log.next_ids()
     if doc_terms is None:
         # Analyze once: every later step reads the compact per-document terms.
         terms_path = env.scratch(f"{settings.job}-{run_id}-doc-terms")
         document_terms(entries).write.mode("overwrite").parquet(terms_path)
         doc_terms = spark.read.parquet(terms_path)
+    source = _source(doc_terms)
 
     batches_path = env.scratch(f"{settings.job}-{run_id}-batches")
-    plan_batches(doc_terms, cursor, settings, max_batches).write.mode("overwrite").parquet(
+    plan_batches(source, cursor, settings, max_batches).write.mode("overwrite").parquet(
         batches_path
     )
     batches = spark.read.parquet(batches_path)
@@ -212,17 +285,22 @@ def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = Fa
     last_term, n_terms, n_batches = summary["last"], summary["n"], summary["nb"]
 
     rejects = None
-    sent_path = env.scratch(f"{settings.job}-{run_id}-sent")
     if last_term is not None:
-        sent_documents(doc_terms, cursor, batches, last_term).write.mode("overwrite").parquet(
-            sent_path
+        sent_table = env.sent(settings.job)
+        key = f"run-{run_id}"
+        sent_table.append(
+            sent_documents(source, cursor, batches, last_term).select(
+                F.lit(settings.job).alias("job"), F.lit(run_id).alias("run_id"), "batch_id",
+                "seq", "id", "first_term", "reason", F.col("reason").isNull().alias("accepted"),
+            ),
+            key,
         )
-        sent = spark.read.parquet(sent_path)
+        sent = sent_table.read_batch(key)
         rejects = sent.where(F.col("reason").isNotNull()).select("batch_id", "seq", "id", "reason")
     if cursor is None:
-        termless = first_terms(doc_terms, None).where(~F.col("has_terms")).select(
+        termless = source.termless().select(
             F.lit(None).cast("long").alias("batch_id"), "seq", "id",
-            F.lit("no_terms").alias("reason"),
+            F.coalesce(M.reject_reason("id"), F.lit("no_terms")).alias("reason"),
         )
         rejects = termless if rejects is None else rejects.unionByName(termless)
 
@@ -230,13 +308,9 @@ def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = Fa
     version = None
     if last_term is not None:
         accepted = sent.where(F.col("reason").isNull()).select("seq", "id")
+        # Content is fetched only for the accepted documents.
         incoming = accepted.join(entries.select("seq", "content"), "seq")
-        version = target.publish(M.upsert(target.read(), incoming))
-        env.sent(settings.job).append(
-            sent.select(F.lit(settings.job).alias("job"), "seq", "id",
-                        F.col("reason").isNull().alias("accepted")),
-            f"run-{run_id}",
-        )
+        version = target.merge(incoming, M.upsert, keys=accepted)
     if after_publish is not None:
         after_publish()
     if rejects is not None:
@@ -263,8 +337,10 @@ def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = Fa
             F.lit(logged_at).cast("timestamp_ntz").alias("logged_at"),
         )
         env.log.append(rows, f"run-{settings.job}-{run_id}")
-    return RunResult(settings.job, run_id, cursor, env.log.cursor(settings.job) if last_term
-                     else cursor, n_batches, n_terms, version)
+    # This run's rows are the latest in the log and all above the old
+    # cursor, so the new cursor is the last term taken.
+    return RunResult(settings.job, run_id, cursor, last_term if last_term is not None else cursor,
+                     n_batches, n_terms, version)
 
 
 def run_until_done(env: SyncEnv, entries: DataFrame, settings: JobSettings,
@@ -301,6 +377,7 @@ def clear_target(env: SyncEnv, target_name: str, jobs: dict[str, JobSettings]) -
 
 __all__ = [
     "JobSettings", "SyncEnv", "SyncLog", "RunResult", "run", "run_until_done",
-    "clear_target", "document_terms", "terms_above_cursor", "first_terms",
+    "clear_target", "document_terms", "terms_above_cursor", "first_terms", "CorpusTerms",
+    "IndexTerms",
     "plan_batches", "sent_documents", "job_settings",
 ]

@@ -104,10 +104,15 @@ REJECTS = _schema(
     ("reason", StringType()),
 )
 
+# Documents each sync run sent, accepted or not.
 SENT = _schema(
     ("job", StringType()),
+    ("run_id", LongType()),
+    ("batch_id", LongType()),
     ("seq", LongType()),
     ("id", StringType()),
+    ("first_term", StringType()),
+    ("reason", StringType()),
     ("accepted", BooleanType()),
 )
 

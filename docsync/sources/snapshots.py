@@ -109,6 +109,121 @@ class SnapshotStore:
         """Publish an empty version that keeps the schema."""
         return self.publish(empty(self.spark, self.schema))
 
+    def merge(self, incoming: DataFrame, combine, keys: DataFrame | None = None) -> int:
+        """Publish ``combine(current, incoming)`` as the next version."""
+        return self.publish(combine(self.read(), incoming))
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
+class BucketedStore:
+    """A snapshot table split into hash buckets of a key, for large targets.
+
+    A merge rewrites only the buckets its incoming rows fall into: the new
+    version folder holds just those buckets, and a reader takes each bucket
+    from the newest published version that has it, back to the latest full
+    version (marked ``_FULL``). The cost of a merge therefore follows the
+    rows it brings, not the size of the table. A merge must not empty a
+    bucket it touches (a keyed upsert never does)."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str = "id",
+                 n_buckets: int = 64, base: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.n_buckets = n_buckets
+        self.base = base
+
+    def bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("__bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)))
+
+    def _published(self) -> list[int]:
+        out = []
+        for name in list_children(self.spark, self.root):
+            m = _VERSION.match(name)
+            if m and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def version_path(self, version: int) -> str:
+        return f"{self.root}/version-{version:08d}"
+
+    def _layout(self) -> tuple[int | None, dict[int, int], int]:
+        """(latest full version, bucket -> version holding it, latest version)."""
+        versions = self._published()
+        full = [v for v in versions if path_exists(self.spark, f"{self.version_path(v)}/_FULL")]
+        if not full:
+            return None, {}, versions[-1] if versions else 0
+        start = full[-1]
+        where: dict[int, int] = {}
+        for v in versions:
+            if v < start:
+                continue
+            for name in list_children(self.spark, self.version_path(v)):
+                if name.startswith("__bucket="):
+                    where[int(name.split("=", 1)[1])] = v
+        return start, where, versions[-1]
+
+    def latest_version(self) -> int:
+        return self._layout()[2]
+
+    def exists(self) -> bool:
+        return bool(self._published()) or (
+            self.base is not None and path_exists(self.spark, self.base))
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        full, where, _ = self._layout()
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema]
+        if full is None:
+            if self.base is not None and path_exists(self.spark, self.base):
+                df = self.spark.read.schema(self.schema).parquet(self.base)
+                if buckets is not None:
+                    df = self.bucket(df).where(F.col("__bucket").isin(buckets))
+                return df.select(*cols)
+            return empty(self.spark, self.schema)
+        chosen = sorted(b for b in where if buckets is None or b in set(buckets))
+        if not chosen:
+            return empty(self.spark, self.schema)
+        paths = [f"{self.version_path(where[b])}/__bucket={b}" for b in chosen]
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*cols)
+
+    def _write(self, df: DataFrame, full: bool) -> int:
+        version = self.latest_version() + 1
+        path = self.version_path(version)
+        if full:
+            # The marker goes in first; the version only counts once Spark's
+            # committer has written _SUCCESS after the data.
+            _touch(self.spark, f"{path}/_FULL")
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema]
+        (self.bucket(df.select(*cols)).repartition("__bucket").write.partitionBy("__bucket")
+         .mode("append").parquet(path))
+        return version
+
+    def publish(self, df: DataFrame) -> int:
+        return self._write(df, full=True)
+
+    def clear(self) -> int:
+        return self._write(empty(self.spark, self.schema), full=True)
+
+    def merge(self, incoming: DataFrame, combine, keys: DataFrame | None = None) -> int:
+        """Publish ``combine(current rows of the touched buckets, incoming)``
+        for the buckets ``incoming`` touches (all buckets the first time).
+        ``keys``, a cheaper DataFrame with the same key values, may be given
+        to find the touched buckets without computing ``incoming`` twice."""
+        full, _, _ = self._layout()
+        if full is None:
+            return self.publish(combine(self.read(), incoming))
+        probe = incoming if keys is None else keys
+        touched = [r[0] for r in self.bucket(probe.select(self.key)).select("__bucket")
+                   .distinct().collect()]
+        if not touched:
+            return self.latest_version()
+        return self._write(combine(self.read(touched), incoming), full=False)
+
 
 class AppendTable:
     """An append-only table whose batches are replaced, never duplicated."""
@@ -125,6 +240,10 @@ class AppendTable:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema]
         df.select(*cols).write.mode("overwrite").parquet(f"{self.root}/batch={key}")
 
+    def read_batch(self, key: str) -> DataFrame:
+        """The rows one ``append`` wrote."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={key}")
+
     def read(self) -> DataFrame:
         parts = []
         if self.base is not None and path_exists(self.spark, self.base):

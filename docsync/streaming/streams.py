@@ -40,7 +40,7 @@ def sync_stream(entries: DataFrame, target: SnapshotStore, rejects: AppendTable,
             f"epoch-{epoch}",
         )
         accepted = checked.where(F.col("reason").isNull()).select("id", "content", "seq")
-        target.publish(M.upsert(target.read(), accepted))
+        target.merge(accepted, M.upsert)
 
     writer = entries.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

@@ -32,6 +32,11 @@ F3 = [
 ]
 
 
+def _shifted(rows, by):
+    """The same documents with seq moved by ``by``, so fixtures can be combined."""
+    return [(seq + by, i, c) for seq, i, c in rows]
+
+
 def _env(spark, work):
     return SY.SyncEnv(spark, work)
 
@@ -102,7 +107,7 @@ def test_failed_run_never_advances_the_cursor(spark, work):
 
 
 def test_interrupted_and_resumed_equals_uninterrupted(spark, work):
-    entries = entries_df(spark, F2 + F1)
+    entries = entries_df(spark, F2 + _shifted(F1, 100))
     one = _env(spark, work + "-one")
     SY.run(one, entries, SY.JobSettings("j", "t", 3))
     two = _env(spark, work + "-two")
@@ -111,7 +116,7 @@ def test_interrupted_and_resumed_equals_uninterrupted(spark, work):
 
 
 def test_batch_size_does_not_change_the_target(spark, work):
-    entries = entries_df(spark, F2 + F3)
+    entries = entries_df(spark, F2 + _shifted(F3, 100))
     results = []
     for i, size in enumerate([1, 2, 100]):
         env = _env(spark, f"{work}-{i}")
@@ -245,3 +250,50 @@ def test_generated_corpus(spark):
     stats = gen.agg(F.count_distinct("content"), F.min("content"), F.max("content")).collect()[0]
     assert tuple(stats) == (39_106, "100086", "999949")
     assert gen.where(F.col("content") > "550000").count() == 19_918
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, work):
+    from docsync.operators import merge as M
+    from docsync.sources.snapshots import BucketedStore, SnapshotStore, list_children
+
+    rows = [(f"id{i}", None, f"c{i}", i) for i in range(200)]
+    start = spark.createDataFrame(rows, schemas.TARGET)
+    store = BucketedStore(spark, f"{work}/bucketed", schemas.TARGET, "id", 16)
+    plain = SnapshotStore(spark, f"{work}/plain", schemas.TARGET)
+    store.publish(start)
+    plain.publish(start)
+    incoming = spark.createDataFrame([("id3", "new", 500), ("id7", "new", 1), ("zz", "z", 9)],
+                                     "id string, content string, seq long")
+    v = store.merge(incoming, M.upsert)
+    plain.merge(incoming, M.upsert)
+    written = [n for n in list_children(spark, store.version_path(v)) if n.startswith("__bucket=")]
+    assert 1 <= len(written) <= 3
+    assert sorted(store.read().collect()) == sorted(plain.read().collect())
+    store.clear()
+    assert store.read().count() == 0
+
+
+def test_index_driven_run_equals_corpus_driven(spark, work):
+    from docsync.operators import index as I
+
+    entries = entries_df(spark, F2 + _shifted(F3, 100) + _shifted(F1, 200))
+    path = f"{work}/index"
+    I.write_postings(entries, path)
+    postings = I.read_postings(spark, path)
+    s = SY.JobSettings("j", "t", 3)
+    a, b = _env(spark, work + "-a"), _env(spark, work + "-b")
+    for env in (a, b):
+        env.log.append(spark.createDataFrame(
+            [(1, "j", 1, 0, "", "fox", 7, 0, "ok", None)], schemas.SYNC_LOG), "seed")
+    SY.run(a, entries, s)
+    SY.run(b, entries, s, doc_terms=SY.IndexTerms(postings, entries))
+    assert _target(a) == _target(b) and len(_target(a)) > 0
+    scan = SY.IndexTerms(postings, entries).terms_above("fox")
+    assert "GreaterThan(term,fox)" in scan._jdf.queryExecution().executedPlan().toString()
+    full_a, full_b = _env(spark, work + "-c"), _env(spark, work + "-d")
+    SY.run(full_a, entries, s, full=True)
+    SY.run(full_b, entries, s, full=True, doc_terms=SY.IndexTerms(postings, entries))
+    assert _target(full_a) == _target(full_b)
+    ra = sorted((r.seq, r.reason) for r in full_a.rejects("j").read().collect())
+    rb = sorted((r.seq, r.reason) for r in full_b.rejects("j").read().collect())
+    assert ra == rb
