@@ -15,7 +15,7 @@ from docsync import schemas
 from docsync.operators import index as I
 from docsync.plans import maintenance as MT
 from docsync.session import new_work_dir
-from docsync.sources.snapshots import AppendTable, SnapshotStore
+from docsync.sources.snapshots import AppendTable, BucketedStore, SnapshotStore
 from docsync.sources.tables import read_stream, read_table, spread, table_path
 from docsync.streaming import streams as ST
 
@@ -25,7 +25,7 @@ MAIN_TARGET = "store_main"
 def streaming_sync(spark: SparkSession, d: str) -> DataFrame:
     """The target after upserting every arriving corpus document."""
     work = new_work_dir(spark, "streaming_sync")
-    target = SnapshotStore(spark, f"{work}/targets/{MAIN_TARGET}", schemas.TARGET,
+    target = BucketedStore(spark, f"{work}/targets/{MAIN_TARGET}", schemas.TARGET, "id", 16,
                            base=table_path(d, "target_docs"))
     rejects = AppendTable(spark, f"{work}/rejects", schemas.REJECTS)
     stream = read_stream(spark, d, "entries", max_files_per_trigger=1)

@@ -12,7 +12,7 @@ from docsync.operators import index as I
 from docsync.operators import merge as M
 from docsync.operators import synclog as L
 from docsync.plans import maintenance as MT
-from docsync.sources.snapshots import AppendTable, SnapshotStore
+from docsync.sources.snapshots import AppendTable, BucketedStore, SnapshotStore
 
 
 def _run(writer, available_now: bool = True) -> StreamingQuery:
@@ -20,7 +20,7 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
     return writer.start()
 
 
-def sync_stream(entries: DataFrame, target: SnapshotStore, rejects: AppendTable,
+def sync_stream(entries: DataFrame, target: SnapshotStore | BucketedStore, rejects: AppendTable,
                 checkpoint: str, job: str = "stream", available_now: bool = True) -> StreamingQuery:
     """Upsert each arriving document into ``target`` by id, highest seq
     winning; documents with a null or over-long id or without content terms
