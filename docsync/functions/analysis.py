@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The 33 English stop words of the default analyzer of the original search
-# library, in alphabetical order.
+# The 33 classic English stop words, in alphabetical order.
 STOP_WORDS = (
     "a an and are as at be but by for if in into is it no not of on or such "
     "that the their then there these they this to was will with"
@@ -80,7 +79,7 @@ def is_single_term(text: str | Column) -> Column:
 
 
 # The ``classic`` profile keeps some compounds whole, like the classic
-# grammar of the original search library: e-mail addresses, host names,
+# tokenizer grammar: e-mail addresses, host names,
 # acronyms (dots removed), company names such as AT&T, words with inner
 # apostrophes (a trailing 's removed), codes whose segments joined by
 # _ - / . , carry digits, and one token per Chinese or Japanese character.

@@ -93,6 +93,11 @@ def duplicate_ids(spark: SparkSession, d: str) -> DataFrame:
     return C.duplicate_ids(_entries(spark, d))
 
 
+def id_case_collisions(spark: SparkSession, d: str) -> DataFrame:
+    """Ids that differ only in case or surrounding spaces."""
+    return C.id_case_collisions(_entries(spark, d))
+
+
 def latest_versions(spark: SparkSession, d: str) -> DataFrame:
     """The newest version of every id a target can hold."""
     return C.latest_versions(_entries(spark, d))
@@ -419,7 +424,7 @@ def term_batches(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reference_batches(spark: SparkSession, d: str) -> DataFrame:
-    """The original tool's batch boundaries, with the buffer restarting."""
+    """Batch boundaries of the buffer-restart rule, to compare with the parallel batching."""
     size = _settings(spark, d)[MAIN_JOB].batch_size
     terms = SY.terms_above_cursor(_doc_terms(spark, d), None)
     return B.reference_batches(terms, size)

@@ -6,7 +6,7 @@ sum of doc_freq over the earlier terms and B the batch size: every batch id is
 decided by a running sum, which is computed in parallel (see ``ordered``).
 Batch ids never decrease and skip values after a term larger than B.
 
-``reference_batches`` reproduces the original tool's rule instead, where the
+``reference_batches`` reproduces the sequential buffer-restart rule instead, where the
 buffer restarts at zero after every flush; see its docstring.
 """
 
@@ -63,7 +63,7 @@ def batch_ranges(batches: DataFrame) -> DataFrame:
 
 
 def reference_batches(terms: DataFrame, batch_size: int) -> DataFrame:
-    """The original tool's batches: walk the terms in order with a buffer that
+    """Buffer-restart batches: walk the terms in order with a buffer that
     starts at 0, add each term's doc_freq, and close the batch (restarting the
     buffer) once it holds ``batch_size`` rows or more.
 

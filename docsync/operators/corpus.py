@@ -22,6 +22,25 @@ def valid_id(col: str = "id"):
     return F.col(col).isNotNull() & (A.utf8_bytes(col) <= MAX_ID_BYTES)
 
 
+def to_entries(df: DataFrame, id_col: str | None, text_col: str, seq_col: str | None = None,
+               via: str = "import", written_col: str | None = None) -> DataFrame:
+    """Map any table to corpus rows (seq, id, content, via, written_at),
+    dropping other columns.
+
+    ``id_col`` and ``seq_col`` are taken as they are (the id cast to string).
+    Without an id column each row gets a random UUID, and without a seq column
+    a unique increasing number; both are random or placement-dependent, so
+    write the result once before the index or a sync refers to it."""
+    seq = F.col(seq_col).cast("long") if seq_col else F.monotonically_increasing_id()
+    ident = F.col(id_col).cast("string") if id_col else F.expr("uuid()")
+    written = (F.col(written_col).cast("timestamp_ntz") if written_col
+               else F.lit(None).cast("timestamp_ntz"))
+    return df.select(
+        seq.alias("seq"), ident.alias("id"), F.col(text_col).cast("string").alias("content"),
+        F.lit(via).alias("via"), written.alias("written_at"),
+    )
+
+
 def scan(entries: DataFrame) -> DataFrame:
     """Every live row with its 1-based ordinal by seq and the total count."""
     n_total = entries.count()
@@ -137,7 +156,7 @@ def conform(entries: DataFrame) -> DataFrame:
 
 
 def generate(spark, days: int, per_day: int, seed: int = 42) -> DataFrame:
-    """A seeded corpus like the original tool's generator: ``days * per_day``
+    """A seeded generated corpus: ``days * per_day``
     rows, each with a UUID-shaped id and a six-digit number as content.
 
     ``id`` is md5('<seed>:id:<seq>') in 8-4-4-4-12 form and content is
@@ -157,3 +176,26 @@ def generate(spark, days: int, per_day: int, seed: int = 42) -> DataFrame:
         uuid.alias("id"),
         number.cast("string").alias("content"),
     )
+
+
+def id_case_collisions(entries: DataFrame) -> DataFrame:
+    """Groups of ids that differ only in letter case or surrounding white
+    space. The keyed target compares ids verbatim, but a case-insensitive
+    copy of it (or a loader that trims) would merge them.
+
+    One row per folded id carried by two or more distinct verbatim ids:
+    folded_id (lower-cased, trimmed), n_variants, n_rows, min_seq, max_seq.
+    Partial aggregation keeps a hot id cheap."""
+    folded = F.lower(F.regexp_replace("id", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    return (
+        entries.where(F.col("id").isNotNull())
+        .groupBy(folded.alias("folded_id"))
+        .agg(
+            F.count_distinct("id").alias("n_variants"),
+            F.count("*").alias("n_rows"),
+            F.min("seq").alias("min_seq"),
+            F.max("seq").alias("max_seq"),
+        )
+        .where(F.col("n_variants") >= 2)
+        .select("folded_id", F.col("n_variants").cast("long"), "n_rows", "min_seq", "max_seq")
+    )

@@ -3,7 +3,7 @@
 The corpus and its index are ``LiveTable`` s: appends write only the new rows
 and their postings; deletes publish new snapshots of both without the deleted
 documents. The target and the sync log are never touched here, as in the
-original tool: source deletes do not reach the target.
+sync design: source deletes do not reach the target.
 """
 
 from __future__ import annotations

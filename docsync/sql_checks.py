@@ -121,6 +121,11 @@ SELECT id, count(*) AS n_rows, count(DISTINCT content) AS n_contents,
        min(seq) AS min_seq, max(seq) AS max_seq
 FROM entries WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
 
+ID_CASE_COLLISIONS = """
+SELECT lower(regexp_replace(id, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS folded_id,
+       count(DISTINCT id) AS n_variants, count(*) AS n_rows, min(seq) AS min_seq, max(seq) AS max_seq
+FROM entries WHERE id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT id) >= 2"""
+
 LATEST_VERSIONS = """
 SELECT id, max(seq) AS seq, arg_max_null(content, seq) AS content, count(*) AS n_versions
 FROM entries WHERE id IS NOT NULL AND octet_length(encode(id)) <= 512 GROUP BY id"""
@@ -372,6 +377,7 @@ BY_JOB = {
     "oversize_terms": OVERSIZE_TERMS,
     "duplicate_ids": DUPLICATE_IDS,
     "latest_versions": LATEST_VERSIONS,
+    "id_case_collisions": ID_CASE_COLLISIONS,
     "daily_intake": DAILY_INTAKE,
     "target_scan": TARGET_SCAN,
     "target_conform": TARGET_CONFORM,

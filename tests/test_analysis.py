@@ -110,3 +110,15 @@ def test_single_term_check(spark):
     df = spark.createDataFrame([("red",), ("Red",), ("red fox",), ("the",), ("",), ("a1",)], "t string")
     got = [r[0] for r in df.select(A.is_single_term(F.col("t"))).collect()]
     assert got == [True, False, False, False, False, True]
+
+
+def test_any_table_becomes_entries(spark):
+    from docsync.operators import corpus as C
+
+    docs = spark.createDataFrame([(7, "Red fox", "en"), (9, "zebra", "de")],
+                                 "doc_id long, text string, lang string")
+    rows = C.to_entries(docs, "doc_id", "text", "doc_id").collect()
+    assert [(r.seq, r.id, r.content, r.via) for r in rows] == [
+        (7, "7", "Red fox", "import"), (9, "9", "zebra", "import")]
+    keyless = C.to_entries(docs, None, "text").collect()
+    assert len({r.id for r in keyless}) == 2 and len({r.seq for r in keyless}) == 2

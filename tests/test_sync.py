@@ -17,7 +17,7 @@ from docsync.plans import maintenance as MT
 from docsync.plans import sync as SY
 from docsync.sources import bulk
 
-# One-token content, like the original tool's generated rows.
+# One-token content, like generated rows.
 F1 = [
     (1, "n1", "100000"), (2, "n2", "100000"), (3, "n3", "250000"), (4, "n4", "250000"),
     (5, "n5", "250000"), (6, "n6", "500000"), (7, "n7", "999983"), (8, "n8", "999984"),
