@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 from docsync import schemas
 from docsync.operators import index as I
 from docsync.operators.ordered import ordinal
-from docsync.sources.snapshots import LiveTable
+from docsync.sources.snapshots import AppendTable, LiveTable
 
 
 @dataclass
 class Collection:
-    """A corpus and its index, stored under one folder."""
+    """A corpus and its index, stored under one folder, with tombstones.
+
+    Deletes either rewrite both tables at once (``delete_documents``) or, for
+    frequent small deletes such as a stream of requests, only record the seqs
+    of the deleted documents (``mark_deleted``); live reads leave those out
+    and ``compact`` later rewrites both tables without them."""
 
     corpus: LiveTable
     index: LiveTable
+    root: str
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, corpus_base: str | None = None,
@@ -32,8 +38,21 @@ class Collection:
         return cls(
             LiveTable(spark, f"{root}/corpus", schemas.ENTRIES, corpus_base),
             LiveTable(spark, f"{root}/index", schemas.POSTINGS, index_base, ["field"]),
+            root.rstrip("/"),
         )
 
+    def tombstones(self) -> AppendTable:
+        """Seqs deleted since the corpus snapshot now published."""
+        version = self.corpus.store.latest_version()
+        return AppendTable(self.corpus.spark, f"{self.root}/tombstones/version-{version:08d}",
+                           schemas.TOMBSTONES)
+
+    def live_corpus(self) -> DataFrame:
+        return self.corpus.read().join(self.tombstones().read(), "seq", "left_anti")
+
+    def live_index(self) -> DataFrame:
+        return self.index.read().join(self.tombstones().read(), "seq", "left_anti")
+
 
 def new_documents(submissions: DataFrame, first_seq: int) -> DataFrame:
     """New corpus rows for submitted texts: one per distinct submission_id,
@@ -85,6 +104,24 @@ def delete_documents(coll: Collection, ids: DataFrame) -> tuple[int, int]:
     return v_corpus, v_index
 
 
+def mark_deleted(coll: Collection, ids: DataFrame, key: str) -> None:
+    """Record the documents whose id equals one of ``ids`` exactly as
+    deleted. Only (seq, id) of the corpus is read and only the matching seqs
+    are written, so a small batch of requests stays cheap; writing under
+    ``key`` again replaces that batch, so a replay is harmless."""
+    wanted = ids.where(F.col("id").isNotNull()).select("id").distinct()
+    gone = coll.corpus.read().select("seq", "id").join(wanted, "id", "left_semi").select("seq")
+    coll.tombstones().append(gone, key)
+
+
+def compact(coll: Collection) -> None:
+    """Rewrite the corpus and the index without the tombstoned documents.
+    The index goes first, while the tombstones still apply to it; the new
+    corpus snapshot then starts with no tombstones."""
+    coll.index.replace(coll.live_index())
+    coll.corpus.replace(coll.live_corpus())
+
+
 def clear(coll: Collection) -> None:
     """Remove every document and posting, keeping both tables and schemas."""
     coll.index.clear()

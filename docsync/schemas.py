@@ -116,6 +116,9 @@ SENT = _schema(
     ("accepted", BooleanType()),
 )
 
+# Seqs of documents deleted but not yet compacted away.
+TOMBSTONES = _schema(("seq", LongType()))
+
 # Answers of streamed search requests.
 ANSWERS = _schema(
     ("query_id", LongType()),

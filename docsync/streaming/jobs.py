@@ -73,6 +73,7 @@ def streaming_remove(spark: SparkSession, d: str) -> DataFrame:
     coll.index.replace(I.build_postings(spread(read_table(spark, d, "entries"))))
     stream = read_stream(spark, d, "removals", max_files_per_trigger=1)
     ST.await_all(ST.remove_stream(stream, coll, f"{work}/checkpoint"))
+    MT.compact(coll)
     return coll.corpus.read()
 
 

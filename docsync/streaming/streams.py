@@ -126,10 +126,14 @@ def watermark_stream(log_lines: DataFrame, log: AppendTable, cursors: SnapshotSt
 def remove_stream(removals: DataFrame, coll: MT.Collection, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Apply arriving delete-by-id requests to the corpus and its index.
-    Deleting an id twice changes nothing, so a replayed batch is harmless."""
+
+    Each micro-batch only records the deleted seqs as tombstones, which live
+    reads of the corpus and index leave out; ``maintenance.compact`` rewrites
+    both tables later. A replayed epoch rewrites its own tombstones, and
+    deleting an id twice changes nothing."""
 
     def delete_batch(batch: DataFrame, epoch: int) -> None:
-        MT.delete_documents(coll, batch.select("id"))
+        MT.mark_deleted(coll, batch.select("id"), f"epoch-{epoch}")
 
     writer = removals.writeStream.foreachBatch(delete_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

@@ -57,3 +57,24 @@ def test_read_stream_takes_table_files(spark, work):
     entries_df(spark, F1).coalesce(1).write.parquet(f"{folder}/tmp-a")
     stream = read_stream(spark, folder, "entries")
     assert stream.isStreaming
+
+
+def test_stream_of_deletes_uses_tombstones_then_compacts(spark, work):
+    from docsync.plans import maintenance as MT
+
+    coll = MT.Collection.open(spark, work)
+    entries = entries_df(spark, F3 + [(8, "a", "again")])
+    coll.corpus.replace(entries)
+    coll.index.replace(I.build_postings(entries))
+    incoming = f"{work}/incoming"
+    requests = [(1, "a", None), (2, "A", None), (3, None, None), (4, "c", None), (5, "a", None)]
+    spark.createDataFrame(requests, schemas.REMOVALS).coalesce(1).write.parquet(f"{incoming}/r1")
+    stream = spark.readStream.schema(schemas.REMOVALS).parquet(f"{incoming}/*")
+    version = coll.corpus.store.latest_version()
+    ST.await_all(ST.remove_stream(stream, coll, f"{work}/checkpoint"))
+    assert coll.corpus.store.latest_version() == version
+    assert sorted(r.seq for r in coll.live_corpus().collect()) == [3, 4, 5, 6]
+    MT.compact(coll)
+    assert sorted(r.seq for r in coll.corpus.read().collect()) == [3, 4, 5, 6]
+    assert {r.seq for r in coll.index.read().collect()} == {3, 4, 5, 6}
+    assert coll.tombstones().read().count() == 0
