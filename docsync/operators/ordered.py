@@ -44,22 +44,56 @@ def _literal(value) -> Column:
     return F.lit(value)
 
 
+MAX_RANGES = 100_000
+ESTIMATE_SAFETY = 8
+
+
+def estimated_rows(df: DataFrame) -> int | None:
+    """Catalyst's row estimate for ``df``, from its statistics (a row count
+    when known, otherwise the size estimate over the schema's row width).
+    It costs no Spark job. None when Spark has no estimate (it then reports
+    the largest size, as for DataFrames built from RDDs)."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    if stats.rowCount().isDefined():
+        return _as_int(stats.rowCount().get())
+    size = _as_int(stats.sizeInBytes())
+    if size >= 2**62:
+        return None
+    width = max(8, sum(_width(f.dataType) for f in df.schema.fields))
+    return size // width
+
+
+def _as_int(big) -> int:
+    return big if isinstance(big, int) else int(big.toString())
+
+
+def _width(dtype) -> int:
+    name = dtype.typeName()
+    return {"long": 8, "integer": 4, "double": 8, "boolean": 1, "date": 4,
+            "timestamp": 8, "timestamp_ntz": 8}.get(name, 20)
+
+
 def sample_boundaries(
     df: DataFrame, key: Column, n_ranges: int, n_rows: int, seed: int = 7
 ) -> list:
     """Up to ``n_ranges - 1`` distinct sorted key values cutting ``df`` into
-    ranges of about equal row count, from a sample of bounded size."""
+    ranges of about equal row count, from a sample of bounded size.
+
+    ``n_rows`` may be an estimate: the sampled keys are capped by a bounded
+    top-k on a random order, so an underestimate cannot flood the Spark
+    driver, and an overestimate only makes the ranges less even."""
     if n_ranges <= 1 or n_rows == 0:
         return []
     want = n_ranges * SAMPLES_PER_RANGE
-    frac = min(1.0, want / n_rows)
-    rows = (
+    frac = min(1.0, 2 * want / max(1, n_rows))
+    picked = (
         df.select(key.alias("k"))
         .sample(withReplacement=False, fraction=frac, seed=seed)
-        .orderBy("k")
-        .collect()
+        .orderBy(F.rand(seed))
+        .limit(2 * want)
     )
-    keys = [r["k"] for r in rows]
+    # Sorted by Spark, so null handling and byte order match the windows.
+    keys = [r["k"] for r in picked.orderBy("k").collect()]
     if not keys:
         return []
     out = []
@@ -96,8 +130,11 @@ def running_totals(
         df = df.withColumn("__v", F.col(value))
         fn, merge = (F.sum, F.sum) if agg == "sum" else (F.max, F.max)
     if n_rows is None:
-        n_rows = df.count()
-    n_ranges = max(1, math.ceil(n_rows / (rows_per_range or ROWS_PER_RANGE)))
+        # Estimates come from compressed file sizes and can be several times
+        # too low, so they are scaled up before deciding on one window.
+        estimate = estimated_rows(df)
+        n_rows = df.count() if estimate is None else ESTIMATE_SAFETY * estimate
+    n_ranges = min(MAX_RANGES, max(1, math.ceil(n_rows / (rows_per_range or ROWS_PER_RANGE))))
 
     order_cols = [F.col(c) for c in order_by]
     if n_ranges == 1:
