@@ -7,6 +7,8 @@ import os
 
 import pytest
 from conftest import entries_df
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from test_analysis import F2
 
@@ -297,3 +299,59 @@ def test_index_driven_run_equals_corpus_driven(spark, work):
     ra = sorted((r.seq, r.reason) for r in full_a.rejects("j").read().collect())
     rb = sorted((r.seq, r.reason) for r in full_b.rejects("j").read().collect())
     assert ra == rb
+
+
+def test_append_then_index_equals_reindex(spark, work):
+    from docsync.operators import index as I
+
+    coll = MT.Collection.open(spark, work)
+    entries = entries_df(spark, F2)
+    coll.corpus.replace(entries)
+    coll.index.replace(I.build_postings(entries))
+    subs = spark.createDataFrame(
+        [(1, "Red zebra", None), (1, "Red zebra", None), (2, None, None), (3, "", None),
+         (4, "fox fox fox", None)], schemas.SUBMISSIONS)
+    staged = MT.add_documents(coll, subs, f"{work}/staged/add-1")
+    assert staged.count() == 4
+    rebuilt = I.build_postings(coll.corpus.read())
+    assert sorted(coll.index.read().collect()) == sorted(rebuilt.collect())
+
+
+def test_accepted_plus_rejected_equals_sent(spark, work):
+    env = _env(spark, work)
+    entries = entries_df(spark, F2 + _shifted(F3, 100))
+    r = SY.run(env, entries, SY.JobSettings("j", "t", 2))
+    sent = env.sent("j").read()
+    n_sent = sent.count()
+    n_ok = sent.where("accepted").count()
+    n_bad = env.rejects("j").read().where(F.col("batch_id").isNotNull()).count()
+    assert n_ok + n_bad == n_sent
+    assert sent.select("seq").distinct().count() == n_sent
+    per_term = sent.groupBy("first_term").agg(F.count_distinct("batch_id").alias("n"))
+    assert per_term.where("n > 1").count() == 0
+    assert r.n_batches >= 1
+
+
+_docs = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c", "B", None]),
+              st.lists(st.sampled_from(["x", "y", "zz", "the", "10", "9"]), max_size=4)),
+    min_size=1, max_size=8,
+)
+
+
+@settings(max_examples=4, deadline=None)
+@given(docs=_docs, size=st.integers(1, 4))
+def test_sync_is_idempotent_and_size_independent(spark, docs, size):
+    from docsync.session import new_work_dir
+
+    rows = [(i + 1, k, " ".join(words)) for i, (k, words) in enumerate(docs)]
+    entries = entries_df(spark, rows)
+    base = new_work_dir(spark, "prop")
+    one = _env(spark, base + "-1")
+    SY.run(one, entries, SY.JobSettings("j", "t", size))
+    first = _target(one)
+    again = SY.run(one, entries, SY.JobSettings("j", "t", size))
+    assert again.n_terms == 0 and _target(one) == first
+    other = _env(spark, base + "-2")
+    SY.run(other, entries, SY.JobSettings("j", "t", 100))
+    assert _target(other) == first
