@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from docsync import schemas
 from docsync.operators import index as I
 from docsync.operators.ordered import ordinal
-from docsync.sources.snapshots import AppendTable, LiveTable
+from docsync.sources.snapshots import AppendTable, LiveTable, path_exists
 
 
 @dataclass
@@ -75,12 +75,15 @@ def add_documents(coll: Collection, submissions: DataFrame, staging: str) -> Dat
     """Append submitted texts as new documents and index them.
 
     The new rows are written to ``staging`` first, so their random ids are
-    fixed before the corpus and the index refer to them; a retry of the later
-    steps reuses them. Returns the staged rows (with submission_id)."""
+    fixed before the corpus and the index refer to them. A retry with the
+    same ``staging`` folder reuses the staged rows and ids, and the appends,
+    keyed by that folder, replace their own earlier output. Returns the
+    staged rows (with submission_id)."""
     spark = submissions.sparkSession
-    top = coll.corpus.read().agg(F.max("seq").alias("m")).collect()[0]["m"]
-    first_seq = (top if top is not None else 0) + 1
-    new_documents(submissions, first_seq).write.mode("errorifexists").parquet(staging)
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        top = coll.corpus.read().agg(F.max("seq").alias("m")).collect()[0]["m"]
+        first_seq = (top if top is not None else 0) + 1
+        new_documents(submissions, first_seq).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     key = staging.rstrip("/").rsplit("/", 1)[-1]
     coll.corpus.append(staged.drop("submission_id"), key)

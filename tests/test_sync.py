@@ -313,6 +313,10 @@ def test_append_then_index_equals_reindex(spark, work):
          (4, "fox fox fox", None)], schemas.SUBMISSIONS)
     staged = MT.add_documents(coll, subs, f"{work}/staged/add-1")
     assert staged.count() == 4
+    ids = sorted(r.id for r in staged.collect())
+    retried = MT.add_documents(coll, subs, f"{work}/staged/add-1")
+    assert sorted(r.id for r in retried.collect()) == ids
+    assert coll.corpus.read().count() == 6 + 4
     rebuilt = I.build_postings(coll.corpus.read())
     assert sorted(coll.index.read().collect()) == sorted(rebuilt.collect())
 
