@@ -583,11 +583,3 @@ def sync_until_done(spark: SparkSession, d: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "run_no int, n_batches long, n_terms long, cursor_after string"
     )
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "schemas", "A", "B", "C", "I", "K", "M", "S", "L", "MT",
-    "SY", "running_totals",
-    "bulk", "SnapshotStore", "read_table", "spread", "table_path", "new_work_dir",
-    "annotations",
-)]

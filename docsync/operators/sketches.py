@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsync.operators.ordered import running_totals
@@ -65,8 +65,7 @@ def heavy_hitters(doc_items: DataFrame, items_col: str = "items", error: float =
 
 
 def top_items(estimates: DataFrame, k: int = 100) -> DataFrame:
-    from pyspark.sql import Window
-
+    """The ``k`` items with the highest estimate (ties by item), ranked."""
     top = estimates.orderBy(F.desc("est"), F.asc("item")).limit(k)
     w = Window.orderBy(F.desc("est"), F.asc("item"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "item", "est")
