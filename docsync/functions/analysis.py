@@ -102,15 +102,33 @@ CLASSIC_PATTERN = "|".join([
 ])
 
 
+# A white-space chunk needs the full grammar only if it joins letters or
+# digits with punctuation, or holds Chinese or Japanese characters.
+_NEEDS_GRAMMAR = rf"[\p{{L}}\p{{Nd}}][@&'._\-/,][\p{{L}}\p{{Nd}}]|[{_CJ}]"
+
+
 def classic_raw_tokens(text: str | Column) -> Column:
-    """Tokens of the ``classic`` profile before the token limit."""
-    found = F.regexp_extract_all(_col(text), F.lit(CLASSIC_PATTERN), 0)
+    """Tokens of the ``classic`` profile before the token limit.
+
+    No token of the grammar spans white space, so the text is cut at white
+    space and only chunks that need the grammar run it; plain chunks take the
+    simple pattern. The result equals running the grammar over the whole
+    text, at a fraction of the cost."""
+    chunks = F.split(F.coalesce(_col(text), F.lit("")), r"\s+")
+    found = F.flatten(F.transform(
+        chunks,
+        lambda c: F.when(F.regexp_like(c, F.lit(_NEEDS_GRAMMAR)),
+                         F.regexp_extract_all(c, F.lit(CLASSIC_PATTERN), 0))
+        .otherwise(F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0)),
+    ))
     short = F.filter(found, lambda t: F.length(t) <= MAX_TOKEN_CHARS)
     cleaned = F.transform(
         short,
         lambda t: F.lower(
-            F.when(F.regexp_like(t, F.lit(rf"^(?:{_LETTER}\.)+$")), F.regexp_replace(t, r"\.", ""))
-            .otherwise(F.regexp_replace(t, r"'[sS]$", ""))
+            F.when(t.contains(".") & F.regexp_like(t, F.lit(rf"^(?:{_LETTER}\.)+$")),
+                   F.regexp_replace(t, r"\.", ""))
+            .when(t.contains("'"), F.regexp_replace(t, r"'[sS]$", ""))
+            .otherwise(t)
         ),
     )
     kept = F.filter(cleaned, lambda t: ~t.isin(STOP_WORDS) & (t != ""))
