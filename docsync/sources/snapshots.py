@@ -199,8 +199,10 @@ class BucketedStore:
             # committer has written _SUCCESS after the data.
             _touch(self.spark, f"{path}/_FULL")
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema]
-        (self.bucket(df.select(*cols)).repartition("__bucket").write.partitionBy("__bucket")
-         .mode("append").parquet(path))
+        # No repartition by bucket: the rows arrive spread by the merge's
+        # shuffle on the key, and each task writes its share of every bucket,
+        # so a large bucket is written by many tasks, not one.
+        self.bucket(df.select(*cols)).write.partitionBy("__bucket").mode("append").parquet(path)
         return version
 
     def publish(self, df: DataFrame) -> int:
