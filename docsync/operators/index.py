@@ -112,42 +112,34 @@ def write_postings(entries: DataFrame, path: str, n_partitions: int | None = Non
                    fields: tuple[str, ...] = (CONTENT, ID)) -> None:
     """Write the index partitioned by field and ordered by term.
 
-    Token rows are range-partitioned on (field, term, seq) and aggregated in
-    place, so the inversion costs one shuffle; a hot term spans several
+    Each field is written to ``<path>/field=<name>``. Content token rows are
+    range-partitioned on (term, seq) and aggregated in place, so the
+    inversion costs exactly one shuffle (the aggregation keys include the
+    range keys, so no second exchange is planned); a hot term spans several
     ranges because seq is part of the range key. Each file then covers a
-    narrow, sorted term range and its min/max statistics let a cursor filter
+    narrow, sorted term range, and its min/max statistics let a cursor filter
     (``term > c``) skip whole files."""
     spark = entries.sparkSession
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = []
+    root = path.rstrip("/")
     if CONTENT in fields:
-        rows.append(
-            content_token_rows(analyze(entries)).select(
-                F.lit(CONTENT).alias("field"), "term", "seq", "doc_len", "pos"
+        rows = content_token_rows(analyze(entries)).select("term", "seq", "doc_len", "pos")
+        content = (
+            rows.repartitionByRange(n, "term", "seq")
+            .groupBy("term", "seq", "doc_len")
+            .agg(
+                F.count("*").cast("int").alias("tf"),
+                F.array_sort(F.collect_list("pos")).alias("positions"),
             )
+            .select("term", "seq", "tf", F.col("doc_len").cast("int").alias("doc_len"),
+                    "positions")
+            .sortWithinPartitions("term", "seq")
         )
+        content.write.mode("errorifexists").parquet(f"{root}/field={CONTENT}")
     if ID in fields:
-        rows.append(
-            entries.where(~A.is_blank(ID)).select(
-                F.lit(ID).alias("field"), F.col(ID).alias("term"), "seq",
-                F.lit(1).alias("doc_len"), F.lit(0).alias("pos"),
-            )
-        )
-    tokens = rows[0]
-    for r in rows[1:]:
-        tokens = tokens.unionByName(r)
-    postings = (
-        tokens.repartitionByRange(n, "field", "term", "seq")
-        .groupBy("field", "term", "seq", "doc_len")
-        .agg(
-            F.count("*").cast("int").alias("tf"),
-            F.array_sort(F.collect_list("pos")).alias("positions"),
-        )
-        .select("field", "term", "seq", "tf", F.col("doc_len").cast("int").alias("doc_len"),
-                "positions")
-        .sortWithinPartitions("field", "term", "seq")
-    )
-    postings.write.mode("errorifexists").partitionBy("field").parquet(path)
+        ids = id_postings(entries).drop("field").repartitionByRange(n, "term", "seq")
+        ids.sortWithinPartitions("term", "seq").write.mode("errorifexists").parquet(
+            f"{root}/field={ID}")
 
 
 def read_postings(spark, path: str) -> DataFrame:
