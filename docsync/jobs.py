@@ -173,9 +173,14 @@ def term_dictionary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def field_recover(spark: SparkSession, d: str) -> DataFrame:
-    """Each document's content rebuilt from its postings alone."""
-    postings = I.content_postings(I.analyze(spread(_entries(spark, d))))
-    return I.recover_field(postings)
+    """Each document's content rebuilt from its postings alone.
+
+    The documents are hash-partitioned by seq once, before analysis: both the
+    per-document posting aggregation and the per-document regrouping then
+    run where the rows already are, so no posting is shuffled."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_doc = _entries(spark, d).repartition(n, "seq")
+    return I.recover_field(I.content_postings(I.analyze(by_doc)))
 
 
 def top_terms(spark: SparkSession, d: str) -> DataFrame:
@@ -494,7 +499,9 @@ def sync_audit(spark: SparkSession, d: str) -> DataFrame:
 def sync_backlog(spark: SparkSession, d: str) -> DataFrame:
     """Terms, postings, documents and batches left above each job's cursor."""
     jobs = read_table(spark, d, "sync_jobs").select("job", "batch_size")
-    cursors = L.cursors(read_table(spark, d, "sync_runs"), jobs).join(jobs, "job")
+    # One row per configured job: computed once and reused by every join.
+    cursor_rows = L.cursors(read_table(spark, d, "sync_runs"), jobs).join(jobs, "job").collect()
+    cursors = spark.createDataFrame(cursor_rows, "job string, cursor string, batch_size int")
     doc_terms = _doc_terms(spark, d)
     stats = SY.terms_above_cursor(doc_terms, None)
     # A handful of jobs is broadcast against the dictionary; a null cursor
