@@ -355,6 +355,59 @@ SELECT 'store_main' AS target, (SELECT count(*) FROM target_docs) AS n_before, 0
 BULK_EXPORT = """
 SELECT id, 'store_main' AS index_name, id AS body_id, content AS body_content FROM target_docs"""
 
+_JOB_TERMS = _ANALYZED + "," + _CURSORS + """,
+doc_terms AS (SELECT seq, id, list_distinct(tokens) AS terms FROM an),
+dict_c AS (SELECT t AS term, count(*) AS doc_freq FROM (SELECT unnest(terms) AS t FROM doc_terms) GROUP BY t),
+job_terms AS (
+  SELECT j.job, j.batch_size, j.max_batches, c.cursor, d.term, d.doc_freq
+  FROM sync_jobs j JOIN cursors c USING (job) JOIN dict_c d ON c.cursor IS NULL OR d.term > c.cursor
+),
+job_batches AS (
+  SELECT *, floor(coalesce(sum(doc_freq) OVER (PARTITION BY job ORDER BY term
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) / batch_size)::BIGINT AS batch_id
+  FROM job_terms
+)"""
+
+SYNC_ALL_JOBS = "WITH" + _JOB_TERMS + """,
+ranked AS (SELECT *, dense_rank() OVER (PARTITION BY job ORDER BY batch_id) AS nb FROM job_batches),
+taken AS (SELECT job, term FROM ranked WHERE max_batches IS NULL OR nb <= max_batches),
+firsts AS (
+  SELECT c.job, d.seq, d.id, list_min(list_filter(d.terms, lambda t: c.cursor IS NULL OR t > c.cursor)) AS first_term
+  FROM doc_terms d CROSS JOIN (SELECT j.job, c.cursor FROM sync_jobs j JOIN cursors c USING (job)) c
+)
+SELECT f.job, f.seq, f.id, (f.id IS NOT NULL AND octet_length(encode(f.id)) <= 512) AS accepted
+FROM firsts f JOIN taken t ON t.job = f.job AND t.term = f.first_term"""
+
+SYNC_BACKLOG = "WITH" + _JOB_TERMS + """,
+per AS (SELECT job, count(*) AS n_terms, sum(doc_freq)::BIGINT AS n_postings,
+               count(DISTINCT batch_id) AS n_batches FROM job_batches GROUP BY job),
+docs AS (
+  SELECT c.job, count(*) AS n_docs
+  FROM doc_terms d JOIN (SELECT j.job, c.cursor FROM sync_jobs j JOIN cursors c USING (job)) c
+    ON len(d.terms) > 0 AND (c.cursor IS NULL OR list_max(d.terms) > c.cursor)
+  GROUP BY c.job
+)
+SELECT j.job, c.cursor, coalesce(p.n_terms, 0) AS n_terms, coalesce(p.n_postings, 0) AS n_postings,
+       coalesce(d.n_docs, 0) AS n_docs, coalesce(p.n_batches, 0) AS n_batches
+FROM sync_jobs j JOIN cursors c USING (job) LEFT JOIN per p USING (job) LEFT JOIN docs d USING (job)"""
+
+CURSOR_HISTORY = """
+WITH log AS (SELECT DISTINCT ON (log_id) * FROM sync_runs),
+runs AS (
+  SELECT job, run_id, max(logged_at) AS ended_at,
+         CASE WHEN bool_or(status = 'failed') THEN 'failed' ELSE 'ok' END AS status
+  FROM log GROUP BY job, run_id HAVING bool_or(status <> 'reset')
+),
+ff AS (SELECT job, run_id, min(batch_id) AS ff FROM log WHERE status = 'failed' GROUP BY ALL)
+SELECT r.job, r.run_id, r.ended_at, r.status,
+  (SELECT max(l.high_term) FROM log l LEFT JOIN ff USING (job, run_id)
+   WHERE l.job = r.job AND l.logged_at <= r.ended_at AND l.status = 'ok'
+     AND (ff.ff IS NULL OR l.batch_id IS NULL OR l.batch_id <= ff.ff)
+     AND l.logged_at > coalesce((SELECT max(x.logged_at) FROM log x WHERE x.job = r.job
+                                 AND x.status = 'reset' AND x.logged_at <= r.ended_at),
+                                TIMESTAMP '0001-01-01')) AS cursor_after
+FROM runs r"""
+
 # Streaming the corpus into the target accepts the same documents as a full
 # resync: every document with a content term and a valid id.
 STREAMING_SYNC = FULL_RESYNC
@@ -405,6 +458,9 @@ BY_JOB = {
     "corpus_clear": CORPUS_CLEAR,
     "target_clear": TARGET_CLEAR,
     "bulk_export": BULK_EXPORT,
+    "sync_all_jobs": SYNC_ALL_JOBS,
+    "sync_backlog": SYNC_BACKLOG,
+    "cursor_history": CURSOR_HISTORY,
     "streaming_sync": STREAMING_SYNC,
     "streaming_index": POSTINGS_BUILD,
     "streaming_watermark": SYNC_WATERMARK,
