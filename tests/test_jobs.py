@@ -95,15 +95,38 @@ def test_reference_batches_follow_the_restart_rule(spark, data_root):
     assert got == want
 
 
-def test_sync_until_done_takes_every_term_once(spark, data_root):
-    d = f"{data_root}/sf0.001"
-    runs = jobs.sync_until_done(spark, d).orderBy("run_no").collect()
-    n_terms = duck(d, "WITH" + sql_checks._POSTINGS
-                   + " SELECT count(*) FROM dict WHERE field = 'content'")[1][0][0]
-    assert sum(r.n_terms for r in runs) == n_terms
-    assert all(r.n_batches <= 20 for r in runs)
-    cursors = [r.cursor_after for r in runs]
-    assert cursors == sorted(cursors)
+def _limited_runs(terms, size, limit, cursor):
+    """Brute force: repeated runs, each restarting the running sum above the
+    cursor and taking the terms of its first ``limit`` distinct batch ids."""
+    out = []
+    while True:
+        above = [(t, df) for t, df in terms if cursor is None or t > cursor]
+        if not above:
+            return out
+        seen, taken, total = [], [], 0
+        for t, df in above:
+            b = total // size
+            total += df
+            if b not in seen:
+                if len(seen) == limit:
+                    break
+                seen.append(b)
+            taken.append(t)
+        cursor = taken[-1]
+        out.append((len(out) + 1, len(seen), len(taken), cursor))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_sync_until_done_matches_brute_force(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    terms = sorted(duck(d, "WITH" + sql_checks._POSTINGS
+                        + " SELECT term, doc_freq FROM dict WHERE field = 'content'")[1])
+    job = duck(d, "WITH" + sql_checks._CURSORS + """
+        SELECT j.batch_size, j.max_batches, c.cursor FROM sync_jobs j JOIN cursors c USING (job)
+        WHERE j.job = 'mirror_eu'""")[1][0]
+    want = _limited_runs(terms, job[0], job[1], job[2])
+    got = [tuple(r) for r in jobs.sync_until_done(spark, d).orderBy("run_no").collect()]
+    assert got == want
 
 
 def test_sync_all_jobs_sends_each_document_once_per_job(spark, data_root):
