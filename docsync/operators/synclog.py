@@ -29,8 +29,11 @@ def all_jobs(log: DataFrame, jobs: DataFrame | None) -> DataFrame:
 
 def counted_batches(log: DataFrame) -> DataFrame:
     """Ok rows that count towards the cursor: after the job's latest reset
-    and not above their run's first failed batch."""
-    log = dedupe(log)
+    and not above their run's first failed batch.
+
+    Repeated log lines are exact copies, and everything derived here is a
+    maximum or minimum (latest reset, first failure, highest term), so the
+    copies need no removal and no shuffle is spent on them."""
     resets = (
         log.where(F.col("status") == "reset")
         .groupBy("job")
