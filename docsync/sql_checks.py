@@ -408,6 +408,24 @@ SELECT r.job, r.run_id, r.ended_at, r.status,
                                 TIMESTAMP '0001-01-01')) AS cursor_after
 FROM runs r"""
 
+# The buffer-restart rule walked term by term (a recursive query).
+REFERENCE_BATCHES = "WITH RECURSIVE" + _POSTINGS + """,
+t AS (
+  SELECT row_number() OVER (ORDER BY term) AS rn, term, doc_freq
+  FROM dict WHERE field = 'content'
+),
+b AS (SELECT batch_size FROM sync_jobs WHERE job = 'mirror_main'),
+walk AS (
+  SELECT rn, term, 0::BIGINT AS batch_id, doc_freq::BIGINT AS buffer FROM t WHERE rn = 1
+  UNION ALL
+  SELECT t.rn, t.term,
+         CASE WHEN w.buffer >= (SELECT batch_size FROM b) THEN w.batch_id + 1 ELSE w.batch_id END,
+         CASE WHEN w.buffer >= (SELECT batch_size FROM b) THEN t.doc_freq
+              ELSE w.buffer + t.doc_freq END
+  FROM walk w JOIN t ON t.rn = w.rn + 1
+)
+SELECT term, batch_id, buffer FROM walk"""
+
 # Streaming the corpus into the target accepts the same documents as a full
 # resync: every document with a content term and a valid id.
 STREAMING_SYNC = FULL_RESYNC
@@ -459,6 +477,7 @@ BY_JOB = {
     "target_clear": TARGET_CLEAR,
     "bulk_export": BULK_EXPORT,
     "sync_all_jobs": SYNC_ALL_JOBS,
+    "reference_batches": REFERENCE_BATCHES,
     "sync_backlog": SYNC_BACKLOG,
     "cursor_history": CURSOR_HISTORY,
     "streaming_sync": STREAMING_SYNC,
