@@ -41,6 +41,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
+def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the folders ``<root>/<prefix>*`` that hold a ``_SUCCESS``
+    marker, found with one glob instead of one call per folder (which adds
+    up on object stores with many folders)."""
+    fs, jpath = _fs(spark, f"{root}/{prefix}*/_SUCCESS")
+    found = fs.globStatus(jpath)
+    if found is None:
+        return []
+    return sorted(st.getPath().getParent().getName() for st in found)
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -64,9 +75,9 @@ class SnapshotStore:
 
     def versions(self) -> list[int]:
         found = []
-        for name in list_children(self.spark, self.root):
+        for name in committed_children(self.spark, self.root, "version-"):
             m = _VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+            if m:
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -143,9 +154,9 @@ class BucketedStore:
 
     def _published(self) -> list[int]:
         out = []
-        for name in list_children(self.spark, self.root):
+        for name in committed_children(self.spark, self.root, "version-"):
             m = _VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+            if m:
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -155,7 +166,10 @@ class BucketedStore:
     def _layout(self) -> tuple[int | None, dict[int, int], int]:
         """(latest full version, bucket -> version holding it, latest version)."""
         versions = self._published()
-        full = [v for v in versions if path_exists(self.spark, f"{self.version_path(v)}/_FULL")]
+        fs, jpath = _fs(self.spark, f"{self.root}/version-*/_FULL")
+        marked = fs.globStatus(jpath) or []
+        full_names = {st.getPath().getParent().getName() for st in marked}
+        full = [v for v in versions if f"version-{v:08d}" in full_names]
         if not full:
             return None, {}, versions[-1] if versions else 0
         start = full[-1]
@@ -250,11 +264,7 @@ class AppendTable:
         parts = []
         if self.base is not None and path_exists(self.spark, self.base):
             parts.append(self.spark.read.schema(self.schema).parquet(self.base))
-        done = [
-            n
-            for n in list_children(self.spark, self.root)
-            if n.startswith("batch=") and path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")
-        ]
+        done = committed_children(self.spark, self.root, "batch=")
         if done:
             paths = [f"{self.root}/{n}" for n in done]
             parts.append(self.spark.read.schema(self.schema).parquet(*paths))
