@@ -29,6 +29,7 @@ BINS = 64
 _DIGITS = 8  # hexadecimal digits for each bin
 _EMPTY = "0" * _DIGITS
 _SLICE = 1 << 20
+_ROWS = 512  # rows handled at once
 _HASH = np.uint64(((1 << 40) - 1) << 24)  # the bits of a k-mer's hash that count
 
 
@@ -59,18 +60,22 @@ def fingerprint(text: bytes) -> str:
     first = np.maximum.accumulate(np.where(new, np.arange(len(value)), 0))
     number = np.arange(len(value)) - first
     numbered = mix(mix(value) + number.astype(np.uint64))
-    by_bin = (numbered >> np.uint64(58)).astype(np.int64)
-    out = np.zeros(BINS, np.uint64)
+    if len(value) < 1 << 24:
+        packed = np.sort((numbered & _HASH) | place)
+        numbered, place = packed & _HASH, packed & ~_HASH
+    else:
+        order = np.argsort(numbered)
+        numbered, place = numbered[order] & _HASH, place[order]
+    # The bin is the top of the hash, so that each bin is a run of the sorted hashes.
+    bounds = np.searchsorted(numbered, np.arange(BINS, dtype=np.uint64) << np.uint64(58))
+    after = np.append(bounds[1:], len(numbered))
     taken, where = [], []
-    for _ in range(TAKEN):
-        least = np.full(BINS, np.iinfo(np.uint64).max)
-        np.minimum.at(least, by_bin, numbered)
-        at = np.flatnonzero(least[by_bin] == numbered)
-        spot = np.full(BINS, len(text), np.int64)
-        spot[by_bin[at]] = place[at]
-        taken.append(np.where(spot < len(text), least, 0))
-        where.append(spot)
-        numbered[at] = np.iinfo(np.uint64).max
+    for k in range(TAKEN):
+        there = bounds + k < after
+        at = np.where(there, bounds + k, 0)
+        taken.append(np.where(there, numbered[at] + np.uint64(1), np.uint64(0)))
+        where.append(np.where(there, place[at].astype(np.int64), len(text)))
+    out = np.zeros(BINS, np.uint64)
     order = np.argsort(np.stack(where), 0, kind="stable")
     for row in np.take_along_axis(np.stack(taken), order, 0):
         out = mix(out * np.uint64(0x9E3779B97F4A7C15) + row)
@@ -81,12 +86,12 @@ def fingerprint(text: bytes) -> str:
 def with_fingerprints(documents: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add the fingerprint of each text column, under the name it is mapped to.
 
-    Equal texts in a batch are worked out once."""
+    Equal texts close to each other are worked out once."""
     kept = documents.drop(*columns.values())
     names = kept.columns
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(k, _ROWS) for b in batches for k in range(0, b.num_rows, _ROWS)):
             known: dict[bytes, str] = {}
             found = []
             for column in columns:

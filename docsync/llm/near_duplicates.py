@@ -12,9 +12,9 @@ Texts with equal words are one node from the start, so that thousands of
 copies cost no more than one. Nodes that agree on a band of registers are
 candidates. In every band one member leads, and all others are compared with it
 by the exact Jaccard similarity of their shingle sets; those that differ from it
-choose a new leader among themselves, until none is left. So a group of n
-members costs about n comparisons, never n * n. Leaders differ from band to
-band, which ties groups together where some members differ from one leader.
+choose two new leaders among themselves, then four, until none is left. So a
+group of n members costs about n comparisons, never n * n. Leaders differ from
+band to band, which ties groups together where some members differ from one.
 Links are joined to groups by repeated relabelling in Spark.
 
 Edge cases: texts without a word (null, empty, blank) are alone in their group;
@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsync.llm.word_arrays import (
@@ -194,23 +194,24 @@ def find_links(documents: DataFrame, texts: DataFrame, work: str, similarity: fl
     sets = spark.read.parquet(f"{work}/sets")
 
     links = []
-    turn = 0
     while not entries.isEmpty():
-        order = F.xxhash64("node", "band")
-        leaders = entries.groupBy("band").agg(F.min_by("node", order).alias("leader"))
-        led = entries.join(leaders, "band").where("node != leader")
-        pairs = led.select("node", "leader").distinct()
+        turn = len(links)
+        place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("node", "band"), "node"))
+        leaders = entries.withColumn("place", place).where(F.col("place") <= 2**turn)
+        leaders = leaders.select("band", F.col("node").alias("leader"))
+        led = entries.join(leaders, "band")
+        pairs = led.where("node != leader").select("node", "leader").distinct()
         pairs = pairs.join(sets.withColumnRenamed("shingles", "a"), "node").join(
             sets.select(F.col("node").alias("leader"), F.col("shingles").alias("b")), "leader"
         )
         path = f"{work}/links-{turn}"
         _similar(pairs, similarity).write.parquet(path)
-        compared = spark.read.parquet(path)
         links.append(path)
-        turn += 1
-        differ = compared.where("not similar").select("node", "leader")
-        path = f"{work}/entries-{turn}"
-        led.join(differ, ["node", "leader"], "left_semi").select("node", "band").write.parquet(path)
+        similar = spark.read.parquet(path).where("similar")
+        done = F.bool_or(F.col("similar").isNotNull() | (F.col("node") == F.col("leader")))
+        path = f"{work}/entries-{turn + 1}"
+        left = led.join(similar, ["node", "leader"], "left").groupBy("node", "band").agg(done.alias("done"))
+        left.where("not done").select("node", "band").write.parquet(path)
         entries = spark.read.parquet(path)
     if not links:
         return spark.createDataFrame([], "node long, leader long")
