@@ -1,7 +1,8 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-A text is a weighted set of five-word shingles, a shingle's weight being how
-often it occurs. ProbMinHash lets every shingle arrive at random times, at a
+A text is a weighted set of five-word shingles. A shingle that occurs n times
+weighs 2 - 1 / n: more than a single one, yet a line repeated a hundred times does
+not outweigh the rest of the text. ProbMinHash lets every shingle arrive at random times, at a
 rate equal to its weight, each time in a random register; a register keeps the
 shingle that came first. Two texts agree in a register with their probability
 Jaccard similarity. A text's shingles stop arriving once no register can still
@@ -12,9 +13,10 @@ Texts with equal words are one node from the start, so that thousands of
 copies cost no more than one. Nodes that agree on a band of registers are
 candidates. In every band one member leads, and all others are compared with it
 by the exact Jaccard similarity of their shingle sets; those that differ from it
-choose two new leaders among themselves, then four, until none is left. So a
-group of n members costs about n comparisons, never n * n. Leaders differ from
-band to band, which ties groups together where some members differ from one.
+choose two new leaders among themselves, then four, until none is left. Whoever
+has joined a leader's group by another band is not compared with it. So a group
+of n members costs about n comparisons, never n * n. Leaders differ from band to
+band, which ties groups together where some members differ from one leader.
 Links are joined to groups by repeated relabelling in Spark.
 
 Edge cases: texts without a word (null, empty, blank) are alone in their group;
@@ -43,9 +45,10 @@ from docsync.session import new_work_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# At a similarity of 0.8 a pair meets in a band with probability 0.9996.
-BANDS = 20
-BAND_ROWS = 5
+# A pair with a similarity of 0.8 meets in a band with probability 0.997, one
+# of 0.85 with 0.99996, and one of 0.4, such as texts that share a passage, with 0.02.
+BANDS = 32
+BAND_ROWS = 8
 REGISTERS = BANDS * BAND_ROWS
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -113,7 +116,8 @@ def _fingerprints(documents: DataFrame) -> DataFrame:
         for texts in text_slices(batches):
             words = split_words(texts)
             document, element = shingles(texts, words)
-            document, element, weight = distinct_per_document(document, element, len(texts))
+            document, element, count = distinct_per_document(document, element, len(texts))
+            weight = 2 - 1 / count
             keys = band_keys(signatures(document, element, weight, len(texts)))
             none = words.counts() == 0
             node = pa.array(sequence_hashes(words).view(np.int64), mask=none)
@@ -175,15 +179,16 @@ def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def find_links(documents: DataFrame, texts: DataFrame, work: str, similarity: float) -> DataFrame:
-    """Verified links (node, leader) between different texts.
+def find_groups(documents: DataFrame, texts: DataFrame, work: str, similarity: float) -> DataFrame:
+    """Groups of similar texts: (node, root) of every text that has a partner.
 
     ``texts`` has one row per node: ``node``, ``bands`` and the ``doc_id`` and
     ``text_key`` of a document with that text."""
     spark = documents.sparkSession
     entries = texts.select("node", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    entries.join(shared, "band").write.parquet(f"{work}/entries-0")
+    entries = entries.join(shared, "band").select("node", "band", F.col("node").alias("root"))
+    entries.write.parquet(f"{work}/entries-0")
     entries = spark.read.parquet(f"{work}/entries-0")
 
     wanted = texts.join(entries.select("node").distinct(), "node", "left_semi")
@@ -193,29 +198,32 @@ def find_links(documents: DataFrame, texts: DataFrame, work: str, similarity: fl
     _shingle_sets(rows.join(wanted, same)).dropDuplicates(["node"]).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
 
-    links = []
+    roots = spark.createDataFrame([], "node long, root long")
+    turn = 0
     while not entries.isEmpty():
-        turn = len(links)
         place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("node", "band"), "node"))
         leaders = entries.withColumn("place", place).where(F.col("place") <= 2**turn)
-        leaders = leaders.select("band", F.col("node").alias("leader"))
+        leaders = leaders.select("band", F.col("node").alias("leader"), F.col("root").alias("leader_root"))
         led = entries.join(leaders, "band")
-        pairs = led.where("node != leader").select("node", "leader").distinct()
+        pairs = led.where("root != leader_root").select("node", "leader").distinct()
         pairs = pairs.join(sets.withColumnRenamed("shingles", "a"), "node").join(
             sets.select(F.col("node").alias("leader"), F.col("shingles").alias("b")), "leader"
         )
-        path = f"{work}/links-{turn}"
-        _similar(pairs, similarity).write.parquet(path)
-        links.append(path)
-        similar = spark.read.parquet(path).where("similar")
-        done = F.bool_or(F.col("similar").isNotNull() | (F.col("node") == F.col("leader")))
+        _similar(pairs, similarity).write.parquet(f"{work}/links-{turn}")
+        links = spark.read.parquet(f"{work}/links-{turn}").where("similar").select("node", "leader")
+        roots = components(links.union(roots), f"{work}/groups-{turn}")
+        # Whoever is now in a leader's group needs no other leader in that band.
+        of_leader = roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_new"))
+        of_node = roots.select("node", F.col("root").alias("new"))
+        led = led.select("node", "band", "leader").join(of_node, "node", "left").join(of_leader, "leader", "left")
+        new = F.coalesce("new", "node")
         path = f"{work}/entries-{turn + 1}"
-        left = led.join(similar, ["node", "leader"], "left").groupBy("node", "band").agg(done.alias("done"))
-        left.where("not done").select("node", "band").write.parquet(path)
+        led.groupBy("node", "band").agg(
+            F.max(new).alias("root"), F.bool_or(new == F.coalesce("leader_new", "leader")).alias("done")
+        ).where("not done").drop("done").write.parquet(path)
         entries = spark.read.parquet(path)
-    if not links:
-        return spark.createDataFrame([], "node long, leader long")
-    return spark.read.parquet(*links).where("similar").select("node", "leader").distinct()
+        turn += 1
+    return roots
 
 
 def components(links: DataFrame, work: str) -> DataFrame:
@@ -223,7 +231,7 @@ def components(links: DataFrame, work: str) -> DataFrame:
 
     Alternates between tying a node's larger neighbours and its smaller ones to
     its least neighbour, until every node hangs on its root. Each turn's links
-    are written to the shared folder ``work``.
+    are written beside the shared folder ``work``.
     """
     spark = links.sparkSession
 
@@ -243,7 +251,7 @@ def components(links: DataFrame, work: str) -> DataFrame:
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.join(least, "a").where("b > a").select("b", "m").distinct()
         small = tied(large.select(F.col("b").alias("a"), F.col("m").alias("b")))
-        path = f"{work}/groups-{turn}"
+        path = f"{work}-{turn}"
         small.write.parquet(path)
         edges = spark.read.parquet(path)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("b", "m").cast("decimal(38,0)"))).first()
@@ -275,7 +283,7 @@ def group(
              F.any_value("bands").alias("bands"))
         .select("node", "bands", "least.doc_id", "least.text_key")
     )
-    roots = components(find_links(documents, texts, work, similarity), work)
+    roots = find_groups(documents, texts, work, similarity)
     member = rows.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")
     groups = (
