@@ -68,7 +68,7 @@ def is_single_term(text: str | Column) -> Column:
     run of lower-case letters and digits, within the length limit, and not a
     stop word. Only such text can match a content term."""
     t = _col(text)
-    one_run = F.regexp_like(t, F.lit(r"^[\p{L}\p{Nd}]+$"))
+    one_run = F.regexp_like(t, F.lit(r"\A[\p{L}\p{Nd}]+\z"))
     return (
         t.isNotNull()
         & one_run
@@ -83,21 +83,25 @@ def is_single_term(text: str | Column) -> Column:
 # acronyms (dots removed), company names such as AT&T, words with inner
 # apostrophes (a trailing 's removed), codes whose segments joined by
 # _ - / . , carry digits, and one token per Chinese or Japanese character.
-# The alternatives are tried in this order at each position; a regular
-# expression takes the first alternative that matches, not the longest, so
-# this is close to, not equal to, the grammar.
+# In a code, every other segment at least has a digit. The alternatives are tried
+# in this order at each position; a regular expression takes the first that
+# matches, not the longest, so this is close to, not equal to, the grammar.
+# Chains are possessive (*+, ++): they do not recurse, however long they are.
 _CJ = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 _AN = rf"[[\p{{L}}\p{{Nd}}]&&[^{_CJ}]]"
 _LETTER = rf"[\p{{L}}&&[^{_CJ}]]"
 _DIGITS = rf"{_AN}*\p{{Nd}}{_AN}*"
+_JOIN = r"[_\-/.,]"
 CLASSIC_PATTERN = "|".join([
-    rf"{_AN}+(?:[._%+\-]{_AN}+)*@{_AN}+(?:[.\-]{_AN}+)*\.{_AN}+",  # e-mail
-    rf"{_LETTER}\.(?:{_LETTER}\.)+",  # acronym
-    rf"{_DIGITS}(?:[_\-/.,]{_AN}+)+|{_AN}+(?:[_\-/.,]{_DIGITS})+",  # code with digits
-    rf"{_AN}+(?:\.{_AN}+)+",  # host name
-    rf"{_LETTER}+[&@]{_LETTER}+",  # company
-    rf"{_LETTER}+(?:'{_LETTER}+)+",  # apostrophe
-    rf"{_AN}+",  # word
+    rf"{_AN}++(?:[._%+\-]{_AN}++)*+@{_AN}++(?:-{_AN}++)*+(?:\.{_AN}++(?:-{_AN}++)*+)++",  # e-mail
+    rf"{_LETTER}\.(?:{_LETTER}\.)+(?!{_AN})",  # acronym
+    # codes: digits in the first, third, ... segment, or in the second, fourth, ...
+    rf"{_DIGITS}(?:{_JOIN}{_AN}++{_JOIN}{_DIGITS})++(?:{_JOIN}{_AN}++)?+|{_DIGITS}{_JOIN}{_AN}++",
+    rf"{_AN}++{_JOIN}{_DIGITS}(?:{_JOIN}{_AN}++{_JOIN}{_DIGITS})*+(?:{_JOIN}{_AN}++)?+",
+    rf"{_AN}++(?:\.{_AN}++)++",  # host name
+    rf"{_LETTER}++[&@]{_LETTER}++",  # company
+    rf"{_LETTER}++(?:'{_LETTER}++)++",  # apostrophe
+    rf"{_AN}++",  # word
     rf"[{_CJ}]",  # one Chinese or Japanese character
 ])
 

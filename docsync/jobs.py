@@ -25,7 +25,7 @@ from docsync.operators import synclog as L
 from docsync.operators.ordered import running_totals
 from docsync.plans import maintenance as MT
 from docsync.plans import sync as SY
-from docsync.session import new_work_dir
+from docsync.session import checkpoint_root, new_work_dir
 from docsync.sources import bulk
 from docsync.sources.snapshots import SnapshotStore
 from docsync.sources.tables import read_table, spread, table_path
@@ -111,8 +111,12 @@ def daily_intake(spark: SparkSession, d: str) -> DataFrame:
 def document_add(spark: SparkSession, d: str) -> DataFrame:
     """Add submitted texts as new documents with fresh ids and index them."""
     work = new_work_dir(spark, "document_add")
+    submissions = read_table(spark, d, "submissions")
+    entries = _entries(spark, d)
     coll = MT.Collection.open(spark, work, corpus_base=table_path(d, "entries"))
-    staged = MT.add_documents(coll, read_table(spark, d, "submissions"), f"{work}/staged/add-1")
+    coll.index.replace(I.build_postings(spread(entries)))
+    staging = f"{checkpoint_root(spark)}/staged-documents/{MT.staging_key(submissions, entries)}"
+    staged = MT.add_documents(coll, submissions, staging)
     n_terms = I.analyze(staged.select("submission_id", "seq", "id", "content"),
                         keep=("submission_id", "seq", "id", "content"))
     return n_terms.select(
@@ -489,7 +493,7 @@ def sync_audit(spark: SparkSession, d: str) -> DataFrame:
             (F.lit(log_id) + F.col("batch_id")).alias("log_id"), F.lit(MAIN_JOB).alias("job"),
             F.lit(run_id).alias("run_id"), "batch_id", "low_term", "high_term",
             F.col("n_postings").alias("n_rows"), "n_rejected", F.lit("audit").alias("status"),
-            F.lit(at).cast("timestamp_ntz").alias("logged_at"),
+            L.no_zone(at).alias("logged_at"),
         ),
         f"audit-{run_id}",
     )

@@ -9,12 +9,20 @@ Repeated log lines (equal log_id) count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsync.operators.ordered import running_totals
 
 
+def no_zone(at: dt.datetime) -> Column:
+    """``at`` as a timestamp without time zone, whatever zone the machine or
+    the session is in."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def dedupe(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["log_id"])
 

@@ -71,6 +71,15 @@ def new_documents(submissions: DataFrame, first_seq: int) -> DataFrame:
     )
 
 
+def staging_key(submissions: DataFrame, corpus: DataFrame) -> str:
+    """A folder name that the same submissions to the same corpus share, so
+    that adding them again finds the ids they were given."""
+    digest = F.sum(F.xxhash64(*submissions.columns).cast("decimal(38,0)"))
+    rows, total = submissions.distinct().agg(F.count("*"), digest).first()
+    top = corpus.agg(F.max("seq")).first()[0]
+    return f"add-{rows}-{total or 0}-{top or 0}"
+
+
 def add_documents(coll: Collection, submissions: DataFrame, staging: str) -> DataFrame:
     """Append submitted texts as new documents and index them.
 
@@ -96,10 +105,10 @@ def delete_documents(coll: Collection, ids: DataFrame) -> tuple[int, int]:
     postings. Null ids match nothing; repeated ids act once. Returns the
     snapshot versions of the corpus and the index."""
     wanted = ids.where(F.col("id").isNotNull()).select("id").distinct()
-    corpus = coll.corpus.read()
+    corpus = coll.live_corpus()
     gone = corpus.join(wanted, "id", "left_semi").select("seq")
     survivors = corpus.join(wanted, "id", "left_anti")
-    postings = coll.index.read().join(gone, "seq", "left_anti")
+    postings = coll.live_index().join(gone, "seq", "left_anti")
     # Both new versions are computed from the old ones before either is
     # published: the index first, so the deleted seqs are still readable.
     v_index = coll.index.replace(postings)

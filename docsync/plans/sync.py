@@ -105,6 +105,14 @@ class SyncLog:
         )
         self.append(row, f"reset-{job}-{run_id}")
 
+    def append_failed(self, job: str, run_id: int, cursor: str | None) -> None:
+        """Log that a run could not write: its first batch failed."""
+        log_id, _, at = self.next_ids()
+        row = self.spark.createDataFrame(
+            [(log_id, job, run_id, 0, cursor or "", None, 0, 0, "failed", at)], schemas.SYNC_LOG
+        )
+        self.append(row, f"failed-{job}-{run_id}")
+
 
 def document_terms(entries: DataFrame) -> DataFrame:
     """Per document: seq, id and its distinct content terms, sorted."""
@@ -310,7 +318,11 @@ def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = Fa
         accepted = sent.where(F.col("reason").isNull()).select("seq", "id")
         # Content is fetched only for the accepted documents.
         incoming = accepted.join(entries.select("seq", "content"), "seq")
-        version = target.merge(incoming, M.upsert, keys=accepted)
+        try:
+            version = target.merge(incoming, M.upsert, keys=accepted)
+        except Exception:
+            env.log.append_failed(settings.job, run_id, cursor)
+            raise
     if after_publish is not None:
         after_publish()
     if rejects is not None:
@@ -334,7 +346,7 @@ def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = Fa
             F.col("n_postings").alias("n_rows"),
             F.coalesce("n_rejected", F.lit(0)).cast("long").alias("n_rejected"),
             F.lit("ok").alias("status"),
-            F.lit(logged_at).cast("timestamp_ntz").alias("logged_at"),
+            L.no_zone(logged_at).alias("logged_at"),
         )
         env.log.append(rows, f"run-{settings.job}-{run_id}")
     # This run's rows are the latest in the log and all above the old
@@ -368,10 +380,11 @@ def clear_target(env: SyncEnv, target_name: str, jobs: dict[str, JobSettings]) -
         n_before = 0
     else:
         n_before = store.read().count()
-    store.clear()
+    # Cursors go first: a stop in between then costs a repeated sync, not rows.
     writers = [s.job for s in jobs.values() if s.target == target_name]
     for job in writers:
         env.log.append_reset(job)
+    store.clear()
     return n_before, len(writers)
 
 

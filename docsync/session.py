@@ -20,10 +20,10 @@ RECOMMENDED_CONF = {
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Apply the settings above that the session does not already pin."""
+    pinned = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_CONF.items():
-        if key in ("spark.sql.session.timeZone",):
-            continue
-        spark.conf.set(key, value)
+        if key != "spark.sql.session.timeZone" and not pinned.contains(key):
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,9 +1,10 @@
 """Versioned Parquet tables for collections that are replaced as a whole.
 
 Plain Parquet has no MERGE, DELETE or in-place overwrite of a table being read,
-so a changed table is written as a new version folder ``<root>/version-N``.
+so a changed table is written as a new version folder ``<root>/version-N-<attempt>``.
 Spark's committer writes ``_SUCCESS`` last, which marks the version as
-published; readers take the highest published version. A store may start from
+published; readers take the highest published version. Every attempt has a
+folder of its own, so what a failed write leaves behind never counts. A store may start from
 a read-only ``base`` table (version 0) that is never copied. One writer per
 store is assumed.
 
@@ -15,12 +16,13 @@ replaces its own output instead of adding a copy.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^version-(\d+)$")
+_VERSION = re.compile(r"^version-(\d+)-[0-9a-f]+$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,6 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -52,6 +59,17 @@ def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]
     return sorted(st.getPath().getParent().getName() for st in found)
 
 
+def published_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folder of each published version under ``root``."""
+    names = committed_children(spark, root, "version-")
+    return {int(m[1]): f"{root}/{m[0]}" for m in map(_VERSION.match, names) if m}
+
+
+def new_version_path(root: str, version: int) -> str:
+    """A folder that no other attempt at writing this version uses."""
+    return f"{root}/version-{version:08d}-{uuid.uuid4().hex[:12]}"
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -73,37 +91,23 @@ class SnapshotStore:
         self.base = base
         self.partition_by = partition_by or []
 
-    def versions(self) -> list[int]:
-        found = []
-        for name in committed_children(self.spark, self.root, "version-"):
-            m = _VERSION.match(name)
-            if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
-
     def latest_version(self) -> int:
-        v = self.versions()
-        return v[-1] if v else 0
+        return max(published_versions(self.spark, self.root), default=0)
 
     def exists(self) -> bool:
         return self.latest_version() > 0 or (
             self.base is not None and path_exists(self.spark, self.base)
         )
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/version-{version:08d}"
-
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest_version() if version is None else version
+        published = published_versions(self.spark, self.root)
+        v = max(published, default=0) if version is None else version
         if v == 0:
             if self.base is not None and path_exists(self.spark, self.base):
                 return self.spark.read.schema(self.schema).parquet(self.base)
             return empty(self.spark, self.schema)
-        path = self.version_path(v)
-        if self.partition_by:
-            df = self.spark.read.option("basePath", path).parquet(path)
-            return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
-        return self.spark.read.schema(self.schema).parquet(path)
+        df = self.spark.read.schema(self.schema).parquet(published[v])
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
 
     def publish(self, df: DataFrame, max_records_per_file: int | None = None) -> int:
         """Write ``df`` as the next version and return its number."""
@@ -113,7 +117,7 @@ class SnapshotStore:
             writer = writer.partitionBy(*self.partition_by)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.mode("errorifexists").parquet(self.version_path(version))
+        writer.mode("errorifexists").parquet(new_version_path(self.root, version))
         return version
 
     def clear(self) -> int:
@@ -152,41 +156,27 @@ class BucketedStore:
     def bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("__bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)))
 
-    def _published(self) -> list[int]:
-        out = []
-        for name in committed_children(self.spark, self.root, "version-"):
-            m = _VERSION.match(name)
-            if m:
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/version-{version:08d}"
-
-    def _layout(self) -> tuple[int | None, dict[int, int], int]:
-        """(latest full version, bucket -> version holding it, latest version)."""
-        versions = self._published()
+    def _layout(self) -> tuple[int | None, dict[int, str], int]:
+        """(latest full version, bucket -> folder holding it, latest version)."""
+        versions = published_versions(self.spark, self.root)
+        latest = max(versions, default=0)
         fs, jpath = _fs(self.spark, f"{self.root}/version-*/_FULL")
-        marked = fs.globStatus(jpath) or []
-        full_names = {st.getPath().getParent().getName() for st in marked}
-        full = [v for v in versions if f"version-{v:08d}" in full_names]
+        marked = {st.getPath().getParent().getName() for st in fs.globStatus(jpath) or []}
+        full = [v for v, path in versions.items() if path.rsplit("/", 1)[1] in marked]
         if not full:
-            return None, {}, versions[-1] if versions else 0
-        start = full[-1]
-        where: dict[int, int] = {}
-        for v in versions:
-            if v < start:
-                continue
-            for name in list_children(self.spark, self.version_path(v)):
+            return None, {}, latest
+        where: dict[int, str] = {}
+        for v in sorted(v for v in versions if v >= max(full)):
+            for name in list_children(self.spark, versions[v]):
                 if name.startswith("__bucket="):
-                    where[int(name.split("=", 1)[1])] = v
-        return start, where, versions[-1]
+                    where[int(name.split("=", 1)[1])] = f"{versions[v]}/{name}"
+        return max(full), where, latest
 
     def latest_version(self) -> int:
         return self._layout()[2]
 
     def exists(self) -> bool:
-        return bool(self._published()) or (
+        return self.latest_version() > 0 or (
             self.base is not None and path_exists(self.spark, self.base))
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
@@ -202,12 +192,11 @@ class BucketedStore:
         chosen = sorted(b for b in where if buckets is None or b in set(buckets))
         if not chosen:
             return empty(self.spark, self.schema)
-        paths = [f"{self.version_path(where[b])}/__bucket={b}" for b in chosen]
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*cols)
+        return self.spark.read.schema(self.schema).parquet(*(where[b] for b in chosen)).select(*cols)
 
     def _write(self, df: DataFrame, full: bool) -> int:
         version = self.latest_version() + 1
-        path = self.version_path(version)
+        path = new_version_path(self.root, version)
         if full:
             # The marker goes in first; the version only counts once Spark's
             # committer has written _SUCCESS after the data.
@@ -260,11 +249,13 @@ class AppendTable:
         """The rows one ``append`` wrote."""
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={key}")
 
-    def read(self) -> DataFrame:
+    def read(self, without: str | None = None) -> DataFrame:
+        """All rows, but for those of the batch ``without``."""
         parts = []
         if self.base is not None and path_exists(self.spark, self.base):
             parts.append(self.spark.read.schema(self.schema).parquet(self.base))
         done = committed_children(self.spark, self.root, "batch=")
+        done = [name for name in done if name != f"batch={without}"]
         if done:
             paths = [f"{self.root}/{n}" for n in done]
             parts.append(self.spark.read.schema(self.schema).parquet(*paths))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docsync import schemas
+from docsync.sources.snapshots import is_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,15 +31,17 @@ def read_stream(
 ) -> DataFrame:
     """Read the files of one table in ``tables_dir`` as a stream.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` that appear in the
-    folder are picked up as they arrive; the schema is declared, never inferred.
+    If ``<name>.parquet`` is a folder, its part files are picked up as they
+    arrive; otherwise files named ``<name>.parquet`` or ``<name>-*.parquet``
+    are. The schema is declared, never inferred.
     """
-    reader = (
-        spark.readStream.schema(schema or schemas.TABLES[name])
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-    )
+    reader = spark.readStream.schema(schema or schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    reader = reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     return reader.parquet(tables_dir.rstrip("/"))
 
 

@@ -75,19 +75,15 @@ def best_hits(postings: DataFrame) -> DataFrame:
 
 
 def search_stream(searches: DataFrame, best: DataFrame, ids: DataFrame, answers: AppendTable,
-                  checkpoint: str, dedupe_delay: str = "1 day",
-                  available_now: bool = True) -> StreamingQuery:
+                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Answer arriving requests against a static index summary ``best``
-    (field, term, n_hits, best_seq). A request repeated within
-    ``dedupe_delay`` of event time is answered once."""
-    deduped = (
-        searches.withColumn("__t", event_time("asked_at"))
-        .withWatermark("__t", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["query_id"])
-        .drop("__t")
-    )
+    (field, term, n_hits, best_seq). Each query_id is answered once, however
+    late it comes or is repeated: a micro-batch leaves out what earlier ones
+    have answered."""
 
     def answer_batch(batch: DataFrame, epoch: int) -> None:
+        answered = answers.read(without=f"epoch-{epoch}").select("query_id")
+        batch = batch.dropDuplicates(["query_id"]).join(answered, "query_id", "left_anti")
         summary = best.select(F.col("field").alias("__f"), F.col("term").alias("__t"),
                               "n_hits", "best_seq")
         joined = batch.join(
@@ -104,7 +100,7 @@ def search_stream(searches: DataFrame, best: DataFrame, ids: DataFrame, answers:
             f"epoch-{epoch}",
         )
 
-    writer = deduped.writeStream.foreachBatch(answer_batch).option("checkpointLocation", checkpoint)
+    writer = searches.writeStream.foreachBatch(answer_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 

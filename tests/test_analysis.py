@@ -107,9 +107,9 @@ def test_tokenizer_is_evaluated_once(spark):
 
 
 def test_single_term_check(spark):
-    df = spark.createDataFrame([("red",), ("Red",), ("red fox",), ("the",), ("",), ("a1",)], "t string")
+    df = spark.createDataFrame([("red",), ("Red",), ("red fox",), ("the",), ("",), ("a1",), ("red\n",)], "t string")
     got = [r[0] for r in df.select(A.is_single_term(F.col("t"))).collect()]
-    assert got == [True, False, False, False, False, True]
+    assert got == [True, False, False, False, False, True, False]
 
 
 def test_any_table_becomes_entries(spark):
@@ -122,3 +122,16 @@ def test_any_table_becomes_entries(spark):
         (7, "7", "Red fox", "import"), (9, "9", "zebra", "import")]
     keyless = C.to_entries(docs, None, "text").collect()
     assert len({r.id for r in keyless}) == 2 and len({r.seq for r in keyless}) == 2
+
+
+def test_classic_compounds(spark):
+    cases = {
+        "a.b.example.com": ["a.b.example.com"],
+        "2024-report-final-draft": ["2024-report", "final", "draft"],
+        "U.S.A. x-1-y-2": ["usa", "x-1-y-2"],
+        "jo.doe+x@mail-1.example.org": ["jo.doe+x@mail-1.example.org"],
+        ",".join(["12"] * 20_000) + " end": ["end"],  # one token, far over the length limit
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string")
+    got = rows.select(A.classic_raw_tokens("t")).collect()
+    assert [r[0] for r in got] == list(cases.values())

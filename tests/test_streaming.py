@@ -59,6 +59,30 @@ def test_read_stream_takes_table_files(spark, work):
     assert stream.isStreaming
 
 
+def test_read_stream_takes_a_folder_of_part_files(spark, work):
+    folder = f"{work}/tables"
+    entries_df(spark, F1 + F3).repartition(3).write.parquet(f"{folder}/entries.parquet")
+    index = AppendTable(spark, f"{work}/index", schemas.POSTINGS)
+    stream = read_stream(spark, folder, "entries", max_files_per_trigger=1)
+    ST.await_all(ST.index_stream(stream, index, f"{work}/checkpoint"))
+    assert sorted(index.read().collect()) == sorted(I.build_postings(entries_df(spark, F1 + F3)).collect())
+
+
+def test_late_and_repeated_requests_are_answered_once(spark, work):
+    import datetime as dt
+
+    entries = entries_df(spark, F1)
+    best = ST.best_hits(I.build_postings(entries))
+    answers = AppendTable(spark, f"{work}/answers", schemas.ANSWERS)
+    day = dt.datetime(2024, 5, 20)
+    for part, requests in {"a": [(1, day), (1, day)], "b": [(2, day - dt.timedelta(days=30)), (1, day)]}.items():
+        rows = [(q, "content", "alpha", None, at) for q, at in requests]
+        _drop(spark.createDataFrame(rows, schemas.SEARCHES), f"{work}/incoming", part)
+        stream = spark.readStream.schema(schemas.SEARCHES).parquet(f"{work}/incoming/*")
+        ST.await_all(ST.search_stream(stream, best, entries.select("seq", "id"), answers, f"{work}/checkpoint"))
+    assert sorted(r.query_id for r in answers.read().collect()) == [1, 2]
+
+
 def test_stream_of_deletes_uses_tombstones_then_compacts(spark, work):
     from docsync.plans import maintenance as MT
 

@@ -256,7 +256,12 @@ def test_generated_corpus(spark):
 
 def test_bucketed_merge_rewrites_only_touched_buckets(spark, work):
     from docsync.operators import merge as M
-    from docsync.sources.snapshots import BucketedStore, SnapshotStore, list_children
+    from docsync.sources.snapshots import (
+        BucketedStore,
+        SnapshotStore,
+        list_children,
+        published_versions,
+    )
 
     rows = [(f"id{i}", None, f"c{i}", i) for i in range(200)]
     start = spark.createDataFrame(rows, schemas.TARGET)
@@ -268,7 +273,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, work):
                                      "id string, content string, seq long")
     v = store.merge(incoming, M.upsert)
     plain.merge(incoming, M.upsert)
-    written = [n for n in list_children(spark, store.version_path(v)) if n.startswith("__bucket=")]
+    written = [n for n in list_children(spark, published_versions(spark, store.root)[v]) if n.startswith("__bucket=")]
     assert 1 <= len(written) <= 3
     assert sorted(store.read().collect()) == sorted(plain.read().collect())
     store.clear()
@@ -359,3 +364,87 @@ def test_sync_is_idempotent_and_size_independent(spark, docs, size):
     other = _env(spark, base + "-2")
     SY.run(other, entries, SY.JobSettings("j", "t", 100))
     assert _target(other) == first
+
+
+def _fail():
+    raise OSError("no space left")
+
+
+def test_stores_survive_a_failed_write(spark, work):
+    from pyspark.sql import functions as F
+
+    from docsync.operators import merge as M
+    from docsync.sources.snapshots import BucketedStore, SnapshotStore
+
+    rows = spark.createDataFrame([(f"id{i}", None, f"c{i}", i) for i in range(200)], schemas.TARGET)
+    broken = rows.withColumn("seq", F.when(F.col("seq") < 199, F.col("seq")).otherwise(
+        F.raise_error(F.lit("stopped midway")).cast("long")))
+    one = spark.createDataFrame([("id3", "new", 500)], "id string, content string, seq long")
+    for store in (SnapshotStore(spark, f"{work}/plain", schemas.TARGET),
+                  BucketedStore(spark, f"{work}/bucketed", schemas.TARGET, "id", 16)):
+        store.publish(rows)
+        with pytest.raises(Exception, match="stopped midway"):
+            store.publish(broken)
+        store.merge(one, M.upsert)
+        assert store.read().count() == 200
+        assert store.read().where("id = 'id3'").first().content == "new"
+
+
+def test_cleared_and_deleted_collections(spark, work):
+    from docsync.operators import index as I
+    from docsync.plans import maintenance as MT
+
+    coll = MT.Collection.open(spark, work)
+    entries = entries_df(spark, F3)
+    coll.corpus.replace(entries)
+    coll.index.replace(I.build_postings(entries))
+    first, second = (r.id for r in entries.where("id is not null").orderBy("seq").take(2))
+    MT.mark_deleted(coll, spark.createDataFrame([(first,)], "id string"), "one")
+    MT.delete_documents(coll, spark.createDataFrame([(second,)], "id string"))
+    left = {r.id for r in coll.live_corpus().collect()}
+    assert left and not left & {first, second}
+    MT.clear(coll)
+    assert coll.index.read().count() == 0 and coll.index.read().columns == schemas.POSTINGS.names
+    assert coll.corpus.read().count() == 0
+
+
+def test_added_documents_join_the_whole_index(spark, data_root):
+    from docsync import jobs
+
+    first = {r.submission_id: (r.seq, r.id) for r in jobs.document_add(spark, f"{data_root}/sf0.001").collect()}
+    again = {r.submission_id: (r.seq, r.id) for r in jobs.document_add(spark, f"{data_root}/sf0.001").collect()}
+    assert first == again
+
+
+def test_failed_write_is_logged_and_resumed(spark, work, monkeypatch):
+    from docsync.sources.snapshots import BucketedStore
+
+    env = _env(spark, work)
+    entries, settings = entries_df(spark, F1), SY.JobSettings("j", "t", 3, 1)
+    done = SY.run(env, entries, settings)
+    with monkeypatch.context() as broken:
+        broken.setattr(BucketedStore, "merge", lambda *a, **k: _fail())
+        broken.setattr("docsync.sources.snapshots.SnapshotStore.merge", lambda *a, **k: _fail())
+        with pytest.raises(OSError):
+            SY.run(env, entries, settings)
+    assert {r.status for r in env.log.read().collect()} == {"ok", "failed"}
+    assert env.log.cursor("j") == done.cursor_after
+    SY.run_until_done(env, entries, settings)
+    whole = _env(spark, work + "-whole")
+    SY.run(whole, entries, SY.JobSettings("j", "t", 3))
+    assert sorted(env.target("t").read().collect()) == sorted(whole.target("t").read().collect())
+
+
+def test_log_times_do_not_follow_the_time_zone(spark):
+    import datetime as dt
+
+    from docsync.operators import synclog as L
+
+    at = dt.datetime(2024, 3, 31, 2, 30, 0, 123456)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert spark.range(1).select(L.no_zone(at)).first()[0] == at
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
