@@ -461,6 +461,18 @@ def sync_rejects(spark: SparkSession, d: str) -> DataFrame:
     return table.read().select("seq", "id", "reason")
 
 
+def reject_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Rejected rows, runs and documents per job and reason, over all runs,
+    and when it last happened. A line written twice counts once."""
+    lines = read_table(spark, d, "rejects").dropDuplicates(["reject_id"])
+    return lines.groupBy("job", "reason").agg(
+        F.count("*").alias("n_rejected"),
+        F.count_distinct("run_id").alias("n_runs"),
+        F.count_distinct("seq").alias("n_docs"),
+        F.max("rejected_at").alias("last_rejected_at"),
+    )
+
+
 def sync_audit(spark: SparkSession, d: str) -> DataFrame:
     """Per batch of a full sync: postings, documents, rejects and ids."""
     env = _env(spark, d, "sync_audit")

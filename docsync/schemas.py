@@ -133,7 +133,15 @@ CURSORS = _schema(("job", StringType()), ("cursor", StringType()))
 DAILY_COUNTS = _schema(("day", DateType()), ("n_docs", LongType()), ("epoch", LongType()))
 
 # Table name -> schema, for the tables a tables folder holds.
+# The quarantine of all jobs as it is kept: rejects with a line id and a time.
+QUARANTINE = _schema(
+    ("reject_id", LongType()),
+    *((f.name, f.dataType) for f in REJECTS),
+    ("rejected_at", TimestampNTZType()),
+)
+
 TABLES = {
+    "rejects": QUARANTINE,
     "entries": ENTRIES,
     "target_docs": TARGET,
     "searches": SEARCHES,

@@ -437,6 +437,14 @@ SELECT q.query_id, coalesce(b.doc_freq, 0) AS n_hits, b.seq AS best_seq, e.id AS
 FROM q LEFT JOIN best b ON b.field = q.field AND b.text = q.text
 LEFT JOIN entries e ON e.seq = b.seq"""
 
+REJECT_SUMMARY = """
+SELECT job, reason, count(*) AS n_rejected, count(DISTINCT run_id) AS n_runs,
+       count(DISTINCT seq) AS n_docs, max(rejected_at) AS last_rejected_at
+FROM (SELECT DISTINCT ON (reject_id) * FROM rejects)
+GROUP BY job, reason
+"""
+
+
 BY_JOB = {
     "corpus_scan": CORPUS_SCAN,
     "corpus_analyze": CORPUS_ANALYZE,
@@ -464,6 +472,7 @@ BY_JOB = {
     "term_batches": TERM_BATCHES,
     "resume_delivery": RESUME_DELIVERY,
     "sync_rejects": SYNC_REJECTS,
+    "reject_summary": REJECT_SUMMARY,
     "sync_audit": SYNC_AUDIT,
     "sync_pending": SYNC_PENDING,
     "incremental_sync": INCREMENTAL_SYNC,
