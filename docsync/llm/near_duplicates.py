@@ -116,7 +116,7 @@ def _fingerprints(documents: DataFrame) -> DataFrame:
         for texts in text_slices(batches):
             words = split_words(texts)
             document, element = shingles(texts, words)
-            document, element, count = distinct_per_document(document, element, len(texts))
+            document, element, count = distinct_per_document(document, element)
             weight = 2 - 1 / count
             keys = band_keys(signatures(document, element, weight, len(texts)))
             none = words.counts() == 0
@@ -143,7 +143,7 @@ def _shingle_sets(documents: DataFrame) -> DataFrame:
             words = split_words(texts)
             document, element = shingles(texts, words)
             document, element, _ = distinct_per_document(
-                document, mix(element) & np.uint64(0xFFFFFFFF << 32), len(texts)
+                document, mix(element) & np.uint64(0xFFFFFFFF << 32)
             )
             parts = np.split((element >> np.uint64(32)).astype(np.uint32),
                              np.searchsorted(document, np.arange(1, len(texts))))

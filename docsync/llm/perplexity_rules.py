@@ -70,7 +70,7 @@ def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
     lines = split_words(texts, _LINE_BYTES)
     has_word = np.searchsorted(words.start, lines.end) > np.searchsorted(words.start, lines.start)
     document, text = lines.document[has_word], lines.hash[has_word]
-    distinct, _, _ = distinct_per_document(document, text, len(texts))
+    distinct, _, _ = distinct_per_document(document, text)
     repeats = np.bincount(document, minlength=len(texts)) - np.bincount(
         distinct, minlength=len(texts)
     )

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 # Text bytes handled at once; a longer document is handled alone and whole.
 CHUNK_BYTES = 1 << 20
+# Bits that number the rows of a slice, and so the most rows of one.
+ROW_BITS = np.uint64(20)
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -99,7 +101,7 @@ def text_slices(
         first = 0
         while first < len(texts):
             last = int(np.searchsorted(offsets, offsets[first] + most_bytes, "right")) - 1
-            last = min(max(last, first + 1), len(texts))
+            last = min(max(last, first + 1), len(texts), first + (1 << int(ROW_BITS)))
             a, b = offsets[first], offsets[last]
             yield Texts(batch.slice(first, last - first), data[a:b], offsets[first : last + 1] - a)
             first = last
@@ -148,17 +150,18 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def distinct_per_document(
-    document: np.ndarray, value: np.ndarray, documents: int
+    document: np.ndarray, value: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (document, value) pairs in order, with their counts.
 
-    Documents are told apart by the upper bits of the sort key; the rest of
-    the key keeps 64 minus that many bits of the hash.
+    The lowest ROW_BITS of a value make room for the document's number and come
+    back as zeros, whatever rows share the slice, so values of different slices
+    can be compared.
     """
-    bits = max(1, int(documents - 1).bit_length()) if documents else 1
-    key = (document.astype(np.uint64) << np.uint64(64 - bits)) | (value >> np.uint64(bits))
+    room = np.uint64(64) - ROW_BITS
+    key = (document.astype(np.uint64) << room) | (value >> ROW_BITS)
     key, count = np.unique(key, return_counts=True)
-    return (key >> np.uint64(64 - bits)).astype(np.int64), key << np.uint64(bits), count
+    return (key >> room).astype(np.int64), key << ROW_BITS, count
 
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
