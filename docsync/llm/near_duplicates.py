@@ -11,13 +11,14 @@ registers.
 
 Texts with equal words are one node from the start, so that thousands of
 copies cost no more than one. Nodes that agree on a band of registers are
-candidates. In every band one member leads, and all others are compared with it
-by the exact Jaccard similarity of their shingle sets; those that differ from it
-choose two new leaders among themselves, then four, until none is left. Whoever
-has joined a leader's group by another band is not compared with it. So a group
-of n members costs about n comparisons, never n * n. Leaders differ from band to
-band, which ties groups together where some members differ from one leader.
-Links are joined to groups by repeated relabelling in Spark.
+candidates. In every turn some members of each band lead, twice as many as in the
+turn before: those with the most links so far, such as the original of many edited
+copies, and those with the fewest, such as strays among the copies. A leader is
+compared, by the exact Jaccard similarity of the shingle sets, with all members
+of its band that are not in its group yet, and then leaves the band. Links are
+joined to groups by repeated relabelling in Spark, and a band is finished once its
+members are in one group. So every two texts that share a band are compared or
+already in one group, and a group of n copies costs about n comparisons, not n * n.
 
 Edge cases: texts without a word (null, empty, blank) are alone in their group;
 a text of one to four words is one shingle; rows that repeat fall into one
@@ -29,7 +30,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsync.llm.word_arrays import (
@@ -110,7 +111,8 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
 
 
 def _fingerprints(documents: DataFrame) -> DataFrame:
-    """``node`` (a hash of all words in order; null without words) and band keys."""
+    """``node`` (a hash of all words in order; null without words), ``size``
+    (distinct shingles) and band keys."""
 
     def run(batches):
         for texts in text_slices(batches):
@@ -123,14 +125,15 @@ def _fingerprints(documents: DataFrame) -> DataFrame:
             node = pa.array(sequence_hashes(words).view(np.int64), mask=none)
             bounds = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
             bands = pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.ravel()))
+            size = pa.array(np.bincount(document, minlength=len(texts)))
             yield pa.RecordBatch.from_arrays(
-                [texts.rows.column("doc_id"), texts.rows.column("text_key"), node, bands],
-                names=["doc_id", "text_key", "node", "bands"],
+                [texts.rows.column("doc_id"), texts.rows.column("text_key"), node, size, bands],
+                names=["doc_id", "text_key", "node", "size", "bands"],
             )
 
     key = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        run, f"doc_id {key}, text_key long, node long, bands array<long>"
+        run, f"doc_id {key}, text_key long, node long, size long, bands array<long>"
     )
 
 
@@ -182,12 +185,14 @@ def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
 def find_groups(documents: DataFrame, texts: DataFrame, work: str, similarity: float) -> DataFrame:
     """Groups of similar texts: (node, root) of every text that has a partner.
 
-    ``texts`` has one row per node: ``node``, ``bands`` and the ``doc_id`` and
-    ``text_key`` of a document with that text."""
+    ``texts`` has one row per node: ``node``, ``size``, ``bands`` and the
+    ``doc_id`` and ``text_key`` of a document with that text."""
     spark = documents.sparkSession
-    entries = texts.select("node", F.explode("bands").alias("band"))
+    entries = texts.select("node", "size", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    entries = entries.join(shared, "band").select("node", "band", F.col("node").alias("root"))
+    entries = entries.join(shared, "band").select(
+        "node", "size", "band", F.col("node").alias("root"), F.lit(0).cast("long").alias("links")
+    )
     entries.write.parquet(f"{work}/entries-0")
     entries = spark.read.parquet(f"{work}/entries-0")
 
@@ -199,33 +204,56 @@ def find_groups(documents: DataFrame, texts: DataFrame, work: str, similarity: f
     sets = spark.read.parquet(f"{work}/sets")
 
     roots = spark.createDataFrame([], "node long, root long")
-    turn = 0
+    compared = []
     while not entries.isEmpty():
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("node", "band"), "node"))
-        leaders = entries.withColumn("place", place).where(F.col("place") <= 2**turn)
-        leaders = leaders.select("band", F.col("node").alias("leader"), F.col("root").alias("leader_root"))
-        led = entries.join(leaders, "band")
-        pairs = led.where("root != leader_root").select("node", "leader").distinct()
+        turn = len(compared)
+        leaders = _leaders(entries, 2**turn)
+        leads = leaders.select(F.col("leader").alias("node"), "band", F.lit(True).alias("leads"))
+        entries = entries.join(leads, ["node", "band"], "left").withColumn("leads", F.col("leads").isNotNull())
+        # Sets of too different sizes cannot be similar.
+        pairs = entries.join(leaders, "band").where(
+            (F.col("root") != F.col("leader_root"))
+            & (~F.col("leads") | (F.col("node") > F.col("leader")))
+            & (F.least("size", "leader_size") >= similarity * F.greatest("size", "leader_size"))
+        )
+        pairs = pairs.select("node", "leader").distinct()
         pairs = pairs.join(sets.withColumnRenamed("shingles", "a"), "node").join(
             sets.select(F.col("node").alias("leader"), F.col("shingles").alias("b")), "leader"
         )
-        _similar(pairs, similarity).write.parquet(f"{work}/links-{turn}")
-        links = spark.read.parquet(f"{work}/links-{turn}").where("similar").select("node", "leader")
-        roots = components(links.union(roots), f"{work}/groups-{turn}")
-        # Whoever is now in a leader's group needs no other leader in that band.
-        of_leader = roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_new"))
-        of_node = roots.select("node", F.col("root").alias("new"))
-        led = led.select("node", "band", "leader").join(of_node, "node", "left").join(of_leader, "leader", "left")
-        new = F.coalesce("new", "node")
-        path = f"{work}/entries-{turn + 1}"
-        led.groupBy("node", "band").agg(
-            F.max(new).alias("root"), F.bool_or(new == F.coalesce("leader_new", "leader")).alias("done")
-        ).where("not done").drop("done").write.parquet(path)
-        entries = spark.read.parquet(path)
-        turn += 1
+        compared.append(f"{work}/compared-{turn}")
+        _similar(pairs, similarity).write.parquet(compared[-1])
+        new_links = spark.read.parquet(compared[-1]).where("similar").select("node", "leader")
+        roots = components(new_links.union(roots), f"{work}/groups-{turn}")
+
+        links = spark.read.parquet(*compared).where("similar")
+        links = links.select(F.explode(F.array("node", "leader")).alias("node"))
+        links = links.groupBy("node").agg(F.count("*").alias("links"))
+        rest = (
+            entries.where("not leads").select("node", "size", "band")
+            .join(roots, "node", "left").join(links, "node", "left")
+            .select("node", "size", "band", F.coalesce("root", "node").alias("root"),
+                    F.coalesce("links", F.lit(0)).alias("links"))
+        )
+        rest.write.parquet(f"{work}/rest-{turn}")
+        rest = spark.read.parquet(f"{work}/rest-{turn}")
+        mixed = rest.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b"))
+        entries = rest.join(mixed.where("a != b").select("band"), "band", "left_semi")
     return roots
 
 
+def _leaders(entries: DataFrame, count: int) -> DataFrame:
+    """The ``count`` members of each band with most links and those with fewest."""
+
+    def first(links: Column) -> DataFrame:
+        order = Window.partitionBy("band").orderBy(links, F.xxhash64("node", "band"), "node")
+        return entries.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+
+    return first(F.desc("links")).union(first(F.asc("links"))).select(
+        "band", F.col("node").alias("leader"), F.col("root").alias("leader_root"),
+        F.col("size").alias("leader_size"),
+    ).distinct()
+
+
 def components(links: DataFrame, work: str) -> DataFrame:
     """Groups of linked nodes: (node, root), root being the group's least node.
 
@@ -280,11 +308,11 @@ def group(
         rows.where("node is not null")
         .groupBy("node")
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("least"),
-             F.any_value("bands").alias("bands"))
-        .select("node", "bands", "least.doc_id", "least.text_key")
+             F.any_value("size").alias("size"), F.any_value("bands").alias("bands"))
+        .select("node", "size", "bands", "least.doc_id", "least.text_key")
     )
     roots = find_groups(documents, texts, work, similarity)
-    member = rows.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    member = rows.drop("size", "bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")
     groups = (
         member.where("root is not null")

@@ -52,6 +52,15 @@ def test_finds_copies_and_leaves_others_alone(spark):
     assert all(r.representative == (r.doc_id == r.group_id) for r in got)
 
 
+def test_links_copies_that_only_resemble_their_original(spark):
+    original = prose(1, 400, 4000)
+    texts = [edited(original, 5, k) for k in range(60)] + [original]
+    sets = [shingle_set(t) for t in texts]
+    alike = [[len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets]
+    assert all(alike[-1]) and sum(map(sum, alike[:-1])) < 60 * 20
+    assert {r.group_size for r in near_duplicates.group(frame(spark, texts)).collect()} == {61}
+
+
 def test_odd_rows_and_tables(spark, odd_rows, no_rows):
     got = near_duplicates.group(odd_rows).collect()
     assert len(got) == odd_rows.count()
