@@ -30,7 +30,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsync.llm.word_arrays import (
@@ -244,11 +244,10 @@ def find_groups(documents: DataFrame, texts: DataFrame, work: str, similarity: f
 def _leaders(entries: DataFrame, count: int) -> DataFrame:
     """The ``count`` members of each band with most links and those with fewest."""
 
-    def first(links: Column) -> DataFrame:
-        order = Window.partitionBy("band").orderBy(links, F.xxhash64("node", "band"), "node")
-        return entries.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
-
-    return first(F.desc("links")).union(first(F.asc("links"))).select(
+    ends = F.posexplode(F.array(-F.col("links"), F.col("links"))).alias("end", "rank")
+    order = Window.partitionBy("band", "end").orderBy("rank", F.xxhash64("node", "band"), "node")
+    first = entries.select("*", ends).withColumn("place", F.row_number().over(order))
+    return first.where(F.col("place") <= count).select(
         "band", F.col("node").alias("leader"), F.col("root").alias("leader_root"),
         F.col("size").alias("leader_size"),
     ).distinct()
