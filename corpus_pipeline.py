@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    return secret_scan.redact(docs, secret_scan.learn_ratios(secret_scan.labelled_tokens(docs)))
+    return secret_scan.redact(docs, secret_scan.general_ratios(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts and a digest of the pattern matches,
     and the places of all spans."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    ratios = secret_scan.learn_ratios(secret_scan.labelled_tokens(documents))
+    ratios = secret_scan.general_ratios(spark)
     spans = F.col("secret_spans")
 
     def count(kind: int):

@@ -2,9 +2,12 @@
 
 Three patterns find values assigned to names like ``password``, access keys and
 long hexadecimal numbers. Two character Markov models then judge every other
-long token: one learned from random strings, one from ordinary identifiers. A
+long token: one learned from random strings, one from ordinary identifiers
+(``token_samples``), so that keys without a name before them are found too. A
 token counts as a secret if the first makes it likelier than the second by
-``LEAST_RATIO`` (natural logarithm) per character.
+``LEAST_RATIO`` (natural logarithm) per character. Keys may hold slashes, as paths
+do: a token with slashes is judged as a whole and, if that looks ordinary, by its
+long parts.
 
 Everything is SQL functions over whole texts. Positions count characters, ends
 are exclusive; a span's kind is ``assign``, ``access``, ``hex`` or ``random``.
@@ -17,15 +20,19 @@ an empty result.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsync.llm import token_samples
+
 _ASSIGN = (
     r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))"""
 )
 _ACCESS = r"(AKIA[A-Z0-9]{16,})"
 _HEX = r"([0-9a-f]{24,}+)"
-_TOKEN = r"(?<![A-Za-z0-9+_-])([A-Za-z0-9+_-]{20,}+)"
+_TOKEN = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}+)"
+_PART = r"(?<![A-Za-z0-9+_-])([A-Za-z0-9+_-]{20,}+)"
 KINDS = ("assign", "access", "hex", "random")
 
 LEAST_RATIO = 0.5
@@ -66,27 +73,6 @@ def known_spans(text: Column) -> Column:
     return F.array_sort(F.concat(assigned, _matches(text, _ACCESS, 1), _matches(text, _HEX, 2)))
 
 
-def _other_tokens(text: Column, known: Column) -> Column:
-    """Long tokens that no known span touches."""
-    return F.filter(
-        _matches(text, _TOKEN, 3),
-        lambda t: ~F.exists(known, lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"])),
-    )
-
-
-def labelled_tokens(documents: DataFrame) -> DataFrame:
-    """Samples for ``learn_ratios`` from a corpus: values of known secrets are
-    random, other long tokens ordinary. Columns ``token`` and ``random``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    known = documents.select(text.alias("text")).withColumn("known", known_spans(F.col("text")))
-    tokens = F.concat(
-        F.transform("known", lambda s: F.struct(s["value"].alias("token"), F.lit(True).alias("random"))),
-        F.transform(_other_tokens(F.col("text"), F.col("known")),
-                    lambda s: F.struct(s["value"].alias("token"), F.lit(False).alias("random"))),
-    )
-    return known.select(F.inline(tokens))
-
-
 def _codes(token: Column) -> Column:
     """Number of each character in the alphabet, 0 for others."""
     return F.transform(F.split(token, ""), lambda c: F.when(c == "", 0).otherwise(F.instr(F.lit(ALPHABET), c)))
@@ -115,6 +101,12 @@ def learn_ratios(samples: DataFrame) -> list[float]:
     return (random - ordinary).ravel().round(4).tolist()
 
 
+def general_ratios(spark: SparkSession) -> list[float]:
+    """Ratios for any corpus, learned from ``token_samples``."""
+    token, random = zip(*token_samples.labelled_tokens())
+    return learn_ratios(spark.createDataFrame(pa.table({"token": token, "random": random})))
+
+
 def ratio(token: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio per character of a token."""
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
@@ -128,16 +120,32 @@ def ratio(token: Column, ratios: list[float]) -> Column:
     return total / F.greatest(F.length(token) - 1, F.lit(1))
 
 
+def _random_spans(text: Column, known: Column, ratios: list[float], least_ratio: float) -> Column:
+    """Long tokens, or long parts of them between slashes, that look random and
+    that no known span touches."""
+    def looks_random(t: Column) -> Column:
+        touched = F.exists(known, lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"]))
+        return ~touched & (ratio(t["value"], ratios) >= least_ratio)
+
+    def parts(t: Column) -> Column:
+        return F.transform(_matches(t["value"], _PART, 3), lambda p: F.struct(
+            (t["start"] + p["start"]).alias("start"), (t["start"] + p["stop"]).alias("stop"),
+            p["kind"].alias("kind"), p["value"].alias("value")))
+
+    return F.flatten(F.transform(_matches(text, _TOKEN, 3), lambda t: (
+        F.when(looks_random(t), F.array(t))
+        .when(F.contains(t["value"], F.lit("/")), F.filter(parts(t), looks_random))
+        .otherwise(F.array().cast(_SPANS)))))
+
+
 def with_secret_spans(
     documents: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO
 ) -> DataFrame:
     """Add ``secret_spans``: start, stop, kind (a place in KINDS) and value."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     known = documents.withColumn("secret_spans", known_spans(text))
-    looks_random = F.filter(
-        _other_tokens(text, F.col("secret_spans")), lambda t: ratio(t["value"], ratios) >= least_ratio
-    )
-    return known.withColumn("secret_spans", F.array_sort(F.concat("secret_spans", looks_random)))
+    random = _random_spans(text, F.col("secret_spans"), ratios, least_ratio)
+    return known.withColumn("secret_spans", F.array_sort(F.concat("secret_spans", random)))
 
 
 def listed(spans: Column) -> Column:
