@@ -22,10 +22,14 @@ from docsync.session import new_work_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, fitted on ``labels``, rejects."""
+    """Drop documents that the quality classifier, fitted on ``labels``, rejects.
+    Without labels to learn from, it rejects none."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
-    scored = quality_classifier.score(docs, quality_classifier.fit(docs, labels))
-    return scored.where(F.col("quality_score") >= 0.5).select(*docs.columns)
+    weights = quality_classifier.fit(docs, labels)
+    if not weights.any():
+        return docs
+    scored = quality_classifier.score(docs, weights)
+    return scored.where(F.col("quality_score") >= quality_classifier.GOOD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         held_out.alias("held_out"),
         F.col("quality_score").alias("score"),
-        (F.col("quality_score") >= 0.7).cast("int").alias("predicted"),
+        (F.col("quality_score") >= quality_classifier.GOOD).cast("int").alias("predicted"),
     )
 
 

@@ -25,6 +25,8 @@ from docsync.llm.word_arrays import Texts, split_words, sums, text_slices, windo
 BUCKETS = 1 << 18
 TRAINING_ROWS = 12_000
 EPOCHS = 4
+# A document is good from this score on.
+GOOD = 0.7
 # A feature's value is its share of the text's features, times this.
 SCALE = 24.0
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from docsync.llm import quality_classifier
+import corpus_pipeline
+from docsync.llm import jobs, quality_classifier
 
 from .conftest import frame, prose
 
@@ -19,6 +20,23 @@ def test_separates_held_out_documents(spark):
     assert len(right) > 40 and sum(right) >= 0.95 * len(right)
 
 
+def test_the_pipeline_keeps_what_the_classifier_calls_good(spark, tmp_path):
+    good = [prose(k, 60) for k in range(150)]
+    bad = [prose(500 + k, 60).replace(" ", "!! ") for k in range(150)]
+    mixed = [prose(900 + k, 60).replace(" ", "!! ", k) for k in range(60)]
+    frame(spark, good + bad + mixed).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    documents = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    labels = documents.where("doc_id < 300").select("doc_id", (F.col("doc_id") < 150).cast("int").alias("quality"))
+    labels = labels.where(~quality_classifier.is_held_out(F.col("doc_id")))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    scores = jobs.quality_scores(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in corpus_pipeline.drop_low_quality(spark, documents, str(tmp_path)).collect()}
+    assert any(0.5 <= r.score < 0.7 for r in scores)
+    assert kept == {r.doc_id for r in scores if r.predicted}
+    labels.limit(0).write.parquet(f"{tmp_path}/none/labels.parquet")
+    assert corpus_pipeline.drop_low_quality(spark, documents, f"{tmp_path}/none").count() == documents.count()
+
+
 def test_odd_rows_and_tables(spark, odd_rows, no_rows):
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, None), (None, 1), (3, 0), (8, 1), (8, 1)],
                                    "doc_id long, quality int")
