@@ -36,8 +36,6 @@ from docsync.session import new_work_dir
 
 BLOCK_BYTES = 8 << 20
 BUCKETS = 24
-# One block in so many serves for learning the mix.
-LEARNING_BLOCKS = 8
 # Likelihoods are gathered in steps of an eighth of a power of two.
 _STEPS, _LEVELS = 8, 40 * 8
 _END = np.uint64(0x2545F4914F6CDD1D)
@@ -67,7 +65,8 @@ def tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _questions(token: np.ndarray, pair: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of a block, sorted by the part they are dealt to, and
     the bounds of the parts."""
-    keys = np.unique(np.concatenate([token, pair]))
+    keys = np.sort(np.concatenate([token, pair]))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
     edges = (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
     return keys, np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
@@ -180,13 +179,10 @@ def _with_answers(blocks: DataFrame, answers: DataFrame, run, schema: str) -> Da
             found.append(np.frombuffer(data, kind).astype(np.int64))
         rows = _opened(left.column("rows")[0].as_py())
         token, pair, bounds = tokens(rows)
-        keys = np.unique(np.concatenate([token, pair]))
-        counts = np.concatenate(found)
-        of_token = counts[np.searchsorted(keys, token)]
-        before = np.empty_like(of_token)
-        before[1:] = of_token[:-1]
-        before[:1] = counts[np.searchsorted(keys, _END & ~_PAIR)]
-        return run(rows, token, pair, bounds, counts[np.searchsorted(keys, pair)], of_token, before)
+        _, which = np.unique(np.concatenate([token, pair]), return_inverse=True)
+        of_token, of_pair = np.split(np.concatenate(found)[which], [len(token)])
+        before = np.roll(of_token, 1)  # the last token is an end token, as is the one before the first
+        return run(rows, token, pair, bounds, of_pair, of_token, before)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)
 
@@ -275,12 +271,8 @@ def score(
     vocabulary, total = vocabulary or 0, total or 0
     answers = answers.where("block >= 0")
 
-    learning = F.pmod(F.xxhash64("block"), F.lit(LEARNING_BLOCKS)) == 0
-    if blocks.where(learning).isEmpty():
-        learning = F.lit(True)
     cells = (
-        _with_answers(blocks.where(learning), answers.where(learning), _held_out_counts(total),
-                      "cell long, n long")
+        _with_answers(blocks, answers, _held_out_counts(total), "cell long, n long")
         .groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     )
     shares = learn_shares(cells.column("cell").to_numpy(), cells.column("n").to_numpy(), vocabulary)

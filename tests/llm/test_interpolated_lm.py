@@ -35,6 +35,17 @@ def test_scores(spark):
     assert sum(r.score for r in tested) > 0.7 * sum(r.base_score for r in tested)
 
 
+def test_scores_do_not_depend_on_how_texts_are_gathered(spark):
+    phrases = [prose(k, 12) for k in range(30)]
+    texts = [" ".join(phrases[(k * j + j) % 30] for j in range(9)) for k in range(60)] + [phrases[0]] * 60
+    rows = frame(spark, texts)
+    found = []
+    for parts in (1, 24):
+        scored = interpolated_lm.score(rows.repartition(parts, "doc_id"), F.col("doc_id") % 5 == 2).collect()
+        found.append([r.score for r in sorted(scored, key=lambda r: r.doc_id)])
+    assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(*found, strict=True))
+
+
 def test_odd_rows_and_tables(spark, odd_rows, no_rows):
     rows = interpolated_lm.score(odd_rows, F.lit(True)).collect()
     assert len(rows) == odd_rows.count() and all(r.n_known == 0 and math.isfinite(r.score) for r in rows)
