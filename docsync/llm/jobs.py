@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.llm import (
+    benchmark_overlap,
     binary_packing,
     interpolated_lm,
     license_rules,
     near_duplicates,
     perplexity_rules,
+    phrase_stripes,
     quality_classifier,
     secret_scan,
+    source_divergence,
     source_mixing,
 )
 
@@ -95,3 +98,32 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus with all sources in equal shares, in random order; ``copy``
     numbers the copies of a document."""
     return source_mixing.mix_sources(_table(spark, tables_dir, "documents"), copy_col="copy")
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in a passage of the table
+    ``benchmark`` (item_id, text), and a digest of the items found."""
+    found = benchmark_overlap.find_passages(
+        _table(spark, tables_dir, "documents").select("doc_id", "text"),
+        _table(spark, tables_dir, "benchmark"),
+    )
+    names = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select(
+        "document.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, and the terms that
+    mark each source."""
+    return source_divergence.audit(_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrase_stripes.mine(_table(spark, tables_dir, "documents"))

@@ -169,3 +169,36 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
     np.cumsum(values, out=total[1:])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def byte_classes(separators: str) -> np.ndarray:
+    """1 for every byte but those of the ASCII characters ``separators``."""
+    classes = np.ones(256, np.uint8)
+    classes[list(separators.encode("ascii"))] = 0
+    return classes
+
+
+def joined_words(
+    data: np.ndarray, words: Words, classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words with one space after each, and where each word starts and ends.
+
+    ``data`` and ``classes`` are those that ``words`` was split by, so a run of
+    words of one document reads the same whatever stood between them."""
+    end = np.cumsum(words.end - words.start + 1)
+    out = np.full(end[-1] if len(end) else 0, 32, np.uint8)
+    of_word = np.ones(len(out), bool)
+    of_word[end - 1] = False
+    out[of_word] = data[classes[data] > 0]
+    return out, end - 1 - (words.end - words.start), end - 1
+
+
+def byte_strings(
+    data: np.ndarray, start: np.ndarray, end: np.ndarray, kind: pa.DataType | None = None
+) -> pa.Array:
+    """Spans of ``data`` as an Arrow column of strings (or of ``kind``)."""
+    size = end - start
+    cut = np.concatenate([[0], np.cumsum(size)])
+    source = np.repeat(start - cut[:-1], size) + np.arange(cut[-1])
+    parts = [None, pa.py_buffer(cut.astype(np.int32)), pa.py_buffer(data[source])]
+    return pa.Array.from_buffers(kind or pa.string(), len(start), parts)
