@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from docsync.llm.word_arrays import LOWER_BYTES, SAME_BYTES, Texts, split_words, text_slices
 
-# Distinct words whose token ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+# Distinct words, and parts of words, whose token ids a worker remembers before it
+# starts afresh: about 20 MB each.
+REMEMBERED_WORDS = 500_000
+REMEMBERED_PIECES = 100_000
 
 # Words of ASCII and Western European letters, without apostrophes, fall into
 # runs of letters, single digits and runs of other signs.
@@ -77,6 +79,8 @@ class WordTokenizer:
             spelled = piece
             if not piece.isascii():
                 spelled = "".join(map(self.letters.__getitem__, piece.encode()))
+            if len(self.pieces) >= REMEMBERED_PIECES:
+                self.pieces.clear()
             ids = self.pieces[piece] = [x.id for x in self.tokenizer.model.tokenize(spelled)]
         return ids
 
