@@ -23,8 +23,10 @@ from docsync.operators import search as S
 from docsync.operators import sketches as K
 from docsync.operators import synclog as L
 from docsync.operators.ordered import running_totals
+from docsync.plans import growing as G
 from docsync.plans import maintenance as MT
 from docsync.plans import sync as SY
+from docsync.plans.compaction import CompactedCorpus
 from docsync.session import checkpoint_root, new_work_dir
 from docsync.sources import bulk
 from docsync.sources.snapshots import SnapshotStore
@@ -171,6 +173,18 @@ def postings_build(spark: SparkSession, d: str) -> DataFrame:
     return I.read_postings(spark, path)
 
 
+def index_compaction(spark: SparkSession, d: str) -> DataFrame:
+    """The postings left after folding a corpus's whole change history."""
+    corpus = CompactedCorpus(spark, f"{new_work_dir(spark, 'index_compaction')}/corpus")
+    corpus.fold(read_table(spark, d, "changes"))
+    return corpus.read().postings.select(*schemas.POSTINGS.names)
+
+
+def document_lifetimes(spark: SparkSession, d: str) -> DataFrame:
+    """When each document of a change history came, and which delete removed it."""
+    return C.lifetimes(read_table(spark, d, "changes"))
+
+
 def term_dictionary(spark: SparkSession, d: str) -> DataFrame:
     """Every term of fields content and id with doc_freq and total_tf."""
     return I.dictionary(spread(_entries(spark, d)))
@@ -345,8 +359,8 @@ def keyed_upsert(spark: SparkSession, d: str) -> DataFrame:
     """All corpus rows merged into the target by id, highest seq winning."""
     env = _env(spark, d, "keyed_upsert")
     target = env.target(MAIN_TARGET)
-    incoming = _entries(spark, d).where(C.valid_id()).select("id", "content", "seq")
-    target.merge(incoming, M.upsert)
+    incoming = _entries(spark, d).where(C.valid_id())
+    target.append(incoming.withColumn("title", F.lit(None)), "entries")
     return target.read()
 
 
@@ -580,6 +594,27 @@ def full_resync(spark: SparkSession, d: str) -> DataFrame:
     return env.target(settings.target).read()
 
 
+def late_document_sync(spark: SparkSession, d: str) -> DataFrame:
+    """Submitted texts join the corpus, then the main job sends what it has not sent."""
+    env = _env(spark, d, "late_document_sync")
+    entries = _entries(spark, d)
+    last = entries.agg(F.max("seq")).first()[0]
+    added_path = env.scratch("added")
+    MT.new_documents(read_table(spark, d, "submissions"), (last or 0) + 1).write.parquet(added_path)
+    added = spark.read.parquet(added_path)
+    grown = entries.unionByName(added.select(*entries.columns))
+    cursor = _cursor(spark, d, MAIN_JOB)
+    start = G.Position() if cursor is None else G.Position(None, last, cursor)
+    sent = G.run(env, grown, _settings(spark, d)[MAIN_JOB], start)
+    new = F.col("submission_id").isNotNull()
+    return sent.join(added.select("seq", "submission_id"), "seq", "left").select(
+        F.when(new, "submissions").otherwise("entries").alias("source"),
+        F.coalesce("submission_id", "seq").alias("source_id"),
+        "first_term",
+        F.col("reason").isNull().alias("accepted"),
+    )
+
+
 def sync_all_jobs(spark: SparkSession, d: str) -> DataFrame:
     """One incremental run of every configured job into its own target."""
     env = _env(spark, d, "sync_all_jobs")

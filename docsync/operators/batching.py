@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docsync.operators.ordered import running_totals
+from docsync.operators.ordered import running_aggregates, running_totals
 from docsync.session import checkpoint_root
 
 
@@ -28,11 +28,12 @@ def terms_above(stats: DataFrame, cursor: str | None) -> DataFrame:
     return stats.where(F.col("term") > F.lit(cursor))
 
 
-def assign_batches(terms: DataFrame, batch_size: int, n_rows: int | None = None) -> DataFrame:
-    """Add ``offset`` (postings before the term) and ``batch_id``."""
-    with_offset = running_totals(terms, ["term"], "doc_freq", agg="sum", out="offset",
-                                 n_rows=n_rows)
-    return with_offset.withColumn(
+def assign_batches(terms: DataFrame, batch_size: int) -> DataFrame:
+    """Add ``offset`` (postings before the term), ``previous`` (the term before, null
+    for the first) and ``batch_id``."""
+    numbered = running_aggregates(
+        terms, ["term"], {"offset": ("sum", "doc_freq"), "previous": ("max", "term")})
+    return numbered.withColumn(
         "batch_id", F.floor(F.col("offset") / F.lit(batch_size)).cast("long")
     )
 
@@ -48,16 +49,18 @@ def first_batches(terms: DataFrame, batch_size: int, max_batches: int) -> DataFr
     w = Window.orderBy("term").rowsBetween(Window.unboundedPreceding, -1)
     numbered = head.withColumn(
         "offset", F.coalesce(F.sum("doc_freq").over(w), F.lit(0)).cast("long")
-    ).withColumn("batch_id", F.floor(F.col("offset") / F.lit(batch_size)).cast("long"))
+    ).withColumn("previous", F.max("term").over(w)).withColumn("batch_id", F.floor(F.col("offset") / F.lit(batch_size)).cast("long"))
     dense = numbered.withColumn("__n", F.dense_rank().over(Window.orderBy("batch_id")))
     return dense.where(F.col("__n") <= max_batches).drop("__n")
 
 
 def batch_ranges(batches: DataFrame) -> DataFrame:
-    """Per batch: low_term, high_term and n_postings."""
+    """Per batch: low_term, high_term, n_postings, and after_term, the highest term
+    of the batch before (null for the first)."""
     return batches.groupBy("batch_id").agg(
         F.min("term").alias("low_term"),
         F.max("term").alias("high_term"),
+        F.min_by("previous", "term").alias("after_term"),
         F.sum("doc_freq").cast("long").alias("n_postings"),
     )
 
@@ -82,9 +85,8 @@ def reference_batches(terms: DataFrame, batch_size: int) -> DataFrame:
     """
     spark = terms.sparkSession
     checkpoint_root(spark)
-    staged = running_totals(terms.select("term", "doc_freq"), ["term"], "doc_freq",
-                            agg="sum", out="s")
-    staged = running_totals(staged, ["term"], None, agg="count", out="pos")
+    staged = terms.select("term", "doc_freq", F.lit(1).cast("long").alias("one"))
+    staged = running_aggregates(staged, ["term"], {"s": ("sum", "doc_freq"), "pos": ("sum", "one")})
     numbered = staged.withColumn("incl", F.col("s") + F.col("doc_freq")).checkpoint(eager=True)
     n = numbered.count()
     if n == 0:

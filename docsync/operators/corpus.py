@@ -44,7 +44,7 @@ def to_entries(df: DataFrame, id_col: str | None, text_col: str, seq_col: str |
 def scan(entries: DataFrame) -> DataFrame:
     """Every live row with its 1-based ordinal by seq and the total count."""
     n_total = entries.count()
-    ranked = ordinal(entries.select("seq", "id", "content"), ["seq"], n_rows=n_total)
+    ranked = ordinal(entries.select("seq", "id", "content"), ["seq"])
     return ranked.select(
         "seq", "id", "content", "ordinal", F.lit(n_total).cast("long").alias("n_total")
     )
@@ -99,6 +99,24 @@ def duplicate_ids(entries: DataFrame) -> DataFrame:
     )
 
 
+def lifetimes(changes: DataFrame) -> DataFrame:
+    """Per appended document of a change history: seq, id, added_at, and the first
+    delete of its id after it: removed_by (its seq) and removed_at, both null while the
+    document lives.
+
+    Going through the history from its end, the last delete passed is the next
+    one for every document of that id, so a running maximum finds it."""
+    rows = changes.where("action in ('append', 'delete')").dropDuplicates(["seq"])
+    delete = F.when(F.col("action") == "delete", F.struct((-F.col("seq")).alias("back"), "changed_at"))
+    rows = rows.select("seq", (-F.col("seq")).alias("back"), "id", "action", "changed_at", delete.alias("delete"))
+    found = running_totals(rows, ["back"], "delete", ["id"], agg="max", out="next")
+    found = found.where("action = 'append'")
+    known = F.when(F.col("id").isNotNull(), F.col("next"))
+    return found.select(
+        "seq", "id", F.col("changed_at").alias("added_at"), (-known["back"]).alias("removed_by"),
+        known["changed_at"].alias("removed_at"))
+
+
 def latest_versions(entries: DataFrame) -> DataFrame:
     """The newest row (greatest seq) of every valid id, and its row count.
 

@@ -43,6 +43,23 @@ def upsert(target: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def latest_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """What is known of each id (``schemas.ID_STATE``) after more changes: the document
+    and the delete with the greatest seq. Both are maxima, so changes may come in
+    any order and grouping, and repeatedly."""
+    document = F.when(F.col("seq").isNotNull(), F.struct("seq", "content"))
+    merged = state.unionByName(changes).groupBy("id").agg(
+        F.max_by(document, "seq").alias("d"), F.max("deleted_seq").alias("deleted_seq"))
+    return merged.select("id", "d.content", "d.seq", "deleted_seq")
+
+
+def undeleted(state: DataFrame) -> DataFrame:
+    """The target rows of a state: ids with a document above their latest delete."""
+    alive = F.col("deleted_seq").isNull() | (F.col("seq") > F.col("deleted_seq"))
+    return state.where(F.col("seq").isNotNull() & alive).select(
+        "id", F.lit(None).cast("string").alias("title"), "content", "seq")
+
+
 def reject_reason(id_col: str = "id", has_terms: str | None = None):
     """The first reason that applies: null_id, id_too_long, then no_terms
     (only when ``has_terms`` names a boolean column). Null when accepted."""

@@ -2,195 +2,93 @@
 
 ``Window.orderBy(...)`` with no partition moves every row to a single task,
 and ``Window.partitionBy(g).orderBy(...)`` does the same for a hot group. Here
-the sort key (group columns first, then order columns) is cut into ranges at
-boundaries taken from a bounded sample. Each range is summed by a window
-partitioned by the range id (and group), and the totals of earlier ranges are
-added back from a small per-range table. A group that holds a third of all
-rows simply spans several ranges.
-
-Small inputs (at most ``rows_per_range`` rows) take one window, which is the
-same plan without the sampling pass.
+Spark's range partitioning deals the rows out by the sort key (group columns
+first, then order columns), and the rows are written with the number of their
+range. A window inside each range and group gives totals within the range, and
+the totals of earlier ranges, a table of one row per range and group, are added. A
+group that holds a third of all rows simply spans several ranges.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 2_000_000
-SAMPLES_PER_RANGE = 64
+from docsync.session import new_work_dir
 
+_AGGREGATES = {"sum": F.sum, "max": F.max}
 
-def _range_id(key: Column, boundaries: list[Column]) -> Column:
-    """Number of boundaries <= key, by binary search over sorted boundaries."""
-
-    def build(lo: int, hi: int) -> Column:
-        # returns the count of boundaries <= key among boundaries[lo:hi], plus lo
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < boundaries[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(boundaries))
-
-
-def _literal(value) -> Column:
-    if isinstance(value, dict) or hasattr(value, "asDict"):
-        d = value.asDict() if hasattr(value, "asDict") else value
-        return F.struct(*[_literal(v).alias(k) for k, v in d.items()])
-    return F.lit(value)
-
-
-MAX_RANGES = 100_000
-ESTIMATE_SAFETY = 8
-
-
-def estimated_rows(df: DataFrame) -> int | None:
-    """Catalyst's row estimate for ``df``, from its statistics (a row count
-    when known, otherwise the size estimate over the schema's row width).
-    It costs no Spark job. None when Spark has no estimate (it then reports
-    the largest size, as for DataFrames built from RDDs)."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    if stats.rowCount().isDefined():
-        return _as_int(stats.rowCount().get())
-    size = _as_int(stats.sizeInBytes())
-    if size >= 2**62:
-        return None
-    width = max(8, sum(_width(f.dataType) for f in df.schema.fields))
-    return size // width
-
-
-def _as_int(big) -> int:
-    return big if isinstance(big, int) else int(big.toString())
-
-
-def _width(dtype) -> int:
-    name = dtype.typeName()
-    return {"long": 8, "integer": 4, "double": 8, "boolean": 1, "date": 4,
-            "timestamp": 8, "timestamp_ntz": 8}.get(name, 20)
 
+def running_aggregates(
+    df: DataFrame,
+    order_by: Sequence[str],
+    columns: Mapping[str, tuple[str, str]],
+    group_by: Sequence[str] = (),
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add columns over the rows strictly before each row, in ``order_by`` order,
+    within each ``group_by`` group. ``columns`` maps a new name to ("sum" or
+    "max", column). A sum over no rows is 0, a maximum null.
+
+    ``order_by`` must make rows unique within a group. Descending order is
+    expressed by ordering on a negated column. ``ranges`` sets the number of ranges,
+    which is otherwise Spark's number of shuffle partitions, fewer for small inputs."""
+    spark = df.sparkSession
+    group_by, order_by = list(group_by), list(order_by)
+    keys = [*group_by, *order_by]
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *keys)
+    path = f"{new_work_dir(spark, 'running-totals')}/rows"
+    dealt.withColumn("__rid", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+
+    within = Window.partitionBy("__rid", *group_by).orderBy(*order_by)
+    within = within.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group_by).orderBy("__rid")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("__rid", *group_by).agg(
+        *(_AGGREGATES[agg](column).alias(f"__t_{name}") for name, (agg, column) in columns.items()))
+    totals = totals.select(
+        F.col("__rid").alias("__orid"),
+        *(F.col(c).alias(f"__o_{c}") for c in group_by),
+        *(_AGGREGATES[agg](f"__t_{name}").over(earlier).alias(f"__t_{name}")
+          for name, (agg, _) in columns.items()),
+    )
+    same = F.col("__rid") == F.col("__orid")
+    for c in group_by:
+        same = same & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
+    local = rows.select(
+        "*", *(_AGGREGATES[agg](column).over(within).alias(f"__l_{name}")
+               for name, (agg, column) in columns.items()))
 
-def sample_boundaries(
-    df: DataFrame, key: Column, n_ranges: int, n_rows: int, seed: int = 7
-) -> list:
-    """Up to ``n_ranges - 1`` distinct sorted key values cutting ``df`` into
-    ranges of about equal row count, from a sample of bounded size.
+    def both(name: str, agg: str):
+        here, before = F.col(f"__l_{name}"), F.col(f"__t_{name}")
+        if agg == "max":
+            return F.greatest(here, before)
+        return F.coalesce(here, F.lit(0)) + F.coalesce(before, F.lit(0))
 
-    ``n_rows`` may be an estimate: the sampled keys are capped by a bounded
-    top-k on a random order, so an underestimate cannot flood the Spark
-    driver, and an overestimate only makes the ranges less even."""
-    if n_ranges <= 1 or n_rows == 0:
-        return []
-    want = n_ranges * SAMPLES_PER_RANGE
-    frac = min(1.0, 2 * want / max(1, n_rows))
-    picked = (
-        df.select(key.alias("k"))
-        .sample(withReplacement=False, fraction=frac, seed=seed)
-        .orderBy(F.rand(seed))
-        .limit(2 * want)
-    )
-    # Sorted by Spark, so null handling and byte order match the windows.
-    keys = [r["k"] for r in picked.orderBy("k").collect()]
-    if not keys:
-        return []
-    out = []
-    for i in range(1, n_ranges):
-        k = keys[min(len(keys) - 1, (i * len(keys)) // n_ranges)]
-        if not out or k != out[-1]:
-            out.append(k)
-    return out
+    return local.join(totals, same).select(
+        *df.columns, *(both(name, agg).alias(name) for name, (agg, _) in columns.items()))
 
 
 def running_totals(
     df: DataFrame,
     order_by: Sequence[str],
-    value: str | None = None,
+    value: str,
     group_by: Sequence[str] = (),
     agg: str = "sum",
     out: str = "before",
-    n_rows: int | None = None,
-    rows_per_range: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
-    """Add column ``out``: the running ``agg`` ("sum", "max" or "count") of
-    ``value`` over the rows strictly before each row, in ``order_by`` order,
-    within each ``group_by`` group. ``order_by`` must make rows unique within a
-    group. Descending order is expressed by ordering on a negated column.
-
-    The result is exact; only the work split depends on the sample.
-    """
-    group_by = list(group_by)
-    order_by = list(order_by)
-    if agg == "count":
-        df = df.withColumn("__v", F.lit(1).cast("long"))
-        fn, merge = F.sum, F.sum
-    else:
-        df = df.withColumn("__v", F.col(value))
-        fn, merge = (F.sum, F.sum) if agg == "sum" else (F.max, F.max)
-    if n_rows is None:
-        # Estimates come from compressed file sizes and can be several times
-        # too low, so they are scaled up before deciding on one window.
-        estimate = estimated_rows(df)
-        n_rows = df.count() if estimate is None else ESTIMATE_SAFETY * estimate
-    n_ranges = min(MAX_RANGES, max(1, math.ceil(n_rows / (rows_per_range or ROWS_PER_RANGE))))
-
-    order_cols = [F.col(c) for c in order_by]
-    if n_ranges == 1:
-        w = Window.partitionBy(*group_by).orderBy(*order_cols).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        res = df.withColumn(out, fn("__v").over(w))
-        if agg != "max":
-            res = res.withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("long")))
-        return res.drop("__v")
-
-    key = F.struct(*[F.col(c) for c in group_by + order_by])
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-    bounds = sample_boundaries(df, key, n_ranges, n_rows)
-    lits = [_literal(b).cast(key_type) for b in bounds]
-    ranged = df.withColumn("__rid", _range_id(key, lits))
-    w = Window.partitionBy("__rid", *group_by).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = ranged.withColumn("__local", fn("__v").over(w))
-    # One row per range and group: its total, and the total of earlier ranges.
-    totals = ranged.groupBy("__rid", *group_by).agg(merge("__v").alias("__tot"))
-    w2 = Window.partitionBy(*group_by).orderBy("__rid").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = totals.withColumn("__prev", merge("__tot").over(w2)).drop("__tot")
-    offsets = offsets.select(
-        F.col("__rid").alias("__orid"),
-        *[F.col(c).alias(f"__o_{c}") for c in group_by],
-        "__prev",
-    )
-    cond = F.col("__rid") == F.col("__orid")
-    for c in group_by:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
-    res = local.join(offsets, cond, "left").drop(
-        "__orid", *[f"__o_{c}" for c in group_by]
-    )
-    if agg == "max":
-        combined = F.greatest(F.col("__prev"), F.col("__local"))
-    else:
-        combined = F.coalesce(F.col("__prev"), F.lit(0)) + F.coalesce(
-            F.col("__local"), F.lit(0)
-        )
-    return res.withColumn(out, combined).drop("__v", "__rid", "__local", "__prev")
+    """Add column ``out``, one running aggregate; see ``running_aggregates``."""
+    return running_aggregates(df, order_by, {out: (agg, value)}, group_by, ranges)
 
 
 def ordinal(
-    df: DataFrame,
-    order_by: Sequence[str],
-    group_by: Sequence[str] = (),
-    out: str = "ordinal",
-    n_rows: int | None = None,
-    rows_per_range: int | None = None,
+    df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (), out: str = "ordinal"
 ) -> DataFrame:
     """1-based position of each row in ``order_by`` order within its group."""
-    res = running_totals(
-        df, order_by, None, group_by, "count", "__before", n_rows, rows_per_range
-    )
-    return res.withColumn(out, (F.col("__before") + 1).cast("long")).drop("__before")
+    counted = df.withColumn("__one", F.lit(1).cast("long"))
+    res = running_totals(counted, order_by, "__one", group_by, out="__before")
+    return res.withColumn(out, F.col("__before") + 1).drop("__one", "__before")

@@ -11,11 +11,14 @@ A run of a job:
    term is in a taken batch; documents without terms are rejected as
    ``no_terms`` when there is no cursor;
 4. quarantines sent documents whose id is null or over 512 UTF-8 bytes;
-5. merges the accepted documents into the target by id, highest seq winning,
-   and publishes the result as a new snapshot;
-6. appends the rejects, then one log row per batch (status, counts, term
-   range). The log row is the commit point: a run that stops before it is
-   replayed from the same cursor, and the merge makes the replay harmless.
+5. commits the batches in order, many at a time (``COMMIT_POSTINGS``): the
+   accepted documents are appended to the target, where the highest seq of an id
+   wins, then the rejects, then one log row per batch (status, documents, term
+   range). The log row is the commit point: a run that stops is resumed after its
+   last committed batches, and sending a document again is harmless.
+
+If the batches of a commit cannot be written, they are tried again in halves, so
+that all batches before the faulty one get through and the log names that one.
 
 All steps are DataFrame plans; only scalars (the cursor, the last taken term,
 counters) reach the Spark driver.
@@ -24,6 +27,7 @@ counters) reach the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -35,7 +39,12 @@ from docsync.operators import batching as B
 from docsync.operators import index as I
 from docsync.operators import merge as M
 from docsync.operators import synclog as L
-from docsync.sources.snapshots import AppendTable, BucketedStore, SnapshotStore
+from docsync.sources.snapshots import AppendTable, LiveTable
+
+# Postings of the batches that one commit writes, and the most commits of a run:
+# each reads the corpus once for the contents of its documents.
+COMMIT_POSTINGS = 1_000_000_000
+MOST_COMMITS = 20
 
 
 @dataclass(frozen=True)
@@ -105,14 +114,6 @@ class SyncLog:
         )
         self.append(row, f"reset-{job}-{run_id}")
 
-    def append_failed(self, job: str, run_id: int, cursor: str | None) -> None:
-        """Log that a run could not write: its first batch failed."""
-        log_id, _, at = self.next_ids()
-        row = self.spark.createDataFrame(
-            [(log_id, job, run_id, 0, cursor or "", None, 0, 0, "failed", at)], schemas.SYNC_LOG
-        )
-        self.append(row, f"failed-{job}-{run_id}")
-
 
 def document_terms(entries: DataFrame) -> DataFrame:
     """Per document: seq, id and its distinct content terms, sorted."""
@@ -229,33 +230,29 @@ class RunResult:
     cursor_after: str | None
     n_batches: int
     n_terms: int
-    target_version: int | None
 
 
 class SyncEnv:
     """Where a deployment keeps its sync state: the log, targets and rejects."""
 
     def __init__(self, spark: SparkSession, work_dir: str, log_base: str | None = None,
-                 target_bases: dict[str, str] | None = None, target_buckets: int | None = 16):
+                 target_bases: dict[str, str] | None = None):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.log = SyncLog(spark, f"{self.work_dir}/sync_log", log_base)
         self.target_bases = dict(target_bases or {})
-        self.target_buckets = target_buckets
 
-    def target(self, name: str) -> SnapshotStore | BucketedStore:
-        """The target store; bucketed by a hash of id unless ``target_buckets``
-        is None, so a run rewrites only the buckets its documents fall into."""
-        root = f"{self.work_dir}/targets/{name}"
-        if self.target_buckets:
-            return BucketedStore(self.spark, root, schemas.TARGET, "id", self.target_buckets,
-                                 base=self.target_bases.get(name))
-        return SnapshotStore(self.spark, root, schemas.TARGET, base=self.target_bases.get(name))
+    def target(self, name: str) -> LiveTable:
+        """The target table. A run appends what it sends, so that its cost follows
+        the documents sent, not the size of the target."""
+        return LiveTable(self.spark, f"{self.work_dir}/targets/{name}", schemas.TARGET,
+                         self.target_bases.get(name), combine=M.upsert)
 
     def rejects(self, job: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.work_dir}/rejects/{job}", schemas.REJECTS)
 
     def sent(self, job: str) -> AppendTable:
+        """What each run set out to send; the log tells which batches got through."""
         return AppendTable(self.spark, f"{self.work_dir}/sent/{job}", schemas.SENT)
 
     def scratch(self, name: str) -> str:
@@ -264,16 +261,18 @@ class SyncEnv:
 
 def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = False,
         doc_terms=None, max_batches: int | None = None,
+        before_write: Callable[[DataFrame], None] | None = None,
         after_publish: Callable[[], None] | None = None) -> RunResult:
     """One run of a job; see the module docstring. ``doc_terms`` is a term
     source (``IndexTerms`` over a written index, or ``CorpusTerms``) or
     per-document term arrays; by default the corpus is analyzed once for the
-    run. ``after_publish`` is called between publishing the target and
+    run. ``before_write`` is given the batches that are about to be written and may
+    refuse them by an error. ``after_publish`` is called between writing the target and
     writing the log."""
     spark = env.spark
     if full:
         env.log.append_reset(settings.job)
-    cursor, log_id, run_id, logged_at = env.log.state(settings.job)
+    cursor, log_id, run_id, _ = env.log.state(settings.job)
     if full:
         cursor = None
     if doc_terms is None:
@@ -288,71 +287,87 @@ def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = Fa
         batches_path
     )
     batches = spark.read.parquet(batches_path)
-    summary = batches.agg(F.max("term").alias("last"), F.count("*").alias("n"),
-                          F.count_distinct("batch_id").alias("nb")).collect()[0]
+    summary = batches.agg(
+        F.max("term").alias("last"), F.count("*").alias("n"), F.count_distinct("batch_id").alias("nb"),
+        F.max("batch_id").alias("top"), F.sum("doc_freq").alias("postings")).collect()[0]
     last_term, n_terms, n_batches = summary["last"], summary["n"], summary["nb"]
 
-    rejects = None
-    if last_term is not None:
-        sent_table = env.sent(settings.job)
-        key = f"run-{run_id}"
-        sent_table.append(
-            sent_documents(source, cursor, batches, last_term).select(
-                F.lit(settings.job).alias("job"), F.lit(run_id).alias("run_id"), "batch_id",
-                "seq", "id", "first_term", "reason", F.col("reason").isNull().alias("accepted"),
-            ),
-            key,
-        )
-        sent = sent_table.read_batch(key)
-        rejects = sent.where(F.col("reason").isNotNull()).select("batch_id", "seq", "id", "reason")
     if cursor is None:
-        termless = source.termless().select(
+        _quarantine(env, settings.job, run_id, source.termless().select(
             F.lit(None).cast("long").alias("batch_id"), "seq", "id",
             F.coalesce(M.reject_reason("id"), F.lit("no_terms")).alias("reason"),
-        )
-        rejects = termless if rejects is None else rejects.unionByName(termless)
-
-    target = env.target(settings.target)
-    version = None
-    if last_term is not None:
-        accepted = sent.where(F.col("reason").isNull()).select("seq", "id")
-        # Content is fetched only for the accepted documents.
-        incoming = accepted.join(entries.select("seq", "content"), "seq")
+        ), "no-terms")
+    if last_term is None:
+        return RunResult(settings.job, run_id, cursor, cursor, 0, 0)
+
+    key = f"run-{run_id}"
+    env.sent(settings.job).append(
+        sent_documents(source, cursor, batches, last_term).select(
+            F.lit(settings.job).alias("job"), F.lit(run_id).alias("run_id"), "batch_id",
+            "seq", "id", "first_term", "reason", F.col("reason").isNull().alias("accepted"),
+        ),
+        key,
+    )
+    sent = env.sent(settings.job).read().where(F.col("run_id") == run_id)
+    documents = sent.groupBy("batch_id").agg(
+        F.count("*").alias("n_rows"), F.count("reason").alias("n_rejected"))
+    zero = F.lit(0).cast("long")
+    plan_path = env.scratch(f"{settings.job}-{run_id}-plan")
+    B.batch_ranges(batches).join(documents, "batch_id", "left").select(
+        (F.lit(log_id) + F.col("batch_id")).alias("log_id"), F.lit(settings.job).alias("job"),
+        F.lit(run_id).cast("long").alias("run_id"), "batch_id",
+        F.coalesce("after_term", F.lit(cursor or "")).alias("low_term"), "high_term",
+        F.coalesce("n_rows", zero).alias("n_rows"), F.coalesce("n_rejected", zero).alias("n_rejected"),
+    ).write.mode("overwrite").parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+
+    def write(first: int, end: int) -> None:
+        """Write the batches from ``first`` to before ``end``, and log them."""
+        chosen = (F.col("batch_id") >= first) & (F.col("batch_id") < end)
+        part, documents = plan.where(chosen), sent.where(chosen)
+        name = f"{settings.job}-{run_id}-{first}"
         try:
-            version = target.merge(incoming, M.upsert, keys=accepted)
+            if before_write is not None:
+                before_write(part)
+            # Content is fetched only for the accepted documents.
+            accepted = documents.where("accepted").select("seq", "id")
+            env.target(settings.target).append(
+                accepted.join(entries.select("seq", "content"), "seq").select(
+                    "id", F.lit(None).cast("string").alias("title"), "content", "seq"), name)
         except Exception:
-            env.log.append_failed(settings.job, run_id, cursor)
-            raise
-    if after_publish is not None:
-        after_publish()
-    if rejects is not None:
-        env.rejects(settings.job).append(
-            rejects.select(F.lit(settings.job).alias("job"), F.lit(run_id).alias("run_id"),
-                           "batch_id", "seq", "id", "reason"),
-            f"run-{run_id}",
-        )
-    if last_term is not None:
-        per_batch = B.batch_ranges(batches)
-        bad = sent.where(F.col("reason").isNotNull()).groupBy("batch_id").agg(
-            F.count("*").alias("n_rejected")
-        )
-        rows = per_batch.join(bad, "batch_id", "left").select(
-            (F.lit(log_id) + F.col("batch_id")).alias("log_id"),
-            F.lit(settings.job).alias("job"),
-            F.lit(run_id).cast("long").alias("run_id"),
-            "batch_id",
-            "low_term",
-            "high_term",
-            F.col("n_postings").alias("n_rows"),
-            F.coalesce("n_rejected", F.lit(0)).cast("long").alias("n_rejected"),
-            F.lit("ok").alias("status"),
-            L.no_zone(logged_at).alias("logged_at"),
-        )
-        env.log.append(rows, f"run-{settings.job}-{run_id}")
+            least, most = part.agg(F.min("batch_id"), F.max("batch_id")).first()
+            if least == most:
+                _log_batches(env, part.withColumn("high_term", F.lit(None).cast("string")), "failed", name)
+                raise
+            middle = (least + most) // 2 + 1
+            write(least, middle)
+            write(middle, most + 1)
+            return
+        if after_publish is not None:
+            after_publish()
+        _quarantine(env, settings.job, run_id, documents.where("not accepted"), first)
+        _log_batches(env, part, "ok", name)
+
+    commits = min(MOST_COMMITS, math.ceil(summary["postings"] / COMMIT_POSTINGS))
+    size = math.ceil((summary["top"] + 1) / commits)
+    for first in range(0, summary["top"] + 1, size):
+        write(first, first + size)
     # This run's rows are the latest in the log and all above the old
     # cursor, so the new cursor is the last term taken.
-    return RunResult(settings.job, run_id, cursor, last_term if last_term is not None else cursor,
-                     n_batches, n_terms, version)
+    return RunResult(settings.job, run_id, cursor, last_term, n_batches, n_terms)
+
+
+def _quarantine(env: SyncEnv, job: str, run_id: int, rejects: DataFrame, part: str | int) -> None:
+    env.rejects(job).append(
+        rejects.select(F.lit(job).alias("job"), F.lit(run_id).alias("run_id"),
+                       "batch_id", "seq", "id", "reason"),
+        f"run-{run_id}-{part}",
+    )
+
+
+def _log_batches(env: SyncEnv, batches: DataFrame, status: str, key: str) -> None:
+    rows = batches.withColumn("status", F.lit(status))
+    env.log.append(rows.withColumn("logged_at", L.no_zone(env.log.next_ids()[2])), key)
 
 
 def run_until_done(env: SyncEnv, entries: DataFrame, settings: JobSettings,

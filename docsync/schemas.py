@@ -104,6 +104,40 @@ REJECTS = _schema(
     ("reason", StringType()),
 )
 
+# The change history of a corpus: appended documents and deletes by id.
+CHANGES = _schema(
+    ("seq", LongType()),
+    ("action", StringType()),
+    ("id", StringType()),
+    ("content", StringType()),
+    ("changed_at", TimestampNTZType()),
+)
+
+# What a keyed target knows of each id: its latest accepted document, and the
+# latest delete, which also applies to documents that arrive later.
+ID_STATE = _schema(
+    ("id", StringType()),
+    ("content", StringType()),
+    ("seq", LongType()),
+    ("deleted_seq", LongType()),
+)
+
+# The folder of the snapshot that counts.
+FOLDER = _schema(("folder", StringType()))
+
+# Latest delete of each id.
+DELETES = _schema(("id", StringType()), ("deleted_seq", LongType()))
+
+# How far a job has sent a growing corpus: every document up to sent_seq, and
+# those up to partly_seq whose least term is not above partly_term.
+SYNC_POSITIONS = _schema(
+    ("job", StringType()),
+    ("run_no", LongType()),
+    ("sent_seq", LongType()),
+    ("partly_seq", LongType()),
+    ("partly_term", StringType()),
+)
+
 # Documents each sync run sent, accepted or not.
 SENT = _schema(
     ("job", StringType()),
@@ -142,6 +176,7 @@ QUARANTINE = _schema(
 
 TABLES = {
     "rejects": QUARANTINE,
+    "changes": CHANGES,
     "entries": ENTRIES,
     "target_docs": TARGET,
     "searches": SEARCHES,

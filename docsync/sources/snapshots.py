@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +42,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(jpath)]
-
-
 def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of the folders ``<root>/<prefix>*`` that hold a ``_SUCCESS``
     marker, found with one glob instead of one call per folder (which adds
@@ -124,111 +118,6 @@ class SnapshotStore:
         """Publish an empty version that keeps the schema."""
         return self.publish(empty(self.spark, self.schema))
 
-    def merge(self, incoming: DataFrame, combine, keys: DataFrame | None = None) -> int:
-        """Publish ``combine(current, incoming)`` as the next version."""
-        return self.publish(combine(self.read(), incoming))
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.create(jpath, True).close()
-
-
-class BucketedStore:
-    """A snapshot table split into hash buckets of a key, for large targets.
-
-    A merge rewrites only the buckets its incoming rows fall into: the new
-    version folder holds just those buckets, and a reader takes each bucket
-    from the newest published version that has it, back to the latest full
-    version (marked ``_FULL``). The cost of a merge therefore follows the
-    rows it brings, not the size of the table. A merge must not empty a
-    bucket it touches (a keyed upsert never does)."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str = "id",
-                 n_buckets: int = 64, base: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.n_buckets = n_buckets
-        self.base = base
-
-    def bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("__bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)))
-
-    def _layout(self) -> tuple[int | None, dict[int, str], int]:
-        """(latest full version, bucket -> folder holding it, latest version)."""
-        versions = published_versions(self.spark, self.root)
-        latest = max(versions, default=0)
-        fs, jpath = _fs(self.spark, f"{self.root}/version-*/_FULL")
-        marked = {st.getPath().getParent().getName() for st in fs.globStatus(jpath) or []}
-        full = [v for v, path in versions.items() if path.rsplit("/", 1)[1] in marked]
-        if not full:
-            return None, {}, latest
-        where: dict[int, str] = {}
-        for v in sorted(v for v in versions if v >= max(full)):
-            for name in list_children(self.spark, versions[v]):
-                if name.startswith("__bucket="):
-                    where[int(name.split("=", 1)[1])] = f"{versions[v]}/{name}"
-        return max(full), where, latest
-
-    def latest_version(self) -> int:
-        return self._layout()[2]
-
-    def exists(self) -> bool:
-        return self.latest_version() > 0 or (
-            self.base is not None and path_exists(self.spark, self.base))
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        full, where, _ = self._layout()
-        cols = [F.col(f.name).cast(f.dataType) for f in self.schema]
-        if full is None:
-            if self.base is not None and path_exists(self.spark, self.base):
-                df = self.spark.read.schema(self.schema).parquet(self.base)
-                if buckets is not None:
-                    df = self.bucket(df).where(F.col("__bucket").isin(buckets))
-                return df.select(*cols)
-            return empty(self.spark, self.schema)
-        chosen = sorted(b for b in where if buckets is None or b in set(buckets))
-        if not chosen:
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(where[b] for b in chosen)).select(*cols)
-
-    def _write(self, df: DataFrame, full: bool) -> int:
-        version = self.latest_version() + 1
-        path = new_version_path(self.root, version)
-        if full:
-            # The marker goes in first; the version only counts once Spark's
-            # committer has written _SUCCESS after the data.
-            _touch(self.spark, f"{path}/_FULL")
-        cols = [F.col(f.name).cast(f.dataType) for f in self.schema]
-        # No repartition by bucket: the rows arrive spread by the merge's
-        # shuffle on the key, and each task writes its share of every bucket,
-        # so a large bucket is written by many tasks, not one.
-        self.bucket(df.select(*cols)).write.partitionBy("__bucket").mode("append").parquet(path)
-        return version
-
-    def publish(self, df: DataFrame) -> int:
-        return self._write(df, full=True)
-
-    def clear(self) -> int:
-        return self._write(empty(self.spark, self.schema), full=True)
-
-    def merge(self, incoming: DataFrame, combine, keys: DataFrame | None = None) -> int:
-        """Publish ``combine(current rows of the touched buckets, incoming)``
-        for the buckets ``incoming`` touches (all buckets the first time).
-        ``keys``, a cheaper DataFrame with the same key values, may be given
-        to find the touched buckets without computing ``incoming`` twice."""
-        full, _, _ = self._layout()
-        if full is None:
-            return self.publish(combine(self.read(), incoming))
-        probe = incoming if keys is None else keys
-        touched = [r[0] for r in self.bucket(probe.select(self.key)).select("__bucket")
-                   .distinct().collect()]
-        if not touched:
-            return self.latest_version()
-        return self._write(combine(self.read(touched), incoming), full=False)
-
 
 class AppendTable:
     """An append-only table whose batches are replaced, never duplicated."""
@@ -245,17 +134,16 @@ class AppendTable:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema]
         df.select(*cols).write.mode("overwrite").parquet(f"{self.root}/batch={key}")
 
-    def read_batch(self, key: str) -> DataFrame:
-        """The rows one ``append`` wrote."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={key}")
+    def batches(self) -> list[str]:
+        """Folders of the finished batches."""
+        return committed_children(self.spark, self.root, "batch=")
 
     def read(self, without: str | None = None) -> DataFrame:
         """All rows, but for those of the batch ``without``."""
         parts = []
         if self.base is not None and path_exists(self.spark, self.base):
             parts.append(self.spark.read.schema(self.schema).parquet(self.base))
-        done = committed_children(self.spark, self.root, "batch=")
-        done = [name for name in done if name != f"batch={without}"]
+        done = [name for name in self.batches() if name != f"batch={without}"]
         if done:
             paths = [f"{self.root}/{n}" for n in done]
             parts.append(self.spark.read.schema(self.schema).parquet(*paths))
@@ -272,24 +160,47 @@ class LiveTable:
 
     The current state is the latest snapshot plus the batches appended since
     it was published. Appends write only the new rows; a delete or clear
-    publishes a new snapshot, after which appends go to a fresh folder."""
+    publishes a new snapshot, after which appends go to a fresh folder.
+
+    ``combine(snapshot, appended)`` says what appended rows do to the snapshot;
+    by default they are added to it. It must give the same result when rows are
+    combined again, in any order and grouping. Then a table of any size takes small
+    batches at their own cost, and every ``fold_after`` batches are folded into a
+    new snapshot."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 base: str | None = None, partition_by: list[str] | None = None):
+                 base: str | None = None, partition_by: list[str] | None = None,
+                 combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                 fold_after: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.combine = combine
+        self.fold_after = fold_after
         self.store = SnapshotStore(spark, f"{self.root}/snapshots", schema, base, partition_by)
 
     def _appends(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/appends/version-{self.store.latest_version():08d}",
                            self.schema)
 
+    def exists(self) -> bool:
+        return self.store.exists() or bool(self._appends().batches())
+
     def read(self) -> DataFrame:
-        return self.store.read().unionByName(self._appends().read())
+        appends = self._appends()
+        if self.combine is None:
+            return self.store.read().unionByName(appends.read())
+        return self.combine(self.store.read(), appends.read()) if appends.batches() else self.store.read()
 
     def append(self, df: DataFrame, key: str) -> None:
-        self._appends().append(df, key)
+        appends = self._appends()
+        appends.append(df, key)
+        if self.combine is not None and len(appends.batches()) >= self.fold_after:
+            self.fold()
+
+    def fold(self) -> int:
+        """Publish the current state as a snapshot of its own."""
+        return self.store.publish(self.read())
 
     def replace(self, df: DataFrame) -> int:
         return self.store.publish(df)

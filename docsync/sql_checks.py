@@ -444,8 +444,44 @@ FROM (SELECT DISTINCT ON (reject_id) * FROM rejects)
 GROUP BY job, reason
 """
 
+# The distinct changes of a history, and the latest delete of each id.
+_CHANGES = """
+history AS (SELECT DISTINCT ON (seq) * FROM changes),
+gone AS (SELECT id, max(seq) AS deleted FROM history WHERE action = 'delete' GROUP BY id),
+living AS (
+  SELECT h.* FROM history h LEFT JOIN gone USING (id)
+  WHERE action = 'append' AND (deleted IS NULL OR seq > deleted)
+)"""
+
+INDEX_COMPACTION = "WITH" + _CHANGES + "," + _POSTINGS.replace("FROM entries", "FROM living") + """
+SELECT field, term, seq, tf, doc_len, positions FROM postings"""
+
+STREAMING_CHANGES = "WITH" + _CHANGES + "," + _ANALYZED.replace("FROM entries", "FROM living") + """
+SELECT id, NULL::VARCHAR AS title, arg_max(struct_pack(c := content), seq).c AS content, max(seq) AS seq
+FROM an WHERE id IS NOT NULL AND octet_length(encode(id)) <= 512 AND len(tokens) > 0 GROUP BY id"""
+
+DOCUMENT_LIFETIMES = "WITH" + _CHANGES + """
+SELECT a.seq, a.id, a.changed_at AS added_at, min(d.seq) AS removed_by,
+       arg_min(d.changed_at, d.seq) AS removed_at
+FROM (SELECT * FROM history WHERE action = 'append') a
+LEFT JOIN (SELECT * FROM history WHERE action = 'delete') d ON a.id = d.id AND d.seq > a.seq
+GROUP BY ALL"""
+
+LATE_DOCUMENT_SYNC = "WITH" + _CURSORS + "," + _ANALYZED.replace("FROM entries", """FROM (
+    SELECT 'entries' AS source, seq, id, content FROM entries UNION ALL
+    SELECT DISTINCT 'submissions', submission_id, 'new', content FROM submissions)""").replace(
+    "SELECT seq, id", "SELECT source, seq, id", 1) + f"""
+SELECT source, seq AS source_id, list_min(tokens) AS first_term,
+       id IS NOT NULL AND octet_length(encode(id)) <= 512 AS accepted
+FROM an WHERE len(tokens) > 0 AND (
+  source = 'submissions' OR {_MAIN_CURSOR} IS NULL OR list_min(tokens) > {_MAIN_CURSOR})"""
+
 
 BY_JOB = {
+    "index_compaction": INDEX_COMPACTION,
+    "streaming_changes": STREAMING_CHANGES,
+    "document_lifetimes": DOCUMENT_LIFETIMES,
+    "late_document_sync": LATE_DOCUMENT_SYNC,
     "corpus_scan": CORPUS_SCAN,
     "corpus_analyze": CORPUS_ANALYZE,
     "corpus_stats": CORPUS_STATS,

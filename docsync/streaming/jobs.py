@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from docsync import schemas
 from docsync.operators import index as I
+from docsync.operators import merge as M
 from docsync.plans import maintenance as MT
 from docsync.session import new_work_dir
-from docsync.sources.snapshots import AppendTable, BucketedStore, SnapshotStore
+from docsync.sources.snapshots import AppendTable, LiveTable, SnapshotStore
 from docsync.sources.tables import read_stream, read_table, spread, table_path
 from docsync.streaming import streams as ST
 
@@ -25,14 +26,24 @@ MAIN_TARGET = "store_main"
 def streaming_sync(spark: SparkSession, d: str) -> DataFrame:
     """The target after upserting every arriving corpus document."""
     work = new_work_dir(spark, "streaming_sync")
-    target = BucketedStore(spark, f"{work}/targets/{MAIN_TARGET}", schemas.TARGET, "id", 16,
-                           base=table_path(d, "target_docs"))
+    target = LiveTable(spark, f"{work}/targets/{MAIN_TARGET}", schemas.TARGET,
+                       table_path(d, "target_docs"), combine=M.upsert)
     rejects = AppendTable(spark, f"{work}/rejects", schemas.REJECTS)
     stream = read_stream(spark, d, "entries", max_files_per_trigger=1)
     ST.await_all(ST.sync_stream(stream, target, rejects, f"{work}/checkpoint"))
     return target.read()
 
 
+def streaming_changes(spark: SparkSession, d: str) -> DataFrame:
+    """The target after every arriving append and delete of a change feed."""
+    work = new_work_dir(spark, "streaming_changes")
+    state = LiveTable(spark, f"{work}/state", schemas.ID_STATE, combine=M.latest_changes)
+    rejects = AppendTable(spark, f"{work}/rejects", schemas.REJECTS)
+    stream = read_stream(spark, d, "changes", max_files_per_trigger=1)
+    ST.await_all(ST.change_stream(stream, state, rejects, f"{work}/checkpoint"))
+    return M.undeleted(state.read())
+
+
 def streaming_index(spark: SparkSession, d: str) -> DataFrame:
     """The postings appended for every arriving corpus document."""
     work = new_work_dir(spark, "streaming_index")

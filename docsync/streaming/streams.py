@@ -12,7 +12,7 @@ from docsync.operators import index as I
 from docsync.operators import merge as M
 from docsync.operators import synclog as L
 from docsync.plans import maintenance as MT
-from docsync.sources.snapshots import AppendTable, BucketedStore, SnapshotStore
+from docsync.sources.snapshots import AppendTable, LiveTable, SnapshotStore
 
 
 def _run(writer, available_now: bool = True) -> StreamingQuery:
@@ -20,18 +20,20 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
     return writer.start()
 
 
-def sync_stream(entries: DataFrame, target: SnapshotStore | BucketedStore, rejects: AppendTable,
+def sync_stream(entries: DataFrame, target: LiveTable, rejects: AppendTable,
                 checkpoint: str, job: str = "stream", available_now: bool = True) -> StreamingQuery:
     """Upsert each arriving document into ``target`` by id, highest seq
     winning; documents with a null or over-long id or without content terms
     are quarantined in ``rejects``. Replaying a micro-batch is harmless, and
-    a lower seq never overwrites a higher one, whatever the arrival order."""
+    a lower seq never overwrites a higher one, whatever the arrival order.
+    ``target`` combines rows by ``merge.upsert``; a micro-batch writes its own
+    documents alone."""
 
     def upsert_batch(batch: DataFrame, epoch: int) -> None:
         analyzed = I.analyze(batch.select("seq", "id", "content"), keep=("seq", "id", "content"))
         checked = analyzed.withColumn("__has", F.size("tokens") > 0).select(
             "seq", "id", "content", M.reject_reason("id", has_terms="__has").alias("reason")
-        )
+        ).persist()
         rejects.append(
             checked.where(F.col("reason").isNotNull()).select(
                 F.lit(job).alias("job"), F.lit(epoch).cast("long").alias("run_id"),
@@ -39,13 +41,47 @@ def sync_stream(entries: DataFrame, target: SnapshotStore | BucketedStore, rejec
             ),
             f"epoch-{epoch}",
         )
-        accepted = checked.where(F.col("reason").isNull()).select("id", "content", "seq")
-        target.merge(accepted, M.upsert)
+        accepted = checked.where(F.col("reason").isNull())
+        target.append(accepted.withColumn("title", F.lit(None)), f"epoch-{epoch}")
+        checked.unpersist()
 
     writer = entries.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def change_stream(changes: DataFrame, state: LiveTable, rejects: AppendTable, checkpoint: str,
+                  job: str = "changes", available_now: bool = True) -> StreamingQuery:
+    """Keep the state of every id (``schemas.ID_STATE``) in step with arriving appends
+    and deletes. Appends that a target cannot hold are quarantined in ``rejects``.
+
+    ``state`` combines rows by ``merge.latest_changes``. Only seq decides, so changes may
+    be late, repeated or replayed: a delete also removes older documents that arrive
+    after it. A micro-batch writes one row for each id that it brings."""
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        appended = batch.where("action = 'append'")
+        analyzed = I.analyze(appended, keep=("seq", "id", "content"))
+        checked = analyzed.withColumn("__has", F.size("tokens") > 0).select(
+            "seq", "id", "content", M.reject_reason("id", has_terms="__has").alias("reason")
+        ).persist()
+        none = F.lit(None).cast("long")
+        rejects.append(
+            checked.where("reason is not null").dropDuplicates(["seq"]).select(
+                F.lit(job).alias("job"), F.lit(epoch).cast("long").alias("run_id"),
+                none.alias("batch_id"), "seq", "id", "reason"),
+            f"epoch-{epoch}",
+        )
+        documents = checked.where("reason is null").select("id", "content", "seq", none.alias("deleted_seq"))
+        deletes = batch.where("action = 'delete' and id is not null").select(
+            "id", F.lit(None).cast("string").alias("content"), none.alias("seq"),
+            F.col("seq").alias("deleted_seq"))
+        state.append(M.latest_changes(documents, deletes), f"epoch-{epoch}")
+        checked.unpersist()
+
+    writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
+
+
 def index_stream(entries: DataFrame, index: AppendTable, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Append the postings of each arriving document. A document's postings
@@ -171,6 +207,6 @@ def await_all(query: StreamingQuery) -> None:
 
 
 __all__ = [
-    "sync_stream", "index_stream", "best_hits", "search_stream", "watermark_stream",
+    "sync_stream", "change_stream", "index_stream", "best_hits", "search_stream", "watermark_stream",
     "remove_stream", "daily_intake_stream", "latest_daily_counts", "await_all",
 ]

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("entries", "target_docs", "searches", "removals", "submissions", "sync_runs",
-          "sync_jobs", "rejects")
+          "sync_jobs", "rejects", "changes")
 
 
 def duck(tables_dir: str, sql: str):

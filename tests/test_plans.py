@@ -22,12 +22,12 @@ _rows = st.lists(
 @given(rows=_rows)
 def test_running_totals_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g string, k long, v long")
-    for per_range in (1000, 7):
+    for ranges in (None, 7):
         got = {
             (r.g, r.k): (r.s, r.m)
             for r in O.running_totals(
-                O.running_totals(df, ["k"], "v", ["g"], "sum", "s", rows_per_range=per_range),
-                ["k"], "v", ["g"], "max", "m", rows_per_range=per_range,
+                O.running_totals(df, ["k"], "v", ["g"], "sum", "s", ranges=ranges),
+                ["k"], "v", ["g"], "max", "m", ranges=ranges,
             ).collect()
         }
         for g, k, _ in rows:
@@ -55,8 +55,9 @@ def test_sync_plan_stays_in_the_jvm(spark):
 
 def test_large_running_totals_use_partitioned_windows(spark):
     df = spark.range(0, 500).select(F.col("id").alias("k"), F.lit(1).alias("v"))
-    res = O.running_totals(df, ["k"], "v", rows_per_range=100)
+    res = O.running_totals(df, ["k"], "v", ranges=5)
     plan = res._jdf.queryExecution().optimizedPlan().toString()
     assert "__rid" in plan
+    assert res.sparkSession.read.parquet(*res.inputFiles()).select("__rid").distinct().count() == 5
     got = {r.k: r.before for r in res.collect()}
     assert got == {k: k for k in range(500)}

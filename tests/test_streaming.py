@@ -6,7 +6,8 @@ from conftest import entries_df
 
 from docsync import schemas
 from docsync.operators import index as I
-from docsync.sources.snapshots import AppendTable, SnapshotStore
+from docsync.operators import merge as M
+from docsync.sources.snapshots import AppendTable, LiveTable
 from docsync.sources.tables import read_stream
 from docsync.streaming import streams as ST
 from test_sync import F1, F3
@@ -18,7 +19,7 @@ def _drop(df, folder, name):
 
 def test_stream_sync_restarts_from_its_checkpoint(spark, work):
     incoming = f"{work}/incoming"
-    target = SnapshotStore(spark, f"{work}/target", schemas.TARGET)
+    target = LiveTable(spark, f"{work}/target", schemas.TARGET, combine=M.upsert, fold_after=2)
     rejects = AppendTable(spark, f"{work}/rejects", schemas.REJECTS)
     checkpoint = f"{work}/checkpoint"
     # Two arrivals, then a restart, then a third arrival with an older version.

@@ -254,30 +254,28 @@ def test_generated_corpus(spark):
     assert gen.where(F.col("content") > "550000").count() == 19_918
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, work):
+def test_small_batches_write_their_own_rows_alone(spark, work):
     from docsync.operators import merge as M
-    from docsync.sources.snapshots import (
-        BucketedStore,
-        SnapshotStore,
-        list_children,
-        published_versions,
-    )
+    from docsync.sources.snapshots import LiveTable
 
     rows = [(f"id{i}", None, f"c{i}", i) for i in range(200)]
     start = spark.createDataFrame(rows, schemas.TARGET)
-    store = BucketedStore(spark, f"{work}/bucketed", schemas.TARGET, "id", 16)
-    plain = SnapshotStore(spark, f"{work}/plain", schemas.TARGET)
-    store.publish(start)
-    plain.publish(start)
-    incoming = spark.createDataFrame([("id3", "new", 500), ("id7", "new", 1), ("zz", "z", 9)],
-                                     "id string, content string, seq long")
-    v = store.merge(incoming, M.upsert)
-    plain.merge(incoming, M.upsert)
-    written = [n for n in list_children(spark, published_versions(spark, store.root)[v]) if n.startswith("__bucket=")]
-    assert 1 <= len(written) <= 3
-    assert sorted(store.read().collect()) == sorted(plain.read().collect())
-    store.clear()
-    assert store.read().count() == 0
+    table = LiveTable(spark, f"{work}/live", schemas.TARGET, combine=M.upsert, fold_after=3)
+    table.replace(start)
+    batches = [[("id3", None, "new", 500), ("id7", None, "new", 1), ("zz", None, "z", 9)],
+               [("id3", None, "older", 400)], [("id9", None, "new", 900)]]
+    want = start
+    for number, batch in enumerate(batches):
+        version = table.store.latest_version()
+        batch = spark.createDataFrame(batch, schemas.TARGET)
+        table.append(batch, f"b{number}")
+        want = M.upsert(want, batch)
+        assert sorted(table.read().collect()) == sorted(want.collect())
+        # Only the third batch folds everything into a new snapshot.
+        assert table.store.latest_version() == version + (number == 2)
+    assert spark.read.parquet(f"{table.root}/appends/version-00000001/batch=b0").count() == 3
+    table.clear()
+    assert table.read().count() == 0
 
 
 def test_index_driven_run_equals_corpus_driven(spark, work):
@@ -341,6 +339,31 @@ def test_accepted_plus_rejected_equals_sent(spark, work):
     assert r.n_batches >= 1
 
 
+def test_progress_is_kept_when_a_later_batch_fails(spark, work, monkeypatch):
+    entries = entries_df(spark, F2 + _shifted(F3, 100) + _shifted(F1, 200))
+    whole = _env(spark, work + "-whole")
+    SY.run(whole, entries, SY.JobSettings("j", "t", 2))
+    batches = sorted((r.batch_id, r.high_term) for r in whole.log.read().where("status = 'ok'").collect())
+    monkeypatch.setattr(SY, "COMMIT_POSTINGS", 10)  # several commits in a run
+    for fault in (0, 1, 4, len(batches) - 1):
+        env = _env(spark, f"{work}-{fault}")
+        faulty, cursor = batches[fault][0], batches[fault - 1][1] if fault else None
+
+        def refuse(part, faulty=faulty):
+            if part.where(F.col("batch_id") == faulty).count():
+                raise OSError("refused")
+
+        with pytest.raises(OSError, match="refused"):
+            SY.run(env, entries, SY.JobSettings("j", "t", 2), before_write=refuse)
+        log = {(r.batch_id, r.high_term, r.status) for r in env.log.read().collect()}
+        assert log == {(*b, "ok") for b in batches[:fault]} | {(faulty, None, "failed")}
+        assert env.log.cursor("j") == cursor
+        resumed = SY.run(env, entries, SY.JobSettings("j", "t", 2))
+        assert resumed.cursor_before == cursor
+        assert _target(env) == _target(whole)
+        assert len({r.seq for r in env.rejects("j").read().collect()}) == whole.rejects("j").read().count()
+
+
 _docs = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c", "B", None]),
               st.lists(st.sampled_from(["x", "y", "zz", "the", "10", "9"]), max_size=4)),
@@ -374,20 +397,20 @@ def test_stores_survive_a_failed_write(spark, work):
     from pyspark.sql import functions as F
 
     from docsync.operators import merge as M
-    from docsync.sources.snapshots import BucketedStore, SnapshotStore
+    from docsync.sources.snapshots import LiveTable
 
     rows = spark.createDataFrame([(f"id{i}", None, f"c{i}", i) for i in range(200)], schemas.TARGET)
     broken = rows.withColumn("seq", F.when(F.col("seq") < 199, F.col("seq")).otherwise(
         F.raise_error(F.lit("stopped midway")).cast("long")))
-    one = spark.createDataFrame([("id3", "new", 500)], "id string, content string, seq long")
-    for store in (SnapshotStore(spark, f"{work}/plain", schemas.TARGET),
-                  BucketedStore(spark, f"{work}/bucketed", schemas.TARGET, "id", 16)):
-        store.publish(rows)
+    one = spark.createDataFrame([("id3", None, "new", 500)], schemas.TARGET)
+    table = LiveTable(spark, f"{work}/live", schemas.TARGET, combine=M.upsert)
+    table.replace(rows)
+    for write in (table.replace, lambda df: table.append(df, "broken")):
         with pytest.raises(Exception, match="stopped midway"):
-            store.publish(broken)
-        store.merge(one, M.upsert)
-        assert store.read().count() == 200
-        assert store.read().where("id = 'id3'").first().content == "new"
+            write(broken)
+    table.append(one, "one")
+    assert table.read().count() == 200
+    assert table.read().where("id = 'id3'").first().content == "new"
 
 
 def test_cleared_and_deleted_collections(spark, work):
@@ -417,14 +440,11 @@ def test_added_documents_join_the_whole_index(spark, data_root):
 
 
 def test_failed_write_is_logged_and_resumed(spark, work, monkeypatch):
-    from docsync.sources.snapshots import BucketedStore
-
     env = _env(spark, work)
     entries, settings = entries_df(spark, F1), SY.JobSettings("j", "t", 3, 1)
     done = SY.run(env, entries, settings)
     with monkeypatch.context() as broken:
-        broken.setattr(BucketedStore, "merge", lambda *a, **k: _fail())
-        broken.setattr("docsync.sources.snapshots.SnapshotStore.merge", lambda *a, **k: _fail())
+        broken.setattr("docsync.sources.snapshots.LiveTable.append", lambda *a, **k: _fail())
         with pytest.raises(OSError):
             SY.run(env, entries, settings)
     assert {r.status for r in env.log.read().collect()} == {"ok", "failed"}
