@@ -10,15 +10,20 @@ change, so that the work is near the number of shingles, not shingles times
 registers.
 
 Texts with equal words are one node from the start, so that thousands of
-copies cost no more than one. Nodes that agree on a band of registers are
-candidates. In every turn some members of each band lead, twice as many as in the
-turn before: those with the most links so far, such as the original of many edited
-copies, and those with the fewest, such as strays among the copies. A leader is
-compared, by the exact Jaccard similarity of the shingle sets, with all members
-of its band that are not in its group yet, and then leaves the band. Links are
-joined to groups by repeated relabelling in Spark, and a band is finished once its
-members are in one group. So every two texts that share a band are compared or
-already in one group, and a group of n copies costs about n comparisons, not n * n.
+copies cost no more than one. Only nodes that agree on a band of registers with some
+other node go on. Two sets with a similarity of 0.8 have one of their rarest shingles
+in common: the first fifth of each, in order of how many nodes hold a shingle. So only
+nodes that share such a rare shingle are candidates, which leaves out texts that merely
+quote the same passage.
+
+In the first turn the node with the most company leads every group of candidates:
+in a group of edited copies that is their original. In later turns twice as many lead as
+in the turn before: those with the most links so far, and those with the fewest, such as
+strays among the copies. A leader is compared, by the exact Jaccard similarity of the
+shingle sets, with all candidates that are not in its group yet. Links are joined to
+groups by repeated relabelling in Spark, and a rare shingle is finished once its nodes
+are in one group. So all candidates are compared or already in one group, and a
+group of n copies costs about n comparisons, not n * n.
 
 Edge cases: texts without a word (null, empty, blank) are alone in their group;
 a text of one to four words is one shingle; rows that repeat fall into one
@@ -30,6 +35,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,39 +188,71 @@ def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """``node``, ``size``, ``shingle`` and ``reach``: the rarest shingles of each set, of
+    which two sets with this similarity share one. Shingles that no other set has are
+    left out, but take their place in the order.
+
+    If the first shingle that two sets share stands at some place, they can share no
+    more than what follows it. ``reach`` is the largest set that could still be similar; two
+    sets must reach each other's size."""
+
+    def run(batches):
+        for batch in batches:
+            size = pc.binary_length(batch.column("shingles")).to_numpy() // 4
+            values = [np.frombuffer(x.as_py(), np.int32) for x in batch.column("shingles")]
+            row = np.repeat(np.arange(len(size)), size)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(pa.array(row)), pa.array(size[row].astype(np.int32)),
+                 pa.array(np.concatenate(values))],
+                names=["node", "size", "shingle"],
+            )
+
+    rows = sets.mapInArrow(run, "node long, size int, shingle int")
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    rows = rows.join(shared, "shingle")
+    rarest = Window.partitionBy("node").orderBy("nodes", "shingle")
+    of_node = Window.partitionBy("node")
+    alone = F.col("size") - F.count("*").over(of_node)
+    left = F.col("size") - (alone + F.row_number().over(rarest)) + 1
+    reach = F.floor(left * (1 + similarity) / similarity - F.col("size") + 1e-6).alias("reach")
+    rows = rows.select("node", "size", "shingle", "nodes", reach)
+    smallest = F.min("size").over(Window.partitionBy("shingle"))
+    rows = rows.where(F.col("reach") >= similarity * F.col("size") - 1e-6).withColumn("smallest", smallest)
+    return rows.where("reach >= smallest").drop("smallest")
+
+
 def find_groups(documents: DataFrame, texts: DataFrame, work: str, similarity: float) -> DataFrame:
     """Groups of similar texts: (node, root) of every text that has a partner.
 
-    ``texts`` has one row per node: ``node``, ``size``, ``bands`` and the
-    ``doc_id`` and ``text_key`` of a document with that text."""
+    ``texts`` has one row per node: ``node``, ``bands`` and the ``doc_id`` and
+    ``text_key`` of a document with that text."""
     spark = documents.sparkSession
-    entries = texts.select("node", "size", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    entries = entries.join(shared, "band").select(
-        "node", "size", "band", F.col("node").alias("root"), F.lit(0).cast("long").alias("links")
-    )
-    entries.write.parquet(f"{work}/entries-0")
-    entries = spark.read.parquet(f"{work}/entries-0")
-
-    wanted = texts.join(entries.select("node").distinct(), "node", "left_semi")
-    wanted = wanted.select("node", F.col("doc_id").alias("of"), F.col("text_key").alias("key"))
+    bands = texts.select("node", F.explode("bands").alias("band")).groupBy("band")
+    # Of a band's nodes two are enough to say that it is shared.
+    shared = bands.agg(F.count("*").alias("n")).where("n > 1").select("band")
+    wanted = texts.select("*", F.explode("bands").alias("band")).join(shared, "band", "left_semi")
+    wanted = wanted.groupBy("node").agg(
+        F.any_value("doc_id").alias("of"), F.any_value("text_key").alias("key"))
     rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key"))
     _shingle_sets(rows.join(wanted, same)).dropDuplicates(["node"]).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
 
+    company = F.sum("nodes").over(Window.partitionBy("node"))
+    _rare_shingles(sets, similarity).select(
+        "node", "size", "reach", "shingle", F.col("node").alias("root"), company.alias("links")
+    ).write.parquet(f"{work}/entries")
+    entries = spark.read.parquet(f"{work}/entries")
+
     roots = spark.createDataFrame([], "node long, root long")
     compared = []
     while not entries.isEmpty():
         turn = len(compared)
-        leaders = _leaders(entries, 2**turn)
-        leads = leaders.select(F.col("leader").alias("node"), "band", F.lit(True).alias("leads"))
-        entries = entries.join(leads, ["node", "band"], "left").withColumn("leads", F.col("leads").isNotNull())
-        # Sets of too different sizes cannot be similar.
-        pairs = entries.join(leaders, "band").where(
+        leaders = _leaders(entries, 2**turn, strays=turn > 0)
+        pairs = entries.join(leaders, "shingle").where(
             (F.col("root") != F.col("leader_root"))
-            & (~F.col("leads") | (F.col("node") > F.col("leader")))
-            & (F.least("size", "leader_size") >= similarity * F.greatest("size", "leader_size"))
+            & (F.col("size") <= F.col("leader_reach")) & (F.col("leader_size") <= F.col("reach"))
         )
         pairs = pairs.select("node", "leader").distinct()
         pairs = pairs.join(sets.withColumnRenamed("shingles", "a"), "node").join(
@@ -228,28 +266,30 @@ def find_groups(documents: DataFrame, texts: DataFrame, work: str, similarity: f
         links = spark.read.parquet(*compared).where("similar")
         links = links.select(F.explode(F.array("node", "leader")).alias("node"))
         links = links.groupBy("node").agg(F.count("*").alias("links"))
+        leads = leaders.select(F.col("leader").alias("node"), "shingle")
         rest = (
-            entries.where("not leads").select("node", "size", "band")
+            entries.select("node", "size", "reach", "shingle").join(leads, ["node", "shingle"], "left_anti")
             .join(roots, "node", "left").join(links, "node", "left")
-            .select("node", "size", "band", F.coalesce("root", "node").alias("root"),
+            .select("node", "size", "reach", "shingle", F.coalesce("root", "node").alias("root"),
                     F.coalesce("links", F.lit(0)).alias("links"))
         )
         rest.write.parquet(f"{work}/rest-{turn}")
         rest = spark.read.parquet(f"{work}/rest-{turn}")
-        mixed = rest.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b"))
-        entries = rest.join(mixed.where("a != b").select("band"), "band", "left_semi")
+        mixed = rest.groupBy("shingle").agg(F.min("root").alias("a"), F.max("root").alias("b"))
+        entries = rest.join(mixed.where("a != b").select("shingle"), "shingle", "left_semi")
     return roots
 
 
-def _leaders(entries: DataFrame, count: int) -> DataFrame:
-    """The ``count`` members of each band with most links and those with fewest."""
-
-    ends = F.posexplode(F.array(-F.col("links"), F.col("links"))).alias("end", "rank")
-    order = Window.partitionBy("band", "end").orderBy("rank", F.xxhash64("node", "band"), "node")
-    first = entries.select("*", ends).withColumn("place", F.row_number().over(order))
+def _leaders(entries: DataFrame, count: int, strays: bool) -> DataFrame:
+    """The ``count`` nodes of each shingle with the most links, and with ``strays``
+    also those with the fewest."""
+    ranks = F.array(-F.col("links"), F.col("links")) if strays else F.array(-F.col("links"))
+    order = Window.partitionBy("shingle", "end").orderBy("rank", "node")
+    first = entries.select("*", F.posexplode(ranks).alias("end", "rank"))
+    first = first.withColumn("place", F.row_number().over(order))
     return first.where(F.col("place") <= count).select(
-        "band", F.col("node").alias("leader"), F.col("root").alias("leader_root"),
-        F.col("size").alias("leader_size"),
+        "shingle", F.col("node").alias("leader"), F.col("root").alias("leader_root"),
+        F.col("size").alias("leader_size"), F.col("reach").alias("leader_reach"),
     ).distinct()
 
 
