@@ -321,6 +321,13 @@ def search_top_k(spark: SparkSession, d: str) -> DataFrame:
     return hits.join(ids, "seq").select("query_id", "rank", "seq", "id", "score")
 
 
+def search_parity(spark: SparkSession, d: str) -> DataFrame:
+    """What each logged request finds in the corpus, in the target and in both."""
+    requests = S.distinct_requests(read_table(spark, d, "searches"))
+    latest = C.latest_versions(_entries(spark, d)).select("id", "content")
+    return S.parity(requests, spread(latest), spread(read_table(spark, d, "target_docs")))
+
+
 def zero_hit_searches(spark: SparkSession, d: str) -> DataFrame:
     """Requests that found nothing, and why."""
     searches = read_table(spark, d, "searches")
@@ -382,6 +389,17 @@ def bulk_export(spark: SparkSession, d: str) -> DataFrame:
     return bulk.read_bulk(spark, path)
 
 
+def delta_export(spark: SparkSession, d: str) -> DataFrame:
+    """The requests that bring the target in step with the corpus, parsed back from
+    the written files."""
+    latest, target = C.latest_versions(_entries(spark, d)), read_table(spark, d, "target_docs")
+    changed = M.diff(latest, target).where("status != 'current'").select(
+        "id", F.when(F.col("status") == "orphan", "delete").otherwise("index").alias("action"))
+    path = f"{new_work_dir(spark, 'delta_export')}/bulk"
+    bulk.write_changes(changed.join(latest.select("id", "content"), "id", "left"), path, MAIN_TARGET)
+    return bulk.read_changes(spark, path)
+
+
 def source_target_diff(spark: SparkSession, d: str) -> DataFrame:
     """Per id: missing, orphan, stale, current or differs."""
     return M.diff(C.latest_versions(_entries(spark, d)), read_table(spark, d, "target_docs"))

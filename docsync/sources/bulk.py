@@ -39,8 +39,11 @@ def read_bulk(spark: SparkSession, path: str) -> DataFrame:
 
     Action and body lines are told apart by their keys and paired on the id,
     which is unique in a keyed target."""
+    return _paired(spark.read.text(path).where(F.length("value") > 0))
+
+
+def _paired(lines: DataFrame) -> DataFrame:
     schema = "index struct<_index: string, _id: string>, id string, content string"
-    lines = spark.read.text(path).where(F.length("value") > 0)
     parsed = lines.select(F.from_json("value", schema).alias("j"))
     actions = parsed.where(F.col("j.index").isNotNull()).select(
         F.col("j.index._id").alias("id"), F.col("j.index._index").alias("index_name")
@@ -51,3 +54,25 @@ def read_bulk(spark: SparkSession, path: str) -> DataFrame:
     return actions.join(bodies, actions["id"] == bodies["body_id"], "left").select(
         "id", "index_name", "body_id", "body_content"
     )
+
+
+def write_changes(df: DataFrame, path: str, index_name: str, size: int = BULK_SIZE) -> None:
+    """Write NDJSON files of at most ``size`` actions each, from rows of id, action
+    (``index`` or ``delete``) and content. A delete has no body."""
+    named = F.struct(F.lit(index_name).alias("_index"), F.col("id").alias("_id"))
+    delete = F.to_json(F.struct(named.alias("delete")), _NULLS).alias("value")
+    indexed = bulk_lines(df.where("action = 'index'"), index_name)
+    lines = indexed.unionByName(df.where("action = 'delete'").select(delete))
+    lines.write.option("maxRecordsPerFile", size).mode("errorifexists").text(path)
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Parse written actions back: id, action, index_name, body_id and body_content."""
+    deleted = F.from_json("value", "delete struct<_index: string, _id: string>")["delete"]
+    deletes = spark.read.text(path).select(deleted.alias("d")).where("d is not null")
+    none = F.lit(None).cast("string")
+    deletes = deletes.select(
+        F.col("d._id").alias("id"), F.lit("delete").alias("action"), F.col("d._index").alias("index_name"),
+        none.alias("body_id"), none.alias("body_content"))
+    lines = spark.read.text(path).where(deleted.isNull())
+    return _paired(lines).withColumn("action", F.lit("index")).unionByName(deletes)

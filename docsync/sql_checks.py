@@ -476,8 +476,30 @@ SELECT source, seq AS source_id, list_min(tokens) AS first_term,
 FROM an WHERE len(tokens) > 0 AND (
   source = 'submissions' OR {_MAIN_CURSOR} IS NULL OR list_min(tokens) > {_MAIN_CURSOR})"""
 
+DELTA_EXPORT = f"""
+WITH diff AS ({SOURCE_TARGET_DIFF}), latest AS ({LATEST_VERSIONS})
+SELECT d.id, CASE WHEN status = 'orphan' THEN 'delete' ELSE 'index' END AS action,
+       'store_main' AS index_name, l.id AS body_id, l.content AS body_content
+FROM diff d LEFT JOIN latest l ON d.id = l.id WHERE status <> 'current'"""
+
+SEARCH_PARITY = f"""
+WITH latest AS ({LATEST_VERSIONS}),
+docs AS (
+  SELECT 'source' AS side, seq, id, content FROM latest UNION ALL
+  SELECT 'target', seq, id, content FROM target_docs
+),""" + _ANALYZED.replace("FROM entries", "FROM docs").replace("SELECT seq", "SELECT side, seq", 1) + """,
+found AS (
+  SELECT DISTINCT side, 'content' AS field, unnest(tokens) AS text, id FROM an UNION ALL
+  SELECT side, 'id', id, id FROM docs WHERE NOT regexp_matches(id, '^\\s*$')
+)
+SELECT field, text, count(*) FILTER (WHERE side = 'source') AS n_source,
+       count(*) FILTER (WHERE side = 'target') AS n_target, count(*) - count(DISTINCT id) AS n_both
+FROM found JOIN (SELECT DISTINCT field, text FROM searches) USING (field, text) GROUP BY field, text"""
+
 
 BY_JOB = {
+    "delta_export": DELTA_EXPORT,
+    "search_parity": SEARCH_PARITY,
     "index_compaction": INDEX_COMPACTION,
     "streaming_changes": STREAMING_CHANGES,
     "document_lifetimes": DOCUMENT_LIFETIMES,

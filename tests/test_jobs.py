@@ -24,7 +24,9 @@ def test_job_matches_sql_small(spark, data_root, name):
 
 @pytest.mark.parametrize("name", ["incremental_sync", "term_rank", "search_top_k",
                                   "zero_hit_searches", "sync_watermark", "source_target_diff",
-                                  "removal_audit", "daily_intake", "keyed_upsert"])
+                                  "removal_audit", "daily_intake", "keyed_upsert", "delta_export",
+                                  "search_parity", "index_compaction", "late_document_sync",
+                                  "streaming_changes", "document_lifetimes"])
 def test_job_matches_sql_odd_rows(spark, data_root, name):
     d = f"{data_root}/odd"
     assert compare(_job(name)(spark, d), d, sql_checks.BY_JOB[name]) == ""
