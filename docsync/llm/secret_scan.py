@@ -170,8 +170,9 @@ def redact(documents: DataFrame, ratios: list[float], mark: str = "[secret]") ->
 
     clean = F.aggregate("secret_spans", start, cut,
                         lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    found = with_secret_spans(documents, ratios)
-    columns = {c: F.col(c) for c in documents.columns}
+    # An input column of the name that the spans take keeps its values under another.
+    found = with_secret_spans(documents.withColumnRenamed("secret_spans", "__secret_spans"), ratios)
+    columns = {c: F.col("__secret_spans").alias(c) if c == "secret_spans" else F.col(c) for c in documents.columns}
     some = F.size("secret_spans") > 0
     columns["text"] = F.when(some, clean).otherwise(F.col("text")).alias("text")
     out = found.select(*columns.values())
