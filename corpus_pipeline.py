@@ -4,6 +4,10 @@
 the stages below. Each stage gets what the one before kept, is written as Parquet
 to the shared folder (spark.checkpoint.dir) and read again, so a lost executor
 costs at most one stage. All stages but the last keep the columns of documents.
+
+Edge cases: null, empty and wordless texts are no reason to drop a document, unless the
+classifier rejects them; rows that repeat stay once; columns may have any names; an
+empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     weights = quality_classifier.fit(docs, labels)
     if not weights.any():
         return docs
-    scored = quality_classifier.score(docs, weights)
-    return scored.where(F.col("quality_score") >= quality_classifier.GOOD).select(*docs.columns)
+    # An input column of the name that the score takes keeps its values under another.
+    scored = quality_classifier.score(docs.withColumnRenamed("quality_score", "__quality_score"), weights)
+    kept = scored.where(F.col("quality_score") >= quality_classifier.GOOD).drop("quality_score")
+    return kept.withColumnRenamed("__quality_score", "quality_score").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
