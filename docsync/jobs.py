@@ -23,6 +23,7 @@ from docsync.operators import search as S
 from docsync.operators import sketches as K
 from docsync.operators import synclog as L
 from docsync.operators.ordered import running_totals
+from docsync.operators.summaries import DailySummaries
 from docsync.plans import growing as G
 from docsync.plans import maintenance as MT
 from docsync.plans import sync as SY
@@ -248,6 +249,13 @@ def approx_top_terms(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def daily_term_summaries(spark: SparkSession, d: str) -> DataFrame:
+    """Top terms and vocabulary size as of each day, from stored daily summaries."""
+    summaries = DailySummaries(spark, new_work_dir(spark, "daily_term_summaries"))
+    summaries.add(spread(_entries(spark, d)), "entries")
+    return summaries.top_terms()
+
+
 def approx_hit_counts(spark: SparkSession, d: str) -> DataFrame:
     """Each distinct request's hit count estimated from a heavy-hitters
     summary of both fields instead of the full index."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     IntegerType,
@@ -166,6 +167,10 @@ CURSORS = _schema(("job", StringType()), ("cursor", StringType()))
 # Running per-day counts emitted by a streaming aggregation, by epoch.
 DAILY_COUNTS = _schema(("day", DateType()), ("n_docs", LongType()), ("epoch", LongType()))
 
+# Summaries per day: documents that hold a term, and a sketch of all terms.
+DAY_TERMS = _schema(("day", DateType()), ("term", StringType()), ("n_docs", LongType()))
+DAY_SKETCHES = _schema(("day", DateType()), ("all_docs", LongType()), ("sketch", BinaryType()))
+
 # Table name -> schema, for the tables a tables folder holds.
 # The quarantine of all jobs as it is kept: rejects with a line id and a time.
 QUARANTINE = _schema(
