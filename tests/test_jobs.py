@@ -159,5 +159,12 @@ def test_streaming_daily_intake_between_bounds(spark, data_root):
     got = {r.day: r.n_docs for r in streaming_jobs.streaming_daily_intake(spark, d).collect()}
     total = dict(duck(d, "SELECT CAST(written_at AS DATE), count(*) FROM entries "
                          "WHERE written_at IS NOT NULL GROUP BY 1")[1])
-    assert set(got) <= set(total)
-    assert all(got[k] <= total[k] for k in got)
+    # Rows at most a week behind the latest time before them are never dropped.
+    in_time = dict(duck(d, """
+        SELECT CAST(written_at AS DATE), count(*) FROM (
+          SELECT written_at, max(written_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+                 AND 1 PRECEDING) AS latest FROM entries)
+        WHERE written_at IS NOT NULL AND (latest IS NULL OR latest - written_at <= INTERVAL 7 DAY)
+        GROUP BY 1""")[1])
+    assert in_time and set(in_time) <= set(got) <= set(total)
+    assert all(in_time.get(k, 0) <= got[k] <= total[k] for k in got)
