@@ -213,8 +213,7 @@ def oversize_terms(spark: SparkSession, d: str) -> DataFrame:
     smallest = jobs.agg(F.min("batch_size")).collect()[0][0]
     stats = I.content_term_stats(I.analyze(spread(_entries(spark, d))), with_total_tf=False)
     big = stats.where(F.col("doc_freq") >= F.lit(smallest if smallest is not None else 0))
-    # The job settings are a handful of rows, so they are broadcast.
-    return big.join(F.broadcast(jobs), F.col("doc_freq") >= F.col("batch_size")).select(
+    return big.join(jobs, F.col("doc_freq") >= F.col("batch_size")).select(
         "job", "term", "doc_freq", "batch_size"
     )
 
@@ -560,10 +559,9 @@ def sync_backlog(spark: SparkSession, d: str) -> DataFrame:
     cursors = spark.createDataFrame(cursor_rows, "job string, cursor string, batch_size int")
     doc_terms = _doc_terms(spark, d)
     stats = SY.terms_above_cursor(doc_terms, None)
-    # A handful of jobs is broadcast against the dictionary; a null cursor
-    # keeps every term.
+    # A null cursor keeps every term.
     per_job = stats.join(
-        F.broadcast(cursors),
+        cursors,
         F.col("cursor").isNull() | (F.col("term") > F.col("cursor")),
     ).select("job", "batch_size", "term", "doc_freq")
     numbered = running_totals(per_job, ["term"], "doc_freq", group_by=["job"], agg="sum",
@@ -575,7 +573,7 @@ def sync_backlog(spark: SparkSession, d: str) -> DataFrame:
     )
     tops = doc_terms.select(F.array_max("terms").alias("top")).where(F.col("top").isNotNull())
     docs = tops.join(
-        F.broadcast(cursors.select("job", "cursor")),
+        cursors.select("job", "cursor"),
         F.col("cursor").isNull() | (F.col("top") > F.col("cursor")),
     ).groupBy("job").agg(F.count("*").alias("n_docs"))
     zero = F.lit(0).cast("long")
