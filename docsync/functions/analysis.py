@@ -86,14 +86,18 @@ def is_single_term(text: str | Column) -> Column:
 # In a code, every other segment at least has a digit. The alternatives are tried
 # in this order at each position; a regular expression takes the first that
 # matches, not the longest, so this is close to, not equal to, the grammar.
-# Chains are possessive (*+, ++): they do not recurse, however long they are.
+# Chains are possessive (*+, ++): they do not recurse, however long they are. An e-mail
+# address is looked for only where a chain of segments starts, or after its first segment
+# if that may belong to a name such as AT&T or O'Neil. From any later segment the search would
+# end at the same place, so that a chain takes time in proportion to its length.
 _CJ = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 _AN = rf"[[\p{{L}}\p{{Nd}}]&&[^{_CJ}]]"
 _LETTER = rf"[\p{{L}}&&[^{_CJ}]]"
-_DIGITS = rf"{_AN}*\p{{Nd}}{_AN}*"
+_DIGITS = rf"{_LETTER}*+\p{{Nd}}{_AN}*+"
 _JOIN = r"[_\-/.,]"
+_MAIL_START = rf"(?:(?<!{_AN}[._%+\-])|(?<=[&@']{_LETTER}{{1,{MAX_TOKEN_CHARS}}}[._%+\-]))"
 CLASSIC_PATTERN = "|".join([
-    rf"{_AN}++(?:[._%+\-]{_AN}++)*+@{_AN}++(?:-{_AN}++)*+(?:\.{_AN}++(?:-{_AN}++)*+)++",  # e-mail
+    rf"{_MAIL_START}{_AN}++(?:[._%+\-]{_AN}++)*+@{_AN}++(?:-{_AN}++)*+(?:\.{_AN}++(?:-{_AN}++)*+)++",  # e-mail
     rf"{_LETTER}\.(?:{_LETTER}\.)+(?!{_AN})",  # acronym
     # codes: digits in the first, third, ... segment, or in the second, fourth, ...
     rf"{_DIGITS}(?:{_JOIN}{_AN}++{_JOIN}{_DIGITS})++(?:{_JOIN}{_AN}++)?+|{_DIGITS}{_JOIN}{_AN}++",

@@ -27,6 +27,7 @@ from docsync.operators.summaries import DailySummaries
 from docsync.plans import growing as G
 from docsync.plans import maintenance as MT
 from docsync.plans import sync as SY
+from docsync.plans import upkeep as U
 from docsync.plans.compaction import CompactedCorpus
 from docsync.session import checkpoint_root, new_work_dir
 from docsync.sources import bulk
@@ -512,6 +513,14 @@ def reject_summary(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def reject_retry(spark: SparkSession, d: str) -> DataFrame:
+    """What becomes of each quarantined document when it is sent again."""
+    env = _env(spark, d, "reject_retry")
+    quarantine = SnapshotStore(spark, f"{env.work_dir}/quarantine", schemas.QUARANTINE, table_path(d, "rejects"))
+    targets = {job: s.target for job, s in _settings(spark, d).items()}
+    return U.retry_rejects(env, quarantine, _entries(spark, d), targets)
+
+
 def sync_audit(spark: SparkSession, d: str) -> DataFrame:
     """Per batch of a full sync: postings, documents, rejects and ids."""
     env = _env(spark, d, "sync_audit")
@@ -639,6 +648,15 @@ def late_document_sync(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def nightly_cycle(spark: SparkSession, d: str) -> DataFrame:
+    """Add, remove, sync, purge and check: what each step of the nightly upkeep changed."""
+    env = _env(spark, d, "nightly_cycle")
+    coll = MT.Collection.open(spark, f"{env.work_dir}/collection", corpus_base=table_path(d, "entries"))
+    coll.index.replace(I.build_postings(spread(_entries(spark, d))))
+    return U.nightly_cycle(coll, env, _settings(spark, d)[MAIN_JOB], read_table(spark, d, "submissions"),
+                           read_table(spark, d, "removals"), "first")
+
+
 def sync_all_jobs(spark: SparkSession, d: str) -> DataFrame:
     """One incremental run of every configured job into its own target."""
     env = _env(spark, d, "sync_all_jobs")

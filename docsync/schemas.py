@@ -171,7 +171,15 @@ DAILY_COUNTS = _schema(("day", DateType()), ("n_docs", LongType()), ("epoch", Lo
 DAY_TERMS = _schema(("day", DateType()), ("term", StringType()), ("n_docs", LongType()))
 DAY_SKETCHES = _schema(("day", DateType()), ("all_docs", LongType()), ("sketch", BinaryType()))
 
-# Table name -> schema, for the tables a tables folder holds.
+# What each step of a nightly cycle changed, and what it left.
+CYCLE_STEPS = _schema(
+    ("step_no", IntegerType()),
+    ("step", StringType()),
+    ("n_corpus", LongType()),
+    ("n_target", LongType()),
+    ("n_changed", LongType()),
+)
+
 # The quarantine of all jobs as it is kept: rejects with a line id and a time.
 QUARANTINE = _schema(
     ("reject_id", LongType()),
@@ -179,6 +187,7 @@ QUARANTINE = _schema(
     ("rejected_at", TimestampNTZType()),
 )
 
+# Table name -> schema, for the tables a tables folder holds.
 TABLES = {
     "rejects": QUARANTINE,
     "changes": CHANGES,

@@ -497,7 +497,43 @@ SELECT field, text, count(*) FILTER (WHERE side = 'source') AS n_source,
 FROM found JOIN (SELECT DISTINCT field, text FROM searches) USING (field, text) GROUP BY field, text"""
 
 
+REJECT_RETRY = f"""
+WITH present AS ({SYNC_REJECTS})
+SELECT r.job, r.seq, count(*) AS n_rejected, any_value(CASE WHEN e.seq IS NULL THEN 'gone'
+       WHEN p.seq IS NULL THEN 'sent' ELSE 'rejected' END) AS outcome, any_value(p.reason) AS reason
+FROM (SELECT DISTINCT ON (reject_id) * FROM rejects) r
+LEFT JOIN entries e USING (seq) LEFT JOIN present p USING (seq)
+GROUP BY r.job, r.seq"""
+
+NIGHTLY_CYCLE = """
+WITH grown AS (
+  SELECT seq, id, content FROM entries UNION ALL
+  SELECT (SELECT coalesce(max(seq), 0) FROM entries) + row_number() OVER (ORDER BY submission_id),
+         'new ' || submission_id, content FROM (SELECT DISTINCT ON (submission_id) * FROM submissions)
+),
+remaining AS (
+  SELECT * FROM grown WHERE id IS NULL OR id NOT IN (SELECT id FROM removals WHERE id IS NOT NULL)
+),""" + _ANALYZED.replace("FROM entries", "FROM remaining") + """,
+sent AS (SELECT * FROM an WHERE len(tokens) > 0)""" + _SYNC_MERGE.replace(
+    "SELECT id, title, content, seq FROM merged WHERE r = 1", """,
+synced AS (SELECT id, title, content, seq FROM merged WHERE r = 1),
+purged AS (SELECT * FROM synced WHERE id IN (SELECT id FROM remaining)),
+compared AS (""" + SOURCE_TARGET_DIFF.replace("FROM entries", "FROM remaining").replace("target_docs", "purged") + """),
+n AS (
+  SELECT (SELECT count(*) FROM grown) AS grown, (SELECT count(*) FROM remaining) AS remaining,
+         (SELECT count(*) FROM target_docs) AS old, (SELECT count(*) FROM synced) AS synced,
+         (SELECT count(*) FROM purged) AS purged
+)
+SELECT 1 AS step_no, 'add' AS step, grown AS n_corpus, old AS n_target,
+       (SELECT count(DISTINCT submission_id) FROM submissions) AS n_changed FROM n
+UNION ALL SELECT 2, 'remove', remaining, old, grown - remaining FROM n
+UNION ALL SELECT 3, 'sync', remaining, synced, (SELECT count(*) FROM accepted) FROM n
+UNION ALL SELECT 4, 'purge', remaining, purged, synced - purged FROM n
+UNION ALL SELECT 5, 'check', remaining, purged, (SELECT count(*) FROM compared WHERE status <> 'current') FROM n""")
+
 BY_JOB = {
+    "reject_retry": REJECT_RETRY,
+    "nightly_cycle": NIGHTLY_CYCLE,
     "delta_export": DELTA_EXPORT,
     "search_parity": SEARCH_PARITY,
     "index_compaction": INDEX_COMPACTION,

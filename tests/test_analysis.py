@@ -135,3 +135,17 @@ def test_classic_compounds(spark):
     rows = spark.createDataFrame([(t,) for t in cases], "t string")
     got = rows.select(A.classic_raw_tokens("t")).collect()
     assert [r[0] for r in got] == list(cases.values())
+
+
+def test_long_compounds_take_linear_time(spark):
+    import time
+
+    chain, digits = "-".join("ab" for _ in range(50_000)), "1" * 50_000
+    rows = spark.createDataFrame(
+        [(chain,), (chain + "@",), (digits + "&a",), ("x@" + chain,), ("AT&T-jo@mail.org O'b-c@d.com",)], "t string")
+    rows.limit(0).select(A.classic_raw_tokens("t")).collect()
+    start = time.monotonic()
+    got = [r[0] for r in rows.select(A.classic_raw_tokens("t")).collect()]
+    assert time.monotonic() - start < 10
+    assert [len(tokens) for tokens in got[:4]] == [50_000, 50_000, 0, 50_000]
+    assert got[4] == ["at&t", "jo@mail.org", "o'b", "c@d.com"]

@@ -26,7 +26,8 @@ def test_job_matches_sql_small(spark, data_root, name):
                                   "zero_hit_searches", "sync_watermark", "source_target_diff",
                                   "removal_audit", "daily_intake", "keyed_upsert", "delta_export",
                                   "search_parity", "index_compaction", "late_document_sync",
-                                  "streaming_changes", "document_lifetimes"])
+                                  "streaming_changes", "document_lifetimes", "reject_retry",
+                                  "nightly_cycle"])
 def test_job_matches_sql_odd_rows(spark, data_root, name):
     d = f"{data_root}/odd"
     assert compare(_job(name)(spark, d), d, sql_checks.BY_JOB[name]) == ""
