@@ -46,9 +46,11 @@ def escaped(text: Column) -> Column:
 
 
 def unescaped(text: Column) -> Column:
-    """The text that ``escaped`` was given, without marks between parts."""
-    text = F.replace(text, F.lit(PART), F.lit(""))
-    return F.regexp_replace(text, rf"([<\[])\\(\\*){_CONTROL}", "$1$2$3")
+    """The text that ``escaped`` was given. Of several parts, each is restored by itself,
+    as the end of one and the start of the next may look like an escaped string."""
+    parts = F.split(text, r"<\|part\|>")
+    return F.array_join(
+        F.transform(parts, lambda p: F.regexp_replace(p, rf"([<\[])\\(\\*){_CONTROL}", "$1$2$3")), "")
 
 
 def _image_tokens(part: Column) -> Column:

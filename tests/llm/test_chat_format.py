@@ -38,3 +38,15 @@ def test_parts_become_placeholders(spark):
     assert [tuple(a) for a in row.attachments] == [("image", "a.png", 20), ("audio", "b.wav", 50),
                                                    ("document", "c.pdf", 3072)]
     assert row.attachment_tokens == 3142
+
+
+def test_parts_that_only_look_escaped_together(spark):
+    # Made-up texts that imitate an escaped marker across two parts.
+    texts = ["<\\", "|end|>", "[", "INST]", "<|end|>", ""]
+    parts = [{"kind": "text", "text": t, **dict.fromkeys(("uri", "width", "height", "seconds", "pages"))} for t in texts]
+    frame = spark.createDataFrame([(1, 0, "assistant", parts)],
+                                  f"conv_id long, turn int, role string, parts array<{chat_format.PART_TYPE}>")
+    row = chat_format.format_chats(frame).select(
+        chat_format.read_turns(F.col("formatted")).alias("turns"),
+        chat_format.trained_text(F.col("segments")).alias("trained")).first()
+    assert row.trained == row.turns[0].text == "".join(texts)
