@@ -24,6 +24,8 @@ from docsync.session import new_work_dir
 MOST_MEAN = 16.0
 # The chance of a larger number at that mean is below 1e-16.
 _MOST = 64
+# A document with more such sums is split over several tasks before it is copied.
+BLOCK_SUMS = 64
 # Up to so many sources their rates are sent to every task.
 BROADCAST_SOURCES = 10_000
 
@@ -49,7 +51,8 @@ def mix_sources(
     documents: DataFrame, weights: DataFrame | None = None, seed: int = 17, copy_col: str | None = None
 ) -> DataFrame:
     """Documents (with ``doc_id``, ``text`` and ``source``) repeated to the target
-    weights in random order. ``copy_col`` names a column that numbers the copies."""
+    weights in random order. ``copy_col`` names a column that numbers the copies; the
+    numbers have gaps where a document has thousands of copies."""
     spark = documents.sparkSession
     path = f"{new_work_dir(spark, 'source-rates')}/rates"
     parts = F.greatest(F.ceil(F.col("rate") / MOST_MEAN), F.lit(1)).cast("int")
@@ -68,21 +71,29 @@ def mix_sources(
         F.col("source").alias("__source"), parts.alias("__parts"), chances.alias("chances")
     ).select("__source", "__parts", up_to.alias("__up_to")).write.parquet(path)
     rates = spark.read.parquet(path)
-    if rates.count() <= BROADCAST_SOURCES:
+    found = rates.agg(F.count("*").alias("sources"), F.max("__parts").alias("parts")).first()
+    if found.sources <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
 
     def point(part):
         random = F.shiftrightunsigned(F.xxhash64("__key", part, F.lit(seed)), 11)
         return (random + 0.5) * 2.0**-53
 
+    known = documents.withColumn("__key", F.xxhash64("doc_id", "text")).join(rates, F.col("source").eqNullSafe(F.col("__source")))
+    last_block = F.floor((F.col("__parts") - 1) / BLOCK_SUMS).cast("int")
+    blocks = known.withColumn("__block", F.explode(F.sequence(F.lit(0), last_block)))
+    if (found.parts or 0) > BLOCK_SUMS:
+        blocks = blocks.repartition("__key", "__block")
+    first = F.col("__block") * BLOCK_SUMS + 1
     number = F.aggregate(
-        F.sequence(F.lit(1), F.col("__parts")),
+        F.sequence(first, F.least(first + BLOCK_SUMS - 1, F.col("__parts"))),
         F.lit(0),
         lambda total, part: total + F.size(F.filter(F.col("__up_to"), lambda p: p < point(part))),
     )
-    known = documents.withColumn("__key", F.xxhash64("doc_id", "text")).join(rates, F.col("source").eqNullSafe(F.col("__source")))
-    counted = known.withColumn("__number", number).where("__number > 0")
-    copies = counted.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__number"))))
+    counted = blocks.withColumn("__number", number).where("__number > 0")
+    earlier = F.col("__block").cast("long") * (BLOCK_SUMS * (_MOST + 1))
+    copies = counted.withColumn("__nth", F.explode(F.sequence(F.lit(1), F.col("__number")))).withColumn(
+        "__copy", earlier + F.col("__nth"))
     order = F.xxhash64("__key", "__copy", F.lit(seed + 1))
     shuffled = copies.withColumn("__order", order).repartition("__order").sortWithinPartitions(
         F.xxhash64("__order")

@@ -36,3 +36,12 @@ def test_weights_rare_sources_and_odd_rows(spark, odd_rows, no_rows):
     mixed = source_mixing.mix_sources(odd)
     assert mixed.columns == odd.columns and 0 < mixed.count() < 60
     assert source_mixing.mix_sources(no_rows).collect() == []
+
+
+def test_copies_of_a_rare_document_are_spread(spark):
+    rows = [(k, "x", "en", "rare" if k < 2 else "rest", 1) for k in range(10_000)]
+    weights = spark.createDataFrame([("rare", 1.0)], "source string, weight double")
+    mixed = source_mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), weights, copy_col="copy")
+    counts = mixed.groupBy("doc_id").agg(F.count("*").alias("n"), F.count_distinct("copy").alias("numbers"))
+    counts = counts.collect()
+    assert len(counts) == 2 and all(abs(r.n - 5_000) < 400 and r.n == r.numbers for r in counts)
