@@ -23,6 +23,7 @@ from docsync.operators import search as S
 from docsync.operators import sketches as K
 from docsync.operators import synclog as L
 from docsync.operators.ordered import running_totals
+from docsync.operators.ranking import RankedPostings
 from docsync.operators.summaries import DailySummaries
 from docsync.plans import growing as G
 from docsync.plans import maintenance as MT
@@ -285,34 +286,33 @@ def approx_term_ranges(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- search
 
 
-def _search_inputs(spark: SparkSession, d: str):
-    """Searches and the ranked hits of their distinct requests. Only the
-    requested terms are indexed, and the hits are written once so that
-    ranking reads them instead of recomputing them."""
-    entries = spread(_entries(spark, d))
-    searches = read_table(spark, d, "searches")
-    n_docs = _entries(spark, d).count()
-    requests = S.distinct_requests(searches)
+def _requested_postings(spark: SparkSession, d: str) -> DataFrame:
+    """Postings of the terms that searches ask for; no other term is indexed."""
+    requests = S.distinct_requests(read_table(spark, d, "searches"))
     wanted = requests.select("field", F.col("text").alias("term")).where(
         F.col("term").isNotNull())
-    postings = I.build_postings(entries, only=wanted)
+    return I.build_postings(spread(_entries(spark, d)), only=wanted)
+
+
+def _ranked_hits(spark: SparkSession, d: str) -> DataFrame:
+    """The ranked hits of all distinct requests. They are written once, so that
+    ranking reads them instead of recomputing them."""
+    requests = S.distinct_requests(read_table(spark, d, "searches"))
     hits_path = f"{new_work_dir(spark, 'search')}/hits"
-    S.hits(requests, postings).write.parquet(hits_path)
-    ranked = S.rank_hits(spark.read.parquet(hits_path), n_docs)
-    return entries, searches, ranked
+    S.hits(requests, _requested_postings(spark, d)).write.parquet(hits_path)
+    return S.rank_hits(spark.read.parquet(hits_path), _entries(spark, d).count())
 
 
 def term_search(spark: SparkSession, d: str) -> DataFrame:
     """Every document holding each requested term, in relevance order."""
-    entries, _, ranked = _search_inputs(spark, d)
+    ranked = _ranked_hits(spark, d)
     docs = _entries(spark, d).select("seq", "id", "content")
     return ranked.join(docs, "seq").select("field", "text", "rank", "seq", "id", "content")
 
 
 def term_rank(spark: SparkSession, d: str) -> DataFrame:
     """TF-IDF score and rank of every hit of every distinct request."""
-    _, _, ranked = _search_inputs(spark, d)
-    return ranked.select("field", "text", "seq", "score", "rank")
+    return _ranked_hits(spark, d).select("field", "text", "seq", "score", "rank")
 
 
 def term_hit_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -322,9 +322,11 @@ def term_hit_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def search_top_k(spark: SparkSession, d: str) -> DataFrame:
-    """Each request's best top_k hits."""
-    _, searches, ranked = _search_inputs(spark, d)
-    hits = S.top_k(searches, ranked)
+    """Each request's best top_k hits, from postings stored by strength."""
+    searches = read_table(spark, d, "searches")
+    index = RankedPostings(spark, f"{new_work_dir(spark, 'search_top_k')}/index")
+    index.write(_requested_postings(spark, d))
+    hits = S.top_k(searches, index.best(S.largest_k(searches), _entries(spark, d).count()))
     ids = _entries(spark, d).select("seq", "id")
     return hits.join(ids, "seq").select("query_id", "rank", "seq", "id", "score")
 
