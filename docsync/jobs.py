@@ -29,6 +29,7 @@ from docsync.plans import growing as G
 from docsync.plans import maintenance as MT
 from docsync.plans import sync as SY
 from docsync.plans import upkeep as U
+from docsync.plans.bucketed import BucketedTarget
 from docsync.plans.compaction import CompactedCorpus
 from docsync.session import checkpoint_root, new_work_dir
 from docsync.sources import bulk
@@ -373,11 +374,11 @@ def target_conform(spark: SparkSession, d: str) -> DataFrame:
 
 
 def keyed_upsert(spark: SparkSession, d: str) -> DataFrame:
-    """All corpus rows merged into the target by id, highest seq winning."""
-    env = _env(spark, d, "keyed_upsert")
-    target = env.target(MAIN_TARGET)
-    incoming = _entries(spark, d).where(C.valid_id())
-    target.append(incoming.withColumn("title", F.lit(None)), "entries")
+    """All corpus rows merged into the target by id, highest seq winning, and
+    published as a bucketed table, which later merges need not shuffle."""
+    work = new_work_dir(spark, "keyed_upsert")
+    target = BucketedTarget(spark, f"{MAIN_TARGET}_{work[-12:]}", work)
+    target.load(read_table(spark, d, "target_docs"), _entries(spark, d).where(C.valid_id()))
     return target.read()
 
 

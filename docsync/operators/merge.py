@@ -43,6 +43,26 @@ def upsert(target: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def latest(incoming: DataFrame) -> DataFrame:
+    """The row of each id with the greatest seq: (id, content, seq). Combined
+    map-side, like ``upsert``."""
+    order = F.struct(F.coalesce(F.col("seq"), F.lit(_MIN_SEQ)), F.col("content"))
+    return incoming.groupBy("id").agg(
+        F.max_by(F.struct("content", "seq"), order).alias("w")).select("id", "w.content", "w.seq")
+
+
+def upsert_latest(target: DataFrame, latest: DataFrame) -> DataFrame:
+    """``upsert`` as a join, for a target and ``latest`` rows that are both unique on
+    id: a target that is already partitioned by id stays where it is."""
+    old = target.select("id", F.struct("title", "content", "seq").alias("old"))
+    new = latest.select("id", F.struct(
+        F.lit(None).cast("string").alias("title"), "content", "seq").alias("new"))
+    kept = F.col("new").isNull() | (
+        F.col("old.seq") > F.coalesce(F.col("new.seq"), F.lit(_MIN_SEQ)))
+    winner = F.when(F.col("old").isNotNull() & kept, F.col("old")).otherwise(F.col("new"))
+    return old.join(new, "id", "full_outer").select("id", winner.alias("w")).select("id", "w.*")
+
+
 def latest_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """What is known of each id (``schemas.ID_STATE``) after more changes: the document
     and the delete with the greatest seq. Both are maxima, so changes may come in
