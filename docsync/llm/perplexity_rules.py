@@ -1,10 +1,10 @@
 """Quality rules: plain text statistics and n-gram perplexity bands.
 
 A modified Kneser-Ney model over runs of four characters is counted by Spark
-on the whole corpus. Characters rather than words keep the model small: runs
-rarer than ``LEAST_SHARE`` of all are left to the shorter runs, so the model
-never holds more than 1 / LEAST_SHARE runs of each length, however large the
-corpus. Each length is a sorted array of 64-bit hashes beside its values, which
+on the whole corpus. Characters rather than words keep the model small: rare runs
+are left to the shorter runs, so the model never holds more than 1 / LEAST_SHARE
+runs of each length, however large the corpus. Languages share that room by the
+square roots of their sizes, so that a rare language keeps its own runs too. Each length is a sorted array of 64-bit hashes beside its values, which
 tasks search for whole batches at once.
 
 Every document gets its bits per character. Each language has a lower and an
@@ -45,11 +45,9 @@ LEAST_SHARE = 2e-7
 BAND_WIDTH = 3.5
 LEAST_SPREAD = 0.04
 
-# Symbols are 7 bits: ASCII as it is, white space as one, and the bytes of
-# other characters in the place of the control characters.
-SYMBOL_BITS = 7
-_SYMBOLS = np.arange(256, dtype=np.uint32)
-_SYMBOLS[128:] &= 31
+# A symbol is the low half of a character's code point; white space counts as one.
+SYMBOL_BITS = 16
+_SYMBOLS = np.arange(256, dtype=np.uint64)
 _SYMBOLS[[9, 10, 11, 12, 13]] = 32
 
 _LINE_BYTES = np.ones(256, np.uint8)
@@ -95,22 +93,38 @@ def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def character_runs(texts: Texts) -> np.ndarray:
-    """The run of ORDER symbols that ends at each byte, as one number; each
-    text is preceded by spaces."""
+def symbols(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol of every character, and the bounds of texts among them."""
+    start = np.flatnonzero((texts.data & 0xC0) != 0x80)
+    found = _SYMBOLS[texts.data[start]]
+    wide = np.flatnonzero(found >= 0xC0)  # characters of two to four bytes
+    at = start[wide]
+    more = 1 + (found[wide] >= 0xE0) + (found[wide] >= 0xF0)
+    code = found[wide] & (np.uint64(0x3F) >> more.astype(np.uint64))
+    for k in (1, 2, 3):
+        here = more >= k
+        after = texts.data[np.minimum(at[here] + k, len(texts.data) - 1)]
+        code[here] = code[here] << np.uint64(6) | (after & 0x3F)
+    found[wide] = code & np.uint64((1 << SYMBOL_BITS) - 1)
+    return found, np.searchsorted(start, texts.offsets)
+
+
+def character_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The run of ORDER symbols that ends at each character, as one number, and
+    the bounds of texts; each text is preceded by spaces."""
     pad = ORDER - 1
-    size = np.diff(texts.offsets)
-    symbols = np.full(len(texts.data) + pad * len(texts), 32, np.uint32)
-    place = np.arange(len(texts.data)) + np.repeat(pad * np.arange(len(texts)), size)
-    symbols[place + pad] = _SYMBOLS[texts.data]
-    runs = np.zeros(max(0, len(symbols) - pad), np.uint32)
+    found, bounds = symbols(texts)
+    padded = np.full(len(found) + pad * len(texts), 32, np.uint64)
+    place = np.arange(len(found)) + np.repeat(pad * np.arange(len(texts)), np.diff(bounds))
+    padded[place + pad] = found
+    runs = np.zeros(max(0, len(padded) - pad), np.uint64)
     for k in range(ORDER):
-        runs = (runs << np.uint32(SYMBOL_BITS)) | symbols[k : k + len(runs)]
-    return runs[place]
+        runs = (runs << np.uint64(SYMBOL_BITS)) | padded[k : k + len(runs)]
+    return runs[place], bounds
 
 
 def count_runs(documents: DataFrame) -> DataFrame:
-    """Occurrences of every run of ORDER symbols in ``text``: (run, n)."""
+    """Occurrences of every run of ORDER symbols in ``text``: (lang, run, n)."""
 
     def merged(parts):
         run = np.concatenate([x for x, _ in parts])
@@ -119,18 +133,29 @@ def count_runs(documents: DataFrame) -> DataFrame:
         return run, np.bincount(which, n).astype(np.int64)
 
     def count(batches):
-        parts: list = []
+        parts: dict[str, list] = {}
         for texts in text_slices(batches):
-            parts.append(np.unique(character_runs(texts), return_counts=True))
-            if len(parts) == 32:
-                parts = [merged(parts)]
-        if parts:
-            run, n = merged(parts)
-            yield pa.RecordBatch.from_arrays([pa.array(run.astype(np.int64)), pa.array(n)],
-                                             names=["run", "n"])
-
-    rows = documents.select("text").mapInArrow(count, "run long, n long")
-    return rows.groupBy("run").agg(F.sum("n").alias("n"))
+            run, bounds = character_runs(texts)
+            langs = texts.rows.column("lang").dictionary_encode()
+            of_run = np.repeat(langs.indices.to_numpy(), np.diff(bounds))
+            names = langs.dictionary.to_pylist()
+            if len(names) > 1:
+                run = run[np.argsort(of_run, kind="stable")]
+            cuts = np.cumsum(np.bincount(of_run, minlength=len(names)))[:-1]
+            for lang, own in zip(names, np.split(run, cuts)):
+                known = parts.setdefault(lang, [])
+                known.append(np.unique(own, return_counts=True))
+                if len(known) == 32:
+                    parts[lang] = [merged(known)]
+        for lang, known in parts.items():
+            run, n = merged(known)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(run), pa.string()), pa.array(run.view(np.int64)), pa.array(n)],
+                names=["lang", "run", "n"])
+
+    rows = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
+    rows = rows.mapInArrow(count, "lang string, run long, n long")
+    return rows.groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -146,14 +171,14 @@ class CharacterModel:
         out = np.full(len(run), float(SYMBOL_BITS), np.float32)
         left = np.arange(len(run))
         for order in range(len(self.runs), 0, -1):
-            part = run[left] & np.uint32((1 << SYMBOL_BITS * order) - 1)
+            part = run[left] & np.uint64((1 << SYMBOL_BITS * order) - 1)
             value, found = _looked_up(self.runs[order - 1], part)
             gone = left[found]
             out[gone] += value[found] - SYMBOL_BITS
             left, part = left[~found], part[~found]
             if not len(left):
                 break
-            value, found = _looked_up(self.contexts[order - 1], part >> np.uint32(SYMBOL_BITS))
+            value, found = _looked_up(self.contexts[order - 1], part >> np.uint64(SYMBOL_BITS))
             out[left] += np.where(found, value, 0)
         return out
 
@@ -173,6 +198,15 @@ def _hash_array(key: np.ndarray, probability: np.ndarray) -> tuple[np.ndarray, n
     return hashes[order], -np.log2(np.maximum(probability[order], 1e-12)).astype(np.float32)
 
 
+def _frequent(counts: DataFrame, least_share: float) -> DataFrame:
+    """Runs that are frequent in a language: at most 1 / least_share, dealt to the
+    languages in proportion to the square roots of their sizes."""
+    sizes = counts.groupBy("lang").agg(F.sqrt(F.sum("n")).alias("root"))
+    roots = sizes.agg(F.sum("root")).first()[0] or 0
+    least = F.col("root") * (roots * least_share)
+    return counts.join(sizes, "lang").where(F.col("n") >= least).select("run").distinct()
+
+
 def fit_character_model(documents: DataFrame, least_share: float = LEAST_SHARE) -> CharacterModel:
     """Modified Kneser-Ney estimates from the ``text`` of all documents.
 
@@ -182,28 +216,29 @@ def fit_character_model(documents: DataFrame, least_share: float = LEAST_SHARE)
     spark = documents.sparkSession
     path = f"{new_work_dir(spark, 'character-runs')}/counts"
     count_runs(documents).write.parquet(path)
-    tables = {ORDER: spark.read.parquet(path)}
+    by_lang = {ORDER: spark.read.parquet(path)}
+    tables = {ORDER: by_lang[ORDER].groupBy("run").agg(F.sum("n").alias("n"))}
     for order in range(ORDER - 1, 0, -1):  # shorter runs count the symbols seen before them
-        shorter = F.col("run").bitwiseAND((1 << SYMBOL_BITS * order) - 1)
-        tables[order] = tables[order + 1].groupBy(shorter.alias("run")).agg(F.count("*").alias("n"))
+        shorter = F.col("run").bitwiseAND((1 << SYMBOL_BITS * order) - 1).alias("run")
+        tables[order] = tables[order + 1].groupBy(shorter).agg(F.count("*").alias("n"))
+        by_lang[order] = by_lang[order + 1].groupBy("lang", shorter).agg(F.count("*").alias("n"))
     runs, contexts = [], []
     lower = None
     for order in range(1, ORDER + 1):
-        context = F.shiftright("run", SYMBOL_BITS)
+        context = F.shiftrightunsigned("run", SYMBOL_BITS)
         table = tables[order].withColumn("context", context)
         few = [F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
-        total, *of = table.agg(F.sum("n"), *few).first()
-        discount = _discounts(of)
+        discount = _discounts(list(table.agg(*few).first()))
         sizes = table.groupBy("context").agg(F.sum("n").alias("size"))
-        kept = table.where(F.col("n") >= (total or 0) * least_share).join(sizes, "context")
-        got = kept.select("run", "context", "n", "size").toArrow()
+        kept = table.join(_frequent(by_lang[order], least_share), "run", "left_semi")
+        got = kept.join(sizes, "context").select("run", "context", "n", "size").toArrow()
         run, where, n, size = (got.column(k).to_numpy() for k in range(4))
         share = (n - discount[np.minimum(n, 3).astype(int)]) / np.maximum(size, 1)
         place, which = np.unique(where, return_inverse=True)
         rest = 1 - np.bincount(which, share, minlength=len(place))
         below = np.full(len(run), 2.0**-SYMBOL_BITS)
         if lower is not None:
-            below = 2.0 ** -lower.bits((run & ((1 << SYMBOL_BITS * (order - 1)) - 1)).astype(np.uint32))
+            below = 2.0 ** -lower.bits(run.view(np.uint64)).astype(np.float64)
         runs.append(_hash_array(run, share + rest[which] * below))
         contexts.append(_hash_array(place, rest))
         lower = CharacterModel(runs, contexts)
@@ -230,10 +265,11 @@ def measure(documents: DataFrame, model: CharacterModel) -> DataFrame:
     def run(batches):
         for texts in text_slices(batches):
             found = text_statistics(texts)
-            bits = sums(shared.value.bits(character_runs(texts)).astype(np.float64), texts.offsets)
+            runs, bounds = character_runs(texts)
+            bits = sums(shared.value.bits(runs).astype(np.float64), bounds)
             columns = [texts.rows.column(f.name) for f in kept]
             columns += [pa.array(found[n].astype(np.int64)) for n in names]
-            columns.append(pa.array(bits / np.maximum(np.diff(texts.offsets), 1)))
+            columns.append(pa.array(bits / np.maximum(np.diff(bounds), 1)))
             yield pa.RecordBatch.from_arrays(columns, names=[*(f.name for f in kept), *names, "bits"])
 
     schema = ", ".join(
