@@ -214,14 +214,22 @@ def fit_character_model(documents: DataFrame, least_share: float = LEAST_SHARE)
     Spark driver, which turns them into arrays.
     """
     spark = documents.sparkSession
-    path = f"{new_work_dir(spark, 'character-runs')}/counts"
-    count_runs(documents).write.parquet(path)
-    by_lang = {ORDER: spark.read.parquet(path)}
-    tables = {ORDER: by_lang[ORDER].groupBy("run").agg(F.sum("n").alias("n"))}
+    work = new_work_dir(spark, "character-runs")
+
+    def stored(name: str, counts: DataFrame) -> DataFrame:
+        """Each table is built from the one before, so it is worked out only once."""
+        counts.write.parquet(f"{work}/{name}")
+        return spark.read.schema(counts.schema).parquet(f"{work}/{name}")
+
+    by_lang = {ORDER: stored(f"languages-{ORDER}", count_runs(documents))}
+    total = by_lang[ORDER].groupBy("run").agg(F.sum("n").alias("n"))
+    tables = {ORDER: stored(f"all-{ORDER}", total)}
     for order in range(ORDER - 1, 0, -1):  # shorter runs count the symbols seen before them
         shorter = F.col("run").bitwiseAND((1 << SYMBOL_BITS * order) - 1).alias("run")
-        tables[order] = tables[order + 1].groupBy(shorter).agg(F.count("*").alias("n"))
-        by_lang[order] = by_lang[order + 1].groupBy("lang", shorter).agg(F.count("*").alias("n"))
+        fewer = tables[order + 1].groupBy(shorter).agg(F.count("*").alias("n"))
+        tables[order] = stored(f"all-{order}", fewer)
+        fewer = by_lang[order + 1].groupBy("lang", shorter).agg(F.count("*").alias("n"))
+        by_lang[order] = stored(f"languages-{order}", fewer)
     runs, contexts = [], []
     lower = None
     for order in range(1, ORDER + 1):
