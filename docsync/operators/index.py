@@ -44,28 +44,26 @@ def content_token_rows(analyzed: DataFrame) -> DataFrame:
 def content_postings(analyzed: DataFrame) -> DataFrame:
     """Postings of field content from analyzed documents.
 
-    Tokens of one document sit in one task, so the partial aggregation before
-    the shuffle already folds repeated terms of a document into one row."""
-    return _aggregate_tokens(content_token_rows(analyzed))
-
-
-def _aggregate_tokens(rows: DataFrame) -> DataFrame:
-    return (
-        rows
-        .groupBy("term", "seq", "doc_len")
-        .agg(
-            F.count("*").cast("int").alias("tf"),
-            F.array_sort(F.collect_list("pos")).alias("positions"),
-        )
-        .select(
-            F.lit(CONTENT).alias("field"),
-            "term",
-            "seq",
-            "tf",
-            F.col("doc_len").cast("int").alias("doc_len"),
-            "positions",
-        )
-    )
+    They are formed inside each document's row, so no posting is shuffled: the tokens are
+    sorted, and each run of equal tokens becomes one posting."""
+    tokens = F.transform("tokens", lambda t, i: F.struct(t.alias("term"), i.alias("pos")))
+    staged = analyzed.select("seq", F.size("tokens").alias("doc_len"), F.sort_array(tokens).alias("__s"))
+    starts = F.filter(
+        F.transform("__s", lambda x, i: F.when(
+            (i == 0) | (x["term"] != F.get("__s", i - 1)["term"]), i)),
+        lambda i: i.isNotNull())
+
+    def posting(start, n):
+        end = F.coalesce(F.get("__starts", n + 1), F.size("__s"))
+        positions = F.transform(F.sequence(start, end - 1), lambda i: F.get("__s", i)["pos"])
+        return F.struct(F.get("__s", start)["term"].alias("term"), positions.alias("positions"))
+
+    # The outer form has the same reason as in ``content_token_rows``.
+    rows = staged.withColumn("__starts", starts).select(
+        "seq", "doc_len", F.explode_outer(F.transform("__starts", posting)).alias("p"))
+    return rows.where(F.col("p").isNotNull()).select(
+        F.lit(CONTENT).alias("field"), "p.term", "seq", F.size("p.positions").alias("tf"), "doc_len",
+        "p.positions")
 
 
 def id_postings(entries: DataFrame, id_col: str = ID) -> DataFrame:
@@ -85,23 +83,15 @@ def build_postings(entries: DataFrame, fields: tuple[str, ...] = (CONTENT, ID),
                    only: DataFrame | None = None) -> DataFrame:
     """Postings of the given fields, as one DataFrame.
 
-    ``only`` (field, term) restricts them to some terms: the token rows are
-    semi-joined with it before the per-document aggregation, so only the
-    wanted terms are shuffled. AQE broadcasts ``only`` when it is small."""
+    ``only`` (field, term) restricts them to some terms. AQE broadcasts it when it is small."""
     parts = []
     if CONTENT in fields:
-        if only is None:
-            parts.append(content_postings(analyze(entries)))
-        else:
-            wanted = only.where(F.col("field") == CONTENT).select("term").distinct()
-            rows = content_token_rows(analyze(entries)).join(wanted, "term", "left_semi")
-            parts.append(_aggregate_tokens(rows))
+        parts.append(content_postings(analyze(entries)))
     if ID in fields:
-        ids = id_postings(entries)
-        if only is not None:
-            ids = ids.join(only.where(F.col("field") == ID).select("term").distinct(), "term",
-                           "left_semi")
-        parts.append(ids)
+        parts.append(id_postings(entries))
+    if only is not None:
+        parts = [p.join(only.select("field", "term").distinct(), ["field", "term"], "left_semi").select(*p.columns)
+                 for p in parts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

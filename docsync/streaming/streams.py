@@ -13,6 +13,7 @@ from docsync.operators import merge as M
 from docsync.operators import synclog as L
 from docsync.plans import maintenance as MT
 from docsync.sources.snapshots import AppendTable, LiveTable, SnapshotStore
+from docsync.sources.tables import spread
 
 
 def _run(writer, available_now: bool = True) -> StreamingQuery:
@@ -89,7 +90,7 @@ def index_stream(entries: DataFrame, index: AppendTable, checkpoint: str,
     the whole corpus; a replayed epoch overwrites its own postings."""
 
     def append_batch(batch: DataFrame, epoch: int) -> None:
-        index.append(I.build_postings(batch), f"epoch-{epoch}")
+        index.append(I.build_postings(spread(batch)), f"epoch-{epoch}")
 
     writer = entries.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
