@@ -29,7 +29,7 @@ def streaming_sync(spark: SparkSession, d: str) -> DataFrame:
     target = LiveTable(spark, f"{work}/targets/{MAIN_TARGET}", schemas.TARGET,
                        table_path(d, "target_docs"), combine=M.upsert)
     rejects = AppendTable(spark, f"{work}/rejects", schemas.REJECTS)
-    stream = read_stream(spark, d, "entries", max_files_per_trigger=1)
+    stream = read_stream(spark, d, "entries")
     ST.await_all(ST.sync_stream(stream, target, rejects, f"{work}/checkpoint"))
     return target.read()
 
@@ -39,7 +39,7 @@ def streaming_changes(spark: SparkSession, d: str) -> DataFrame:
     work = new_work_dir(spark, "streaming_changes")
     state = LiveTable(spark, f"{work}/state", schemas.ID_STATE, combine=M.latest_changes)
     rejects = AppendTable(spark, f"{work}/rejects", schemas.REJECTS)
-    stream = read_stream(spark, d, "changes", max_files_per_trigger=1)
+    stream = read_stream(spark, d, "changes")
     ST.await_all(ST.change_stream(stream, state, rejects, f"{work}/checkpoint"))
     return M.undeleted(state.read())
 
@@ -48,7 +48,7 @@ def streaming_index(spark: SparkSession, d: str) -> DataFrame:
     """The postings appended for every arriving corpus document."""
     work = new_work_dir(spark, "streaming_index")
     index = AppendTable(spark, f"{work}/index", schemas.POSTINGS)
-    stream = read_stream(spark, d, "entries", max_files_per_trigger=1)
+    stream = read_stream(spark, d, "entries")
     ST.await_all(ST.index_stream(stream, index, f"{work}/checkpoint"))
     return index.read()
 
@@ -71,7 +71,7 @@ def streaming_watermark(spark: SparkSession, d: str) -> DataFrame:
     work = new_work_dir(spark, "streaming_watermark")
     log = AppendTable(spark, f"{work}/log", schemas.SYNC_LOG)
     cursors = SnapshotStore(spark, f"{work}/cursors", schemas.CURSORS)
-    stream = read_stream(spark, d, "sync_runs", max_files_per_trigger=1)
+    stream = read_stream(spark, d, "sync_runs")
     jobs = read_table(spark, d, "sync_jobs")
     ST.await_all(ST.watermark_stream(stream, log, cursors, jobs, f"{work}/checkpoint"))
     return cursors.read()
@@ -82,7 +82,7 @@ def streaming_remove(spark: SparkSession, d: str) -> DataFrame:
     work = new_work_dir(spark, "streaming_remove")
     coll = MT.Collection.open(spark, work, corpus_base=table_path(d, "entries"))
     coll.index.replace(I.build_postings(spread(read_table(spark, d, "entries"))))
-    stream = read_stream(spark, d, "removals", max_files_per_trigger=1)
+    stream = read_stream(spark, d, "removals")
     ST.await_all(ST.remove_stream(stream, coll, f"{work}/checkpoint"))
     MT.compact(coll)
     return coll.corpus.read()
@@ -92,7 +92,7 @@ def streaming_daily_intake(spark: SparkSession, d: str) -> DataFrame:
     """Documents per day written, counted as the corpus arrives."""
     work = new_work_dir(spark, "streaming_daily_intake")
     counts = AppendTable(spark, f"{work}/counts", schemas.DAILY_COUNTS)
-    stream = read_stream(spark, d, "entries", max_files_per_trigger=1)
+    stream = read_stream(spark, d, "entries")
     ST.await_all(ST.daily_intake_stream(stream, counts, f"{work}/checkpoint"))
     return ST.latest_daily_counts(counts.read()).select(
         "day", F.col("n_docs").cast("long").alias("n_docs")
