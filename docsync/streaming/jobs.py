@@ -60,7 +60,7 @@ def streaming_search(spark: SparkSession, d: str) -> DataFrame:
     best_path = f"{work}/best_hits"
     ST.best_hits(I.build_postings(spread(entries))).write.parquet(best_path)
     answers = AppendTable(spark, f"{work}/answers", schemas.ANSWERS)
-    stream = read_stream(spark, d, "searches", max_files_per_trigger=1)
+    stream = read_stream(spark, d, "searches")
     ST.await_all(ST.search_stream(stream, spark.read.parquet(best_path),
                                   entries.select("seq", "id"), answers, f"{work}/checkpoint"))
     return answers.read().dropDuplicates(["query_id"])
