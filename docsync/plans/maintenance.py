@@ -19,6 +19,10 @@ from docsync.operators.ordered import ordinal
 from docsync.sources.snapshots import AppendTable, LiveTable, path_exists
 
 
+# About 100 MB in memory.
+BROADCAST_SEQS = 2_000_000
+
+
 @dataclass
 class Collection:
     """A corpus and its index, stored under one folder, with tombstones.
@@ -48,10 +52,20 @@ class Collection:
                            schemas.TOMBSTONES)
 
     def live_corpus(self) -> DataFrame:
-        return self.corpus.read().join(self.tombstones().read(), "seq", "left_anti")
+        return self._living(self.corpus.read())
 
     def live_index(self) -> DataFrame:
-        return self.index.read().join(self.tombstones().read(), "seq", "left_anti")
+        return self._living(self.index.read())
+
+    def _living(self, rows: DataFrame) -> DataFrame:
+        """The rows of documents that are not deleted. Up to ``BROADCAST_SEQS`` deleted
+        seqs go to every task, so that the other rows need no shuffle."""
+        tombstones = self.tombstones()
+        if not tombstones.batches():
+            return rows
+        gone = tombstones.read()
+        few = gone.count() <= BROADCAST_SEQS
+        return rows.join(F.broadcast(gone) if few else gone, "seq", "left_anti").select(*rows.columns)
 
 
 def new_documents(submissions: DataFrame, first_seq: int) -> DataFrame:
@@ -126,12 +140,14 @@ def mark_deleted(coll: Collection, ids: DataFrame, key: str) -> None:
     coll.tombstones().append(gone, key)
 
 
-def compact(coll: Collection) -> None:
-    """Rewrite the corpus and the index without the tombstoned documents.
+def compact(coll: Collection) -> tuple[int, int]:
+    """Rewrite the corpus and the index without the tombstoned documents, and
+    return the snapshot versions of both.
     The index goes first, while the tombstones still apply to it; the new
     corpus snapshot then starts with no tombstones."""
-    coll.index.replace(coll.live_index())
-    coll.corpus.replace(coll.live_corpus())
+    v_index = coll.index.replace(coll.live_index())
+    v_corpus = coll.corpus.replace(coll.live_corpus())
+    return v_corpus, v_index
 
 
 def clear(coll: Collection) -> None:
