@@ -8,6 +8,7 @@ sync design: source deletes do not reach the target.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,16 +119,8 @@ def delete_documents(coll: Collection, ids: DataFrame) -> tuple[int, int]:
     """Delete every document whose id equals one of ``ids`` exactly, with its
     postings. Null ids match nothing; repeated ids act once. Returns the
     snapshot versions of the corpus and the index."""
-    wanted = ids.where(F.col("id").isNotNull()).select("id").distinct()
-    corpus = coll.live_corpus()
-    gone = corpus.join(wanted, "id", "left_semi").select("seq")
-    survivors = corpus.join(wanted, "id", "left_anti")
-    postings = coll.live_index().join(gone, "seq", "left_anti")
-    # Both new versions are computed from the old ones before either is
-    # published: the index first, so the deleted seqs are still readable.
-    v_index = coll.index.replace(postings)
-    v_corpus = coll.corpus.replace(survivors)
-    return v_corpus, v_index
+    mark_deleted(coll, ids, f"delete-{uuid.uuid4().hex[:12]}")
+    return compact(coll)
 
 
 def mark_deleted(coll: Collection, ids: DataFrame, key: str) -> None:
