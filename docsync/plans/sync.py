@@ -156,9 +156,10 @@ class CorpusTerms:
     def terms_above(self, cursor: str | None) -> DataFrame:
         return terms_above_cursor(self.doc_terms, cursor)
 
-    def first_terms(self, cursor: str | None) -> DataFrame:
-        """seq, id, first_term of documents with a term above the cursor."""
-        return first_terms(self.doc_terms, cursor).where(F.col("first_term").isNotNull()).select(
+    def first_terms(self, cursor: str | None, last_term: str) -> DataFrame:
+        """seq, id, first_term of documents whose least term above the cursor is
+        at most ``last_term``."""
+        return first_terms(self.doc_terms, cursor).where(F.col("first_term") <= F.lit(last_term)).select(
             "seq", "id", "first_term")
 
     def termless(self) -> DataFrame:
@@ -175,7 +176,10 @@ class IndexTerms:
     from the corpus."""
 
     def __init__(self, postings: DataFrame, corpus: DataFrame):
-        self.postings = postings.where(F.col("field") == I.CONTENT).select("term", "seq")
+        content = postings.where(F.col("field") == I.CONTENT)
+        self.postings = content.select("term", "seq")
+        # Every document with a term has one posting that holds its first token.
+        self.with_terms = content.where(F.get("positions", F.lit(0)) == 0).select("seq")
         self.corpus = corpus.select("seq", "id")
 
     def _above(self, cursor: str | None) -> DataFrame:
@@ -185,12 +189,14 @@ class IndexTerms:
     def terms_above(self, cursor: str | None) -> DataFrame:
         return self._above(cursor).groupBy("term").agg(F.count("*").alias("doc_freq"))
 
-    def first_terms(self, cursor: str | None) -> DataFrame:
-        first = self._above(cursor).groupBy("seq").agg(F.min("term").alias("first_term"))
+    def first_terms(self, cursor: str | None, last_term: str) -> DataFrame:
+        """As ``CorpusTerms.first_terms``. Postings above ``last_term`` are not read."""
+        taken = self._above(cursor).where(F.col("term") <= F.lit(last_term))
+        first = taken.groupBy("seq").agg(F.min("term").alias("first_term"))
         return first.join(self.corpus, "seq").select("seq", "id", "first_term")
 
     def termless(self) -> DataFrame:
-        return self.corpus.join(self.postings.select("seq"), "seq", "left_anti")
+        return self.corpus.join(self.with_terms, "seq", "left_anti")
 
 
 def _source(terms) -> CorpusTerms | IndexTerms:
@@ -213,8 +219,7 @@ def sent_documents(doc_terms, cursor: str | None, batches: DataFrame,
     """Documents a run sends: seq, id, first_term, batch_id, reason (null
     when accepted). The batch is found by an equi-join on the first term;
     AQE splits the partitions of hot first terms."""
-    docs = _source(doc_terms).first_terms(cursor).where(
-        F.col("first_term") <= F.lit(last_term))
+    docs = _source(doc_terms).first_terms(cursor, last_term)
     joined = docs.join(
         batches.select(F.col("term").alias("first_term"), "batch_id"), "first_term"
     )

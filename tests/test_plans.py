@@ -77,3 +77,14 @@ def test_positions_in_groups_need_no_second_shuffle(spark):
     plan = res._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"windowspecdefinition\(__rid#\d+, ", plan)
     assert {tuple(r) for r in res.collect()} == {(g, k, k + 1) for g, k in rows}
+
+
+def test_index_terms_read_only_the_terms_of_a_run(spark, work):
+    rows = [(1, "a", "ant zebra"), (2, "b", "yak"), (3, "c", "the"), (4, "d", "bee bee ant")]
+    corpus = entries_df(spark, rows)
+    I.write_postings(corpus, f"{work}/index")
+    terms = SY.IndexTerms(I.read_postings(spark, f"{work}/index"), corpus)
+    first = terms.first_terms("ant", "bee")
+    assert "LessThanOrEqual(term,bee)" in first._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in first.collect()] == [(4, "d", "bee")]
+    assert [r.seq for r in terms.termless().collect()] == [3]
