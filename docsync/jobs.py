@@ -572,27 +572,21 @@ def sync_backlog(spark: SparkSession, d: str) -> DataFrame:
     # One row per configured job: computed once and reused by every join.
     cursor_rows = L.cursors(read_table(spark, d, "sync_runs"), jobs).join(jobs, "job").collect()
     cursors = spark.createDataFrame(cursor_rows, "job string, cursor string, batch_size int")
-    doc_terms = _doc_terms(spark, d)
-    stats = SY.terms_above_cursor(doc_terms, None)
+    stats = SY.terms_with_last(_doc_terms(spark, d))
+    numbered = running_totals(stats, ["term"], "doc_freq", out="offset")
     # A null cursor keeps every term.
-    per_job = stats.join(
-        cursors,
-        F.col("cursor").isNull() | (F.col("term") > F.col("cursor")),
-    ).select("job", "batch_size", "term", "doc_freq")
-    numbered = running_totals(per_job, ["term"], "doc_freq", group_by=["job"], agg="sum",
-                                out="offset")
-    per = numbered.groupBy("job").agg(
+    per_job = numbered.join(cursors, F.col("cursor").isNull() | (F.col("term") > F.col("cursor")))
+    starts = per_job.groupBy("job").agg(F.min("offset").alias("start"))
+    batch = F.floor((F.col("offset") - F.col("start")) / F.col("batch_size"))
+    # A document has a term above the cursor if its last term is.
+    per = per_job.join(starts, "job").groupBy("job").agg(
         F.count("*").alias("n_terms"),
         F.sum("doc_freq").alias("n_postings"),
-        F.count_distinct(F.floor(F.col("offset") / F.col("batch_size"))).alias("n_batches"),
+        F.count_distinct(batch).alias("n_batches"),
+        F.sum("n_last").alias("n_docs"),
     )
-    tops = doc_terms.select(F.array_max("terms").alias("top")).where(F.col("top").isNotNull())
-    docs = tops.join(
-        cursors.select("job", "cursor"),
-        F.col("cursor").isNull() | (F.col("top") > F.col("cursor")),
-    ).groupBy("job").agg(F.count("*").alias("n_docs"))
     zero = F.lit(0).cast("long")
-    return cursors.join(per, "job", "left").join(docs, "job", "left").select(
+    return cursors.join(per, "job", "left").select(
         "job", "cursor",
         F.coalesce("n_terms", zero).alias("n_terms"),
         F.coalesce(F.col("n_postings").cast("long"), zero).alias("n_postings"),

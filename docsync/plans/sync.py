@@ -137,6 +137,16 @@ def terms_above_cursor(doc_terms: DataFrame, cursor: str | None) -> DataFrame:
     )
 
 
+def terms_with_last(doc_terms: DataFrame) -> DataFrame:
+    """Content terms with their doc_freq, and n_last: the documents whose
+    last term, in term order, it is. The corpus is read once for both."""
+    marked = F.transform("terms", lambda t, i: F.struct(
+        t.alias("term"), (i == F.size("terms") - 1).alias("last")))
+    return doc_terms.select(F.explode_outer(marked).alias("t")).where(F.col("t").isNotNull()).groupBy(
+        F.col("t.term").alias("term")).agg(
+        F.count("*").alias("doc_freq"), F.count_if("t.last").alias("n_last"))
+
+
 def first_terms(doc_terms: DataFrame, cursor: str | None) -> DataFrame:
     """Per document: seq, id, first_term (least term above the cursor, null
     if none) and has_terms. Computed inside each row, with no shuffle."""
@@ -410,7 +420,7 @@ def clear_target(env: SyncEnv, target_name: str, jobs: dict[str, JobSettings]) -
 
 __all__ = [
     "JobSettings", "SyncEnv", "SyncLog", "RunResult", "run", "run_until_done",
-    "clear_target", "document_terms", "terms_above_cursor", "first_terms", "CorpusTerms",
+    "clear_target", "document_terms", "terms_above_cursor", "terms_with_last", "first_terms", "CorpusTerms",
     "IndexTerms",
     "plan_batches", "sent_documents", "job_settings",
 ]

@@ -485,3 +485,9 @@ def test_a_stopped_delete_hides_the_documents_and_their_postings(spark, work, mo
         MT.delete_documents(coll, spark.createDataFrame([("a",)], "id string"))
     assert coll.live_corpus().where("id = 'a'").isEmpty()
     assert not coll.live_corpus().isEmpty()
+
+
+def test_last_terms_count_the_documents_above_a_cursor(spark):
+    documents = SY.document_terms(entries_df(spark, [(1, "a", "bee ant"), (2, "b", "bee"), (3, "c", "the"), (4, "d", "ant")]))
+    got = {tuple(r) for r in SY.terms_with_last(documents).collect()}
+    assert got == {("ant", 2, 1), ("bee", 2, 2)}
