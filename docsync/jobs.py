@@ -660,7 +660,7 @@ def nightly_cycle(spark: SparkSession, d: str) -> DataFrame:
 def sync_all_jobs(spark: SparkSession, d: str) -> DataFrame:
     """One incremental run of every configured job into its own target."""
     env = _env(spark, d, "sync_all_jobs")
-    entries = spread(_entries(spark, d))
+    entries = SY.analyzed_corpus(spread(_entries(spark, d)), env.scratch("documents"))
     doc_terms = _written_index_terms(spark, env, entries)
     settings = _settings(spark, d)
     for s in sorted(settings.values(), key=lambda s: s.job):

@@ -121,6 +121,17 @@ def document_terms(entries: DataFrame) -> DataFrame:
     return analyzed.select("seq", "id", F.array_sort(F.array_distinct("tokens")).alias("terms"))
 
 
+def analyzed_corpus(entries: DataFrame, path: str) -> DataFrame:
+    """Write seq, id, content and the distinct content terms of each document to ``path``
+    and read them from there. A run finds all that it sends of a document in such a row,
+    so that neither terms nor contents are shuffled."""
+    analyzed = I.analyze(entries, keep=("seq", "id", "content"))
+    terms = F.array_sort(F.array_distinct("tokens")).alias("terms")
+    analyzed.select("seq", "id", "content", terms).write.mode("overwrite").option(
+        "compression", "zstd").parquet(path)
+    return entries.sparkSession.read.parquet(path)
+
+
 def _above(cursor: str | None):
     if cursor is None:
         return F.col("terms")
@@ -157,8 +168,8 @@ def first_terms(doc_terms: DataFrame, cursor: str | None) -> DataFrame:
 
 
 class CorpusTerms:
-    """Content terms taken from per-document term arrays (seq, id, terms),
-    as built by ``document_terms`` from the corpus."""
+    """Content terms taken from per-document term arrays (seq, id, terms), as built by
+    ``document_terms`` from the corpus, or with contents by ``analyzed_corpus``."""
 
     def __init__(self, doc_terms: DataFrame):
         self.doc_terms = doc_terms
@@ -175,6 +186,15 @@ class CorpusTerms:
     def termless(self) -> DataFrame:
         return first_terms(self.doc_terms, None).where(~F.col("has_terms")).select("seq", "id")
 
+    def accepted(self, cursor: str | None, after: str | None, last: str | None) -> DataFrame | None:
+        """seq, id and content of the accepted documents whose least term above the cursor
+        is above ``after`` and at most ``last``; None if the contents are not at hand."""
+        if "content" not in self.doc_terms.columns:
+            return None
+        first = F.array_min(_above(cursor))
+        taken = (first > F.lit(after)) & (first <= F.lit(last)) & M.reject_reason("id").isNull()
+        return self.doc_terms.where(taken).select("seq", "id", "content")
+
 
 class IndexTerms:
     """Content terms taken from a written index (see ``index.write_postings``)
@@ -183,7 +203,11 @@ class IndexTerms:
     The index files are sorted by term, so ``term > cursor`` is pushed into
     the scan and skips the files below the cursor: an incremental run reads
     the postings it still has to send, not the corpus. Only (seq, id) is read
-    from the corpus."""
+    from the corpus.
+
+    For runs that send much of the corpus, ``corpus`` should be an ``analyzed_corpus``.
+    Each document's first term then comes from its own row, and not from a shuffle
+    of all postings."""
 
     def __init__(self, postings: DataFrame, corpus: DataFrame):
         content = postings.where(F.col("field") == I.CONTENT)
@@ -191,6 +215,7 @@ class IndexTerms:
         # Every document with a term has one posting that holds its first token.
         self.with_terms = content.where(F.get("positions", F.lit(0)) == 0).select("seq")
         self.corpus = corpus.select("seq", "id")
+        self.documents = CorpusTerms(corpus) if "terms" in corpus.columns else None
 
     def _above(self, cursor: str | None) -> DataFrame:
         return self.postings if cursor is None else self.postings.where(
@@ -201,13 +226,20 @@ class IndexTerms:
 
     def first_terms(self, cursor: str | None, last_term: str) -> DataFrame:
         """As ``CorpusTerms.first_terms``. Postings above ``last_term`` are not read."""
+        if self.documents is not None:
+            return self.documents.first_terms(cursor, last_term)
         taken = self._above(cursor).where(F.col("term") <= F.lit(last_term))
         first = taken.groupBy("seq").agg(F.min("term").alias("first_term"))
         return first.join(self.corpus, "seq").select("seq", "id", "first_term")
 
     def termless(self) -> DataFrame:
+        if self.documents is not None:
+            return self.documents.termless()
         return self.corpus.join(self.with_terms, "seq", "left_anti")
 
+    def accepted(self, cursor: str | None, after: str | None, last: str | None) -> DataFrame | None:
+        return None if self.documents is None else self.documents.accepted(cursor, after, last)
+
 
 def _source(terms) -> CorpusTerms | IndexTerms:
     return terms if isinstance(terms, (CorpusTerms, IndexTerms)) else CorpusTerms(terms)
@@ -291,10 +323,8 @@ def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = Fa
     if full:
         cursor = None
     if doc_terms is None:
-        # Analyze once: every later step reads the compact per-document terms.
-        terms_path = env.scratch(f"{settings.job}-{run_id}-doc-terms")
-        document_terms(entries).write.mode("overwrite").parquet(terms_path)
-        doc_terms = spark.read.parquet(terms_path)
+        # Analyze once: every later step reads what was written here.
+        doc_terms = analyzed_corpus(entries, env.scratch(f"{settings.job}-{run_id}-documents"))
     source = _source(doc_terms)
 
     batches_path = env.scratch(f"{settings.job}-{run_id}-batches")
@@ -344,11 +374,14 @@ def run(env: SyncEnv, entries: DataFrame, settings: JobSettings, full: bool = Fa
         try:
             if before_write is not None:
                 before_write(part)
-            # Content is fetched only for the accepted documents.
-            accepted = documents.where("accepted").select("seq", "id")
+            after, last = part.agg(F.min("low_term"), F.max("high_term")).first()
+            accepted = source.accepted(cursor, after, last)
+            if accepted is None:
+                # Content is fetched only for the accepted documents.
+                accepted = documents.where("accepted").select("seq", "id").join(
+                    entries.select("seq", "content"), "seq")
             env.target(settings.target).append(
-                accepted.join(entries.select("seq", "content"), "seq").select(
-                    "id", F.lit(None).cast("string").alias("title"), "content", "seq"), name)
+                accepted.withColumn("title", F.lit(None).cast("string")), name)
         except Exception:
             least, most = part.agg(F.min("batch_id"), F.max("batch_id")).first()
             if least == most:
@@ -420,7 +453,7 @@ def clear_target(env: SyncEnv, target_name: str, jobs: dict[str, JobSettings]) -
 
 __all__ = [
     "JobSettings", "SyncEnv", "SyncLog", "RunResult", "run", "run_until_done",
-    "clear_target", "document_terms", "terms_above_cursor", "terms_with_last", "first_terms", "CorpusTerms",
+    "clear_target", "document_terms", "analyzed_corpus", "terms_above_cursor", "terms_with_last", "first_terms", "CorpusTerms",
     "IndexTerms",
     "plan_batches", "sent_documents", "job_settings",
 ]

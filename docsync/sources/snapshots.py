@@ -132,7 +132,9 @@ class AppendTable:
 
     def append(self, df: DataFrame, key: str) -> None:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema]
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.root}/batch={key}")
+        # Texts take about a third less room in this format than in Spark's default.
+        df.select(*cols).write.mode("overwrite").option("compression", "zstd").parquet(
+            f"{self.root}/batch={key}")
 
     def batches(self) -> list[str]:
         """Folders of the finished batches."""
