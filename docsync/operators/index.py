@@ -16,6 +16,9 @@ from docsync.functions import analysis as A
 CONTENT = "content"
 ID = "id"
 
+# Text whose postings one range of a written index holds: they are sorted in memory.
+RANGE_BYTES = 16 << 20
+
 
 def analyze(entries: DataFrame, text_col: str = CONTENT, max_tokens: int = A.MAX_TOKENS,
             keep: tuple[str, ...] = ("seq", "id"), profile: str = "simple") -> DataFrame:
@@ -106,11 +109,15 @@ def write_postings(entries: DataFrame, path: str, n_partitions: int | None = Non
     range-partitioned on (term, seq) and aggregated in place, so the
     inversion costs exactly one shuffle (the aggregation keys include the
     range keys, so no second exchange is planned); a hot term spans several
-    ranges because seq is part of the range key. Each file then covers a
+    ranges because seq is part of the range key. There are more ranges than shuffle
+    partitions if the corpus is large (``RANGE_BYTES``). Each file then covers a
     narrow, sorted term range, and its min/max statistics let a cursor filter
     (``term > c``) skip whole files."""
     spark = entries.sparkSession
-    n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n_partitions
+    if n is None:
+        text = entries.agg(F.sum(F.octet_length(CONTENT))).first()[0] or 0 if CONTENT in fields else 0
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), text // RANGE_BYTES)
     root = path.rstrip("/")
     if CONTENT in fields:
         rows = content_token_rows(analyze(entries)).select("term", "seq", "doc_len", "pos")

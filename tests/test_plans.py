@@ -79,6 +79,15 @@ def test_positions_in_groups_need_no_second_shuffle(spark):
     assert {tuple(r) for r in res.collect()} == {(g, k, k + 1) for g, k in rows}
 
 
+def test_a_larger_corpus_is_indexed_in_more_ranges(spark, work, monkeypatch):
+    corpus = entries_df(spark, [(k, f"d{k}", f"word{k} common") for k in range(400)])
+    monkeypatch.setattr(I, "RANGE_BYTES", 100)
+    I.write_postings(corpus, f"{work}/index", fields=("content",))
+    postings = I.read_postings(spark, f"{work}/index")
+    assert len(postings.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert postings.count() == 800
+
+
 def test_index_terms_read_only_the_terms_of_a_run(spark, work):
     rows = [(1, "a", "ant zebra"), (2, "b", "yak"), (3, "c", "the"), (4, "d", "bee bee ant")]
     corpus = entries_df(spark, rows)
