@@ -40,9 +40,10 @@ class Collection:
     @classmethod
     def open(cls, spark: SparkSession, root: str, corpus_base: str | None = None,
              index_base: str | None = None) -> Collection:
+        # The index has no folder per field: Spark would sort all postings to write them.
         return cls(
             LiveTable(spark, f"{root}/corpus", schemas.ENTRIES, corpus_base),
-            LiveTable(spark, f"{root}/index", schemas.POSTINGS, index_base, ["field"]),
+            LiveTable(spark, f"{root}/index", schemas.POSTINGS, index_base),
             root.rstrip("/"),
         )
 

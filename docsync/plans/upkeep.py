@@ -41,7 +41,7 @@ def nightly_cycle(coll: MT.Collection, env: SY.SyncEnv, settings: SY.JobSettings
         return before[0] - coll.live_corpus().count()
 
     def send(before: tuple[int, int]) -> int:
-        corpus = coll.live_corpus()
+        corpus = SY.analyzed_corpus(coll.live_corpus(), f"{folder}/documents")
         run = SY.run(env, corpus, settings, full=True, doc_terms=SY.IndexTerms(coll.live_index(), corpus))
         return env.sent(settings.job).read().where((F.col("run_id") == run.run_id) & F.col("accepted")).count()
 

@@ -10,7 +10,7 @@ from docsync.operators import index as I
 from docsync.plans import maintenance as MT
 from docsync.plans import sync as SY
 from docsync.plans import upkeep as U
-from docsync.sources.snapshots import SnapshotStore
+from docsync.sources.snapshots import SnapshotStore, published_versions
 
 JOB = SY.JobSettings("main", "store", 100)
 
@@ -28,6 +28,13 @@ def _steps(report):
     return [tuple(r)[2:] for r in report.orderBy("step_no").collect()]
 
 
+def test_live_index_is_written_without_sorting_it(spark, work):
+    _, coll = _night(spark, work, [(1, "a", "red fox"), (2, "b", "hen")])
+    (version,) = published_versions(spark, coll.index.store.root).values()
+    assert spark.read.parquet(version).count() == 5
+    assert not any("field=" in file for file in spark.read.parquet(version).inputFiles())
+
+
 @pytest.mark.parametrize("stop", ["after_delete", "diff"])
 def test_nightly_cycle_resumes(spark, work, monkeypatch, stop):
     env, coll = _night(spark, work, [(1, "a", "red fox"), (2, "b", "hen"), (3, None, "owl"), (4, "d", "the")])
